@@ -19,10 +19,19 @@ from gradewise.sources.tables import Tables
 
 
 def catalog_of(spark: SparkSession, tables_dir: str) -> Catalog:
+    """The catalog build over the raw tables, as one lazily planned query."""
     t = Tables(spark, tables_dir)
     return Catalog(t.grade_measures, t.survey_rows)
 
 
+def stored_catalog_of(spark: SparkSession, tables_dir: str) -> Catalog:
+    """The catalog build written once to a fresh folder and read back, for jobs that query
+    its tables several times."""
+    from gradewise.plans.catalog import store_catalog
+    from gradewise.session import fresh_dir
+    return store_catalog(catalog_of(spark, tables_dir), fresh_dir(spark, "catalog-tables"))
+
+
 def _grades(spark, tables_dir) -> DataFrame:
     return Tables(spark, tables_dir).grade_measures
 
@@ -169,3 +178,249 @@ def format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat catalog rows, without writing anything."""
     return catalog_of(spark, tables_dir).rows()
+
+
+# -- views ----------------------------------------------------------------------------------
+
+# Defaults for the page texts and links; callers pass their own institution and site.
+ORG = "State U"
+ORG_FULL = "State University"
+SITE = "Course Stats"
+BASE_URL = "https://grades.example.edu/"
+EXPORT_BASE = "https://reports.example.edu/views/GradeDistribution.csv"
+# The roster slice of one fetch run: items 487 to 2027.
+RUN_START, RUN_STOP = 487, 2027
+
+
+def department_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.department_view(stored_catalog_of(spark, tables_dir))
+
+
+def course_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.course_leaderboard(stored_catalog_of(spark, tables_dir))
+
+
+def course_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.course_view(stored_catalog_of(spark, tables_dir))
+
+
+def ungraded_divider(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.ungraded_divider(stored_catalog_of(spark, tables_dir))
+
+
+def parse_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.parse_display(stored_catalog_of(spark, tables_dir))
+
+
+def tier_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.tier_labels(stored_catalog_of(spark, tables_dir))
+
+
+def instructor_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import views
+    return views.instructor_view(stored_catalog_of(spark, tables_dir))
+
+
+def page_metadata(spark: SparkSession, tables_dir: str, org: str = ORG,
+                  org_full: str = ORG_FULL, site: str = SITE) -> DataFrame:
+    from gradewise.plans import views
+    return views.page_metadata(stored_catalog_of(spark, tables_dir), org, org_full, site)
+
+
+# -- search ---------------------------------------------------------------------------------
+
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import search
+    return search.search_index(stored_catalog_of(spark, tables_dir))
+
+
+def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import search
+    index = search.search_index(stored_catalog_of(spark, tables_dir))
+    return search.search_catalog(index, Tables(spark, tables_dir).search_terms)
+
+
+def search_top_k(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    from gradewise.plans import search
+    return search.search_top_k(search_catalog(spark, tables_dir), k)
+
+
+# -- links and sitemap ----------------------------------------------------------------------
+
+def _roster(spark, tables_dir) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.read_roster(Tables(spark, tables_dir).roster_lines)
+
+
+def build_links(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL,
+                export_base: str = EXPORT_BASE) -> DataFrame:
+    from gradewise.plans import publish
+    cat = stored_catalog_of(spark, tables_dir)
+    pages = publish.page_links(cat.course_keys, cat.instructors, base_url)
+    return publish.export_links(_roster(spark, tables_dir), export_base).unionByName(pages)
+
+
+def _sitemap_inputs(cat: Catalog):
+    return (cat.course_keys.select("department", "department_position", "course",
+                                   "course_position"),
+            cat.instructors.select("instructor"))
+
+
+def sitemap_urls(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    from gradewise.plans import publish
+    return publish.sitemap_urls(*_sitemap_inputs(stored_catalog_of(spark, tables_dir)), base_url)
+
+
+def write_sitemap(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    """Write the sitemap to a fresh folder and return it read back."""
+    from gradewise.plans import publish
+    from gradewise.session import fresh_dir
+    out = fresh_dir(spark, "sitemap")
+    publish.write_sitemap(sitemap_urls(spark, tables_dir, base_url), out)
+    return publish.read_sitemap(spark, out)
+
+
+def parse_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import publish
+    return publish.parse_links(Tables(spark, tables_dir).site_links)
+
+
+def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import publish
+    return publish.resolve_links(parse_links(spark, tables_dir),
+                                 stored_catalog_of(spark, tables_dir).keys)
+
+
+# -- catalog documents ----------------------------------------------------------------------
+
+def write_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalog JSON records to a fresh folder; return (kind, key, json) read back."""
+    from gradewise.session import fresh_dir
+    from gradewise.sources import catalog_json
+    out = fresh_dir(spark, "catalog")
+    catalog_json.write_catalog(stored_catalog_of(spark, tables_dir), out)
+    return catalog_json.read_records(spark, out).select("kind", "key", "json")
+
+
+def _written_catalog(spark, tables_dir):
+    from gradewise.session import fresh_dir
+    from gradewise.sources import catalog_json
+    out = fresh_dir(spark, "catalog")
+    catalog_json.write_catalog(stored_catalog_of(spark, tables_dir), out)
+    return catalog_json.CatalogDocument.read(spark, out)
+
+
+def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written_catalog(spark, tables_dir).sections()
+
+
+def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written_catalog(spark, tables_dir).flat()
+
+
+def publish_sitemap(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    """Written catalog -> URLs in document order -> sitemap XML, returned read back."""
+    from gradewise.plans import publish
+    from gradewise.session import fresh_dir
+    from gradewise.sources.catalog_json import department_order
+    doc = _written_catalog(spark, tables_dir)
+    courses = (doc.courses()
+               .join(department_order(doc.departments), "department")
+               .select("department", "department_position", "course",
+                       (F.col("course_position") + 1).alias("course_position")))
+    people = doc.professors.select(F.col("professor").alias("instructor"))
+    out = fresh_dir(spark, "sitemap")
+    publish.write_sitemap(publish.sitemap_urls(courses, people, base_url), out)
+    written = publish.read_sitemap(spark, out)
+    return written
+
+
+# -- roster ---------------------------------------------------------------------------------
+
+def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _roster(spark, tables_dir)
+
+
+def roster_slice(spark: SparkSession, tables_dir: str, start: int = RUN_START,
+                 stop: int | None = RUN_STOP) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.roster_slice(_roster(spark, tables_dir), start, stop)
+
+
+def request_plan(spark: SparkSession, tables_dir: str, start: int = RUN_START,
+                 stop: int | None = RUN_STOP, export_base: str = EXPORT_BASE) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.request_plan(_roster(spark, tables_dir), start, stop, export_base)
+
+
+def extract_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.extract_names(Tables(spark, tables_dir).roster_pages)
+
+
+def drop_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.drop_placeholders(extract_names(spark, tables_dir))
+
+
+def distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.distinct_names(drop_placeholders(spark, tables_dir))
+
+
+def write_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the distinct roster names as text to a fresh folder; return the lines read back."""
+    from gradewise.plans import roster
+    from gradewise.session import fresh_dir
+    out = fresh_dir(spark, "roster")
+    roster.write_lines(distinct_names(spark, tables_dir), out)
+    return roster.read_lines(spark, out)
+
+
+def build_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved pages to the distinct ordered roster, also written as a text file."""
+    from gradewise.plans import roster
+    from gradewise.session import fresh_dir
+    names = distinct_names(spark, tables_dir)
+    out = fresh_dir(spark, "roster")
+    roster.write_lines(names, out)
+    written = roster.read_lines(spark, out)
+    log_count(spark, "roster names", written)
+    return written.select("position", F.col("line").alias("name"))
+
+
+def keep_comma_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.plans import roster
+    return roster.keep_comma_names(Tables(spark, tables_dir).roster_pages)
+
+
+def harvest_filter_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comma-form names of the filter lists; fails when none is found."""
+    from gradewise.plans import roster
+    names = roster.harvest_filter_names(Tables(spark, tables_dir).roster_pages)
+    if names.isEmpty():
+        raise RuntimeError("no instructor names found in the filter lists")
+    return names
+
+
+def element_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled elements of the stored pages; the listing is also written as text lines."""
+    from gradewise.plans import roster
+    from gradewise.session import fresh_dir
+    elements = roster.element_inventory(Tables(spark, tables_dir).roster_pages)
+    (roster.inventory_lines(elements).orderBy("page_id", "element_index")
+     .select(F.col("line").alias("value")).write.text(fresh_dir(spark, "elements")))
+    return elements
+
+
+def log_count(spark: SparkSession, what: str, df: DataFrame) -> int:
+    import logging
+    n = df.count()
+    logging.getLogger("gradewise").info("%s: %d", what, n)
+    return n

@@ -106,6 +106,29 @@ def survey_rollup(rows: DataFrame) -> DataFrame:
                     exact_mean(F.col("_units"), F.col("n_rows")).alias("survey")))
 
 
+def survey_levels(rows: DataFrame) -> DataFrame:
+    """Every survey aggregate the catalog needs, from one grouping-sets pass.
+
+    level 'course_instructor' (course not null): n_rows, survey, department and the lowest
+    seq (``_first_seq``, used to order survey-only keys); level 'course': n_rows, survey and
+    the title of the first row; level 'instructor' (all rows): n_rows and survey.
+    The department is a function of the course, so grouping by it adds no groups.
+    """
+    grouped = (rows.groupingSets([["course", "department", "instructor"], ["instructor"],
+                                  ["course"]], "course", "department", "instructor")
+               .agg(*_mean_aggs(), F.min("seq").alias("_first_seq"),
+                    F.min(F.struct("seq", "title")).alias("_first"),
+                    F.grouping_id().alias("_gid")))
+    # grouping_id bits: course 4, department 2, instructor 1 (set bit = aggregated away).
+    level = (F.when(F.col("_gid") == 0, "course_instructor")
+             .when(F.col("_gid") == 6, "instructor").when(F.col("_gid") == 3, "course"))
+    keep = (F.col("_gid") == 6) | F.col("course").isNotNull()
+    return (grouped.where(keep)
+            .select(level.alias("level"), "course", "department", "instructor", "n_rows",
+                    exact_mean(F.col("_units"), F.col("n_rows")).alias("survey"),
+                    "_first_seq", F.col("_first.title").alias("title")))
+
+
 def drop_unkeyed(rows: DataFrame) -> DataFrame:
     """Rows that can enter the hierarchy: with a course and a department."""
     return (rows.where(F.col("course").isNotNull() & F.col("department").isNotNull())

@@ -41,16 +41,15 @@ def _catalog_order(has_grade: str, key: str, first_seq: str):
             F.col(first_seq).asc_nulls_last(), F.col(key).asc()]
 
 
-def hierarchy_keys(offering_grades: DataFrame, survey: DataFrame) -> DataFrame:
+def hierarchy_keys(offering_grades: DataFrame, surveyed: DataFrame) -> DataFrame:
     """Distinct (department, course, instructor) keys of both sources with catalog positions.
 
-    Department positions come from one window over the department table, whose size is
-    bounded by the code pattern (three or four capitals); course positions from a window
-    partitioned by department.
+    ``surveyed`` holds the keys of survey rows with a course and a department, with the
+    lowest ``seq`` of each as ``_first_seq``. Department positions come from one window over
+    the department table, whose size is bounded by the code pattern (three or four capitals);
+    course positions from a window partitioned by department.
     """
     graded = offering_grades.select(*OFFERING_KEY).withColumn("_graded", F.lit(True))
-    surveyed = (S.drop_unkeyed(survey).groupBy(*OFFERING_KEY)
-                .agg(F.min("seq").alias("_first_seq")))
     keys = (graded.join(surveyed, OFFERING_KEY, "full_outer")
             .select(*OFFERING_KEY, F.coalesce("_graded", F.lit(False)).alias("_graded"),
                     "_first_seq"))
@@ -103,22 +102,40 @@ class Catalog:
     def survey(self) -> DataFrame:
         return S.scored(self.survey_rows)
 
+    @cached_property
+    def survey_levels(self) -> DataFrame:
+        """All survey aggregates of the catalog from one grouping-sets pass over the rows."""
+        return S.survey_levels(self.survey)
+
+    def _level(self, level: str) -> DataFrame:
+        return self.survey_levels.where(F.col("level") == level)
+
     @cached_property
     def offering_survey(self) -> DataFrame:
-        return S.instructor_course_survey(self.survey)
+        return self._level("course_instructor").select("course", "instructor", "n_rows",
+                                                       "survey")
 
     @cached_property
     def course_survey(self) -> DataFrame:
-        return S.course_survey(self.survey)
+        return self._level("course").select("course", "n_rows", "survey")
 
     @cached_property
     def titles(self) -> DataFrame:
-        return S.course_titles(self.survey)
+        return self._level("course").select("course", "title")
+
+    @cached_property
+    def instructor_survey(self) -> DataFrame:
+        return self._level("instructor").select("instructor", "n_rows", "survey")
+
+    @cached_property
+    def surveyed_keys(self) -> DataFrame:
+        return (self._level("course_instructor").where(F.col("department").isNotNull())
+                .select(*OFFERING_KEY, "_first_seq"))
 
     # -- hierarchy and merges ----------------------------------------------------------------
     @cached_property
     def keys(self) -> DataFrame:
-        return hierarchy_keys(self.offering_grades, self.survey)
+        return hierarchy_keys(self.offering_grades, self.surveyed_keys)
 
     @cached_property
     def merged_offerings(self) -> DataFrame:
@@ -163,10 +180,6 @@ class Catalog:
         ranked = windowed_tier(ranked, "survey", ["department"], "survey_tier")
         return ranked.select(*COURSE_KEY, "title", "gpa", "gpa_tier", "survey", "survey_tier")
 
-    @cached_property
-    def instructor_survey(self) -> DataFrame:
-        return S.instructor_survey(self.survey)
-
     @cached_property
     def instructors(self) -> DataFrame:
         """Every surveyed instructor ('nan' included) with the tier against all instructors."""
@@ -218,3 +231,58 @@ class Catalog:
         return (self.rows()
                 .join(self.keys, OFFERING_KEY)
                 .select(*CATALOG_COLUMNS, "department_position", "course_position"))
+
+
+BASE_TABLES = ("offering_grades", "survey_levels")
+RESULT_TABLES = ("keys", "offerings", "courses", "departments", "instructors")
+
+
+def store_catalog(cat: Catalog, path: str) -> StoredCatalog:
+    """Write the build under ``path`` as Parquet and return it read back.
+
+    The two base aggregates (per-offering grades and all survey levels) are written first, one
+    scan of each raw export; the hierarchy keys and the four result tables are then derived
+    from the stored bases and written too. Later views scan these small stored tables instead
+    of re-running the build.
+    """
+    spark = cat.grade_measures.sparkSession
+    cat.offering_grades.write.mode("errorifexists").parquet(f"{path}/offering_grades")
+    cat.survey_levels.write.mode("errorifexists").parquet(f"{path}/survey_levels")
+    based = StoredCatalog(spark, path, results=False)
+    based.keys.write.mode("errorifexists").parquet(f"{path}/keys")
+    based.__dict__["keys"] = based._read("keys")
+    frames = {"offerings": based.offerings, "courses": based.courses,
+              "departments": based.merged_departments, "instructors": based.instructors}
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return StoredCatalog(spark, path)
+
+
+class StoredCatalog(Catalog):
+    """A catalog read from a folder written by :func:`store_catalog`.
+
+    With ``results=False`` only the two base aggregates are read and everything else is
+    derived from them.
+    """
+
+    def __init__(self, spark, path: str, results: bool = True):
+        self.spark = spark
+        self.path = path
+        if results:
+            for name, attr in [("keys", "keys"), ("offerings", "offerings"),
+                               ("courses", "courses"), ("departments", "merged_departments"),
+                               ("instructors", "instructors")]:
+                self.__dict__[attr] = self._read(name)
+            self.__dict__["merged_courses"] = self.courses.select(*COURSE_KEY, "title", "gpa",
+                                                                  "survey")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    @cached_property
+    def offering_grades(self) -> DataFrame:
+        return self._read("offering_grades")
+
+    @cached_property
+    def survey_levels(self) -> DataFrame:
+        return self._read("survey_levels")
