@@ -424,3 +424,114 @@ def log_count(spark: SparkSession, what: str, df: DataFrame) -> int:
     n = df.count()
     logging.getLogger("gradewise").info("%s: %d", what, n)
     return n
+
+
+# -- fetch responses ------------------------------------------------------------------------
+
+def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.operators import responses as R
+    return (R.classify_responses(Tables(spark, tables_dir).fetch_responses)
+            .select("seq", "batch_id", "instructor", "outcome"))
+
+
+def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.operators import responses as R
+    return R.run_counts(R.classify_responses(Tables(spark, tables_dir).fetch_responses))
+
+
+def acquire_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole fetch job: classify, cut each run at its login page, parse the successful
+    exports, append them to a master grade table and log per-run counts.
+
+    The input folder is read-only, so the master is a copy of its grade_measures made in a
+    fresh folder; on a cluster pass the real master path to :func:`acquire_into`.
+    """
+    from gradewise.session import fresh_dir
+    master = fresh_dir(spark, "master")
+    Tables(spark, tables_dir).grade_measures.write.parquet(master)
+    return acquire_into(spark, tables_dir, master)
+
+
+def acquire_into(spark: SparkSession, tables_dir: str, master_path: str) -> DataFrame:
+    import logging
+
+    from gradewise.operators import responses as R
+    from gradewise.sources.landing import append_master as append
+    classified = R.classify_responses(Tables(spark, tables_dir).fetch_responses)
+    rows = R.export_rows(classified.where(F.col("outcome") == "success"))
+    counts = R.run_counts(classified)
+    logging.getLogger("gradewise").info("fetch runs: %s", counts.collect())
+    # New master rows follow response order: (response seq, record).
+    ordered = rows.select("*", F.lit(None).cast("timestamp").alias("modified_at"),
+                          F.format_string("%020d", "response_seq").alias("path"))
+    append(spark, master_path, ordered)
+    return rows
+
+
+# -- landed exports -------------------------------------------------------------------------
+
+def _dialects(spark, tables_dir):
+    from gradewise.sources import landing
+    return landing.read_delimited(Tables(spark, tables_dir).landing_files)
+
+
+def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dialects(spark, tables_dir).select("path", "encoding", "separator", "header")
+
+
+def skip_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.sources import landing
+    return landing.skip_bad_rows(_dialects(spark, tables_dir)).select("path", "record", "fields")
+
+
+def trim_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.sources import landing
+    return landing.trim_headers(_dialects(spark, tables_dir))
+
+
+def tag_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.sources import landing
+    return landing.tag_exports(_dialects(spark, tables_dir)).drop("modified_at")
+
+
+def latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gradewise.sources import landing
+    return landing.latest_export(Tables(spark, tables_dir).landing_files)
+
+
+def _master_with_landed(spark, tables_dir) -> DataFrame:
+    from gradewise.session import fresh_dir
+    from gradewise.sources import landing
+    master = fresh_dir(spark, "master")
+    Tables(spark, tables_dir).grade_measures.select(*landing.MASTER_COLUMNS).write.parquet(master)
+    tagged = landing.tag_exports(_dialects(spark, tables_dir))
+    return landing.append_master(spark, master, tagged)
+
+
+def append_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master grade table (a copy of grade_measures) after appending the landed exports."""
+    return _master_with_landed(spark, tables_dir)
+
+
+# -- whole builds ---------------------------------------------------------------------------
+
+def publish_catalog(cat: Catalog, spark: SparkSession) -> DataFrame:
+    """Store the four result tables and the catalog JSON in fresh folders; return the flat
+    catalog rows read from the stored tables."""
+    from gradewise.plans.catalog import store_catalog
+    from gradewise.session import fresh_dir
+    from gradewise.sources import catalog_json
+    stored = store_catalog(cat, fresh_dir(spark, "catalog-tables"))
+    catalog_json.write_catalog(stored, fresh_dir(spark, "catalog"))
+    return stored.rows()
+
+
+def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole batch build: raw grade and survey exports to the published catalog."""
+    return publish_catalog(catalog_of(spark, tables_dir), spark)
+
+
+def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the landed exports to the master grades and rebuild the catalog from it."""
+    master = _master_with_landed(spark, tables_dir)
+    return publish_catalog(Catalog(master, Tables(spark, tables_dir).survey_rows), spark)
