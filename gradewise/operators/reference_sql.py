@@ -1,0 +1,208 @@
+"""DuckDB SQL that states what the grade, survey and tier jobs return.
+
+Each constant is a complete query over the raw tables registered as views under their table
+names (``grade_measures``, ``survey_rows``, ...). They are the independent statements the test
+suite compares the Spark jobs with; nothing in the library runs them.
+"""
+
+# Shared definitions: missing-value tokens, numerals, departments, names and scores.
+_BASE = r"""
+WITH
+tokens(t) AS (VALUES (''), ('NA'), ('N/A'), ('n/a'), ('NULL'), ('null'), ('None'), ('NaN'),
+  ('nan'), ('-NaN'), ('-nan'), ('<NA>'), ('#NA'), ('#N/A'), ('#N/A N/A'), ('1.#IND'),
+  ('-1.#IND'), ('1.#QNAN'), ('-1.#QNAN')),
+clean AS (
+  SELECT seq, academic_year, course_listing, professor, measure_names,
+    CASE WHEN regexp_full_match(trim(measure_values, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(trim(measure_values, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END AS value
+  FROM grade_measures
+  WHERE measure_values IS NOT NULL AND measure_values NOT IN (SELECT t FROM tokens)),
+dedup AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY academic_year, course_listing, measure_names, professor
+                             ORDER BY seq) = 1),
+filled AS (
+  SELECT academic_year, course_listing, professor,
+    coalesce(max(value) FILTER (WHERE measure_names = 'A Grades'), 0) AS a_grades,
+    coalesce(max(value) FILTER (WHERE measure_names = 'B Grades'), 0) AS b_grades,
+    coalesce(max(value) FILTER (WHERE measure_names = 'C Grades'), 0) AS c_grades,
+    coalesce(max(value) FILTER (WHERE measure_names = 'D Grades'), 0) AS d_grades,
+    coalesce(max(value) FILTER (WHERE measure_names = 'F Grades'), 0) AS f_grades
+  FROM dedup GROUP BY ALL),
+icg_sums AS (
+  SELECT nullif(regexp_extract(course_listing, '^[A-Z]{3,4}'), '') AS department,
+    course_listing AS course, professor AS instructor,
+    sum(a_grades) AS a_grades, sum(b_grades) AS b_grades, sum(c_grades) AS c_grades,
+    sum(d_grades) AS d_grades, sum(f_grades) AS f_grades
+  FROM filled
+  WHERE course_listing IS NOT NULL AND professor IS NOT NULL
+    AND course_listing NOT IN (SELECT t FROM tokens)
+    AND nullif(regexp_extract(course_listing, '^[A-Z]{3,4}'), '') IS NOT NULL
+  GROUP BY ALL),
+icg AS (
+  SELECT *, a_grades + b_grades + c_grades + d_grades + f_grades AS graded,
+    4 * a_grades + 3 * b_grades + 2 * c_grades + d_grades AS points,
+    CASE WHEN a_grades + b_grades + c_grades + d_grades + f_grades > 0
+         THEN (4 * a_grades + 3 * b_grades + 2 * c_grades + d_grades)
+              / (a_grades + b_grades + c_grades + d_grades + f_grades) END AS gpa
+  FROM icg_sums),
+cgpa AS (
+  SELECT department, course, sum(graded) AS graded, sum(points) AS points,
+    CASE WHEN sum(graded) > 0 THEN sum(points) / sum(graded) END AS gpa
+  FROM icg GROUP BY ALL),
+dgpa AS (
+  SELECT department, sum(graded) AS graded, sum(points) AS points,
+    CASE WHEN sum(graded) > 0 THEN sum(points) / sum(graded) END AS gpa
+  FROM cgpa GROUP BY ALL),
+share_text AS (
+  SELECT seq, subject_catalog, course_name, instructor_name,
+    list_transform([excellent, very_good, good, fair, poor],
+      lambda x: trim(replace(x, '%', ''), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS s
+  FROM survey_rows),
+shares AS (
+  SELECT seq, subject_catalog, course_name, instructor_name,
+    list_transform(s, lambda x: CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                THEN CAST(CAST(x AS DOUBLE) AS DECIMAL(20,4)) ELSE 0::DECIMAL(20,4) END) AS v
+  FROM share_text),
+named AS (
+  SELECT seq,
+    CASE WHEN subject_catalog IN (SELECT t FROM tokens) THEN NULL ELSE subject_catalog END AS course,
+    CASE WHEN course_name IN (SELECT t FROM tokens) THEN NULL ELSE course_name END AS title,
+    regexp_replace(instructor_name, '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS t,
+    instructor_name IS NULL OR instructor_name IN (SELECT t FROM tokens) AS missing_name,
+    (v[1] * 1.0 + v[2] * 0.8 + v[3] * 0.6 + v[4] * 0.35)::DECIMAL(24,6) AS score_dec
+  FROM shares),
+scored AS (
+  SELECT seq, course, title,
+    CASE WHEN course IS NULL THEN NULL ELSE nullif(regexp_extract(course, '^[A-Z]{3,4}'), '') END AS department,
+    CASE WHEN missing_name THEN 'nan'
+         WHEN contains(t, ',') THEN
+           regexp_replace(split_part(t, ',', 2), '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g')
+           || ' ' ||
+           regexp_replace(split_part(t, ',', 1), '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g')
+         ELSE t END AS instructor,
+    score_dec::DOUBLE AS score,
+    (score_dec * 1000000)::DECIMAL(30,0) AS units
+  FROM named),
+ics AS (
+  SELECT course, instructor, count(*) AS n_rows, sum(units)::DOUBLE / (count(*) * 1000000.0) AS survey
+  FROM scored WHERE course IS NOT NULL GROUP BY ALL),
+isv AS (
+  SELECT instructor, count(*) AS n_rows, sum(units)::DOUBLE / (count(*) * 1000000.0) AS survey
+  FROM scored GROUP BY ALL),
+csv_ AS (
+  SELECT course, count(*) AS n_rows, sum(units)::DOUBLE / (count(*) * 1000000.0) AS survey
+  FROM scored WHERE course IS NOT NULL GROUP BY ALL),
+titles AS (
+  SELECT course, arg_min_null(title, seq) AS title FROM scored WHERE course IS NOT NULL GROUP BY ALL),
+skeys AS (
+  SELECT department, course, instructor, min(seq) AS first_seq
+  FROM scored WHERE course IS NOT NULL AND department IS NOT NULL GROUP BY ALL),
+keys0 AS (
+  SELECT department, course, instructor, bool_or(graded) AS graded, min(first_seq) AS first_seq
+  FROM (SELECT department, course, instructor, true AS graded, NULL::BIGINT AS first_seq FROM icg
+        UNION ALL SELECT department, course, instructor, false, first_seq FROM skeys)
+  GROUP BY ALL),
+cagg AS (
+  SELECT department, course, bool_or(graded) AS graded, min(first_seq) AS first_seq
+  FROM keys0 GROUP BY ALL),
+cpos AS (
+  SELECT department, course, row_number() OVER (PARTITION BY department ORDER BY
+      graded DESC, CASE WHEN graded THEN course END, first_seq NULLS LAST, course) AS course_position
+  FROM cagg),
+dagg AS (
+  SELECT department, bool_or(graded) AS graded, min(first_seq) AS first_seq
+  FROM cagg GROUP BY ALL),
+dpos AS (
+  SELECT department, row_number() OVER (ORDER BY
+      graded DESC, CASE WHEN graded THEN department END, first_seq NULLS LAST, department) AS department_position
+  FROM dagg),
+hkeys AS (
+  SELECT k.department, k.course, k.instructor, d.department_position, c.course_position
+  FROM keys0 k JOIN cpos c USING (department, course) JOIN dpos d USING (department)),
+offers AS (
+  SELECT k.department, k.course, k.instructor, g.gpa, s.survey,
+    CASE WHEN g.graded > 0 THEN CAST(trunc(g.graded) AS BIGINT) END AS total_graded,
+    CASE WHEN g.graded > 0 THEN g.a_grades / g.graded * 100 END AS a_pct,
+    CASE WHEN g.graded > 0 THEN g.b_grades / g.graded * 100 END AS b_pct
+  FROM hkeys k LEFT JOIN icg g USING (department, course, instructor)
+  LEFT JOIN ics s USING (course, instructor)),
+mcourses AS (
+  SELECT c.department, c.course, coalesce(t.title, '') AS title, g.gpa, s.survey
+  FROM cpos c LEFT JOIN cgpa g USING (department, course) LEFT JOIN csv_ s USING (course)
+  LEFT JOIN titles t USING (course))
+"""
+
+
+def _tier(value: str, partition: str) -> str:
+    """Integer form of the 60th/30th percentile tier over a window partition."""
+    part = f"PARTITION BY {partition}" if partition else ""
+    n = f"count({value}) OVER ({part})"
+    c = f"count({value}) OVER ({part} ORDER BY {value} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    single = f"min({value}) OVER ({part}) = max({value}) OVER ({part})"
+    return (f"CASE WHEN {value} IS NULL OR coalesce({single}, true) THEN 'N/A' "
+            f"WHEN 10 * ({c} - 1) >= 6 * ({n} - 1) THEN 'A' "
+            f"WHEN 10 * ({c} - 1) >= 3 * ({n} - 1) THEN 'B' ELSE 'C' END")
+
+
+DEDUP_GRADES_SQL = _BASE + "SELECT * FROM dedup"
+FILL_GRADES_SQL = _BASE + "SELECT * FROM filled"
+GRADE_POINTS_SQL = _BASE + """SELECT academic_year, course_listing, professor,
+  a_grades + b_grades + c_grades + d_grades + f_grades AS graded,
+  4 * a_grades + 3 * b_grades + 2 * c_grades + d_grades AS points FROM filled"""
+INSTRUCTOR_COURSE_GPA_SQL = _BASE + "SELECT * FROM icg"
+COURSE_GPA_SQL = _BASE + "SELECT * FROM cgpa"
+DEPARTMENT_GPA_SQL = _BASE + "SELECT * FROM dgpa"
+GRADE_SHARES_SQL = _BASE + """SELECT department, course, instructor,
+  CASE WHEN graded > 0 THEN CAST(trunc(graded) AS BIGINT) END AS total_graded,
+  CASE WHEN graded > 0 THEN a_grades / graded * 100 END AS a_pct,
+  CASE WHEN graded > 0 THEN b_grades / graded * 100 END AS b_pct FROM icg"""
+SURVEY_SCORE_SQL = _BASE + "SELECT seq, score FROM scored"
+INSTRUCTOR_COURSE_SURVEY_SQL = _BASE + "SELECT * FROM ics"
+INSTRUCTOR_SURVEY_SQL = _BASE + "SELECT * FROM isv"
+COURSE_SURVEY_SQL = _BASE + "SELECT * FROM csv_"
+COURSE_TITLES_SQL = _BASE + "SELECT * FROM titles"
+PERCENTILE_TIER_SQL = _BASE + f"""SELECT seq, course, score, {_tier('score', 'course')} AS tier
+  FROM scored WHERE course IS NOT NULL"""
+HIERARCHY_KEYS_SQL = _BASE + "SELECT * FROM hkeys"
+MERGE_OFFERINGS_SQL = _BASE + "SELECT * FROM offers"
+MERGE_COURSES_SQL = _BASE + "SELECT * FROM mcourses"
+MERGE_DEPARTMENTS_SQL = _BASE + """SELECT d.department, g.gpa FROM dpos d
+  LEFT JOIN dgpa g USING (department)"""
+INSTRUCTOR_TIERS_SQL = _BASE + f"""SELECT department, course, instructor,
+  gpa, {_tier('gpa', 'department, course')} AS gpa_tier,
+  survey, {_tier('survey', 'department, course')} AS survey_tier,
+  total_graded, a_pct, b_pct FROM offers"""
+COURSE_TIERS_SQL = _BASE + f"""SELECT department, course, title,
+  gpa, {_tier('gpa', 'department')} AS gpa_tier,
+  survey, {_tier('survey', 'department')} AS survey_tier FROM mcourses"""
+INSTRUCTOR_GLOBAL_TIER_SQL = _BASE + f"""SELECT instructor, survey,
+  {_tier('survey', '')} AS survey_tier FROM isv"""
+EXTRACT_DEPARTMENT_SQL = _BASE + """SELECT course, nullif(regexp_extract(course, '^[A-Z]{3,4}'), '') AS department
+  FROM (SELECT course_listing AS course FROM grade_measures UNION SELECT subject_catalog FROM survey_rows)
+  WHERE course IS NOT NULL AND course NOT IN (SELECT t FROM tokens)"""
+
+ORACLES = {
+    "dedup_grades": DEDUP_GRADES_SQL,
+    "fill_grades": FILL_GRADES_SQL,
+    "grade_points": GRADE_POINTS_SQL,
+    "instructor_course_gpa": INSTRUCTOR_COURSE_GPA_SQL,
+    "course_gpa": COURSE_GPA_SQL,
+    "department_gpa": DEPARTMENT_GPA_SQL,
+    "grade_shares": GRADE_SHARES_SQL,
+    "extract_department": EXTRACT_DEPARTMENT_SQL,
+    "survey_score": SURVEY_SCORE_SQL,
+    "instructor_course_survey": INSTRUCTOR_COURSE_SURVEY_SQL,
+    "instructor_survey": INSTRUCTOR_SURVEY_SQL,
+    "course_survey": COURSE_SURVEY_SQL,
+    "course_titles": COURSE_TITLES_SQL,
+    "percentile_tier": PERCENTILE_TIER_SQL,
+    "hierarchy_keys": HIERARCHY_KEYS_SQL,
+    "merge_offerings": MERGE_OFFERINGS_SQL,
+    "merge_courses": MERGE_COURSES_SQL,
+    "merge_departments": MERGE_DEPARTMENTS_SQL,
+    "instructor_tiers": INSTRUCTOR_TIERS_SQL,
+    "course_tiers": COURSE_TIERS_SQL,
+    "instructor_global_tier": INSTRUCTOR_GLOBAL_TIER_SQL,
+}
