@@ -535,3 +535,9 @@ def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed exports to the master grades and rebuild the catalog from it."""
     master = _master_with_landed(spark, tables_dir)
     return publish_catalog(Catalog(master, Tables(spark, tables_dir).survey_rows), spark)
+
+
+def nest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department records of the nested catalog, as exported to JSON."""
+    from gradewise.sources import catalog_json
+    return catalog_json.nest_catalog(stored_catalog_of(spark, tables_dir))
