@@ -261,7 +261,7 @@ def _roster(spark, tables_dir) -> DataFrame:
 def build_links(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL,
                 export_base: str = EXPORT_BASE) -> DataFrame:
     from gradewise.plans import publish
-    cat = stored_catalog_of(spark, tables_dir)
+    cat = catalog_of(spark, tables_dir)
     pages = publish.page_links(cat.course_keys, cat.instructors, base_url)
     return publish.export_links(_roster(spark, tables_dir), export_base).unionByName(pages)
 
@@ -294,7 +294,7 @@ def parse_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gradewise.plans import publish
     return publish.resolve_links(parse_links(spark, tables_dir),
-                                 stored_catalog_of(spark, tables_dir).keys)
+                                 catalog_of(spark, tables_dir).keys)
 
 
 # -- catalog documents ----------------------------------------------------------------------
@@ -443,13 +443,11 @@ def acquire_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole fetch job: classify, cut each run at its login page, parse the successful
     exports, append them to a master grade table and log per-run counts.
 
-    The input folder is read-only, so the master is a copy of its grade_measures made in a
-    fresh folder; on a cluster pass the real master path to :func:`acquire_into`.
+    The input folder is read-only, so the rows go to a master created in a fresh folder; pass
+    the real master path to :func:`acquire_into` to append to it.
     """
     from gradewise.session import fresh_dir
-    master = fresh_dir(spark, "master")
-    Tables(spark, tables_dir).grade_measures.write.parquet(master)
-    return acquire_into(spark, tables_dir, master)
+    return acquire_into(spark, tables_dir, fresh_dir(spark, "master"))
 
 
 def acquire_into(spark: SparkSession, tables_dir: str, master_path: str) -> DataFrame:
@@ -502,14 +500,17 @@ def latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _master_with_landed(spark, tables_dir) -> DataFrame:
     from gradewise.session import fresh_dir
     from gradewise.sources import landing
-    master = fresh_dir(spark, "master")
-    Tables(spark, tables_dir).grade_measures.select(*landing.MASTER_COLUMNS).write.parquet(master)
     tagged = landing.tag_exports(_dialects(spark, tables_dir))
-    return landing.append_master(spark, master, tagged)
+    return landing.append_after(Tables(spark, tables_dir).grade_measures, tagged,
+                                fresh_dir(spark, "appended"))
 
 
 def append_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The master grade table (a copy of grade_measures) after appending the landed exports."""
+    """The master grade table after appending the landed exports.
+
+    The input folder is read-only, so the new rows go to a fresh folder and the master is
+    grade_measures followed by them; ``landing.append_master`` appends to a writable master.
+    """
     return _master_with_landed(spark, tables_dir)
 
 

@@ -37,21 +37,26 @@ def login_cutoffs(responses: DataFrame) -> DataFrame:
             .agg(F.min("seq").alias("_cutoff")))
 
 
-def _too_wide(body: Column) -> Column:
-    recs = C.records(body)
-    width = F.size(C.raw_fields(F.get(recs, 0), ","))
+def _too_wide(recs: Column, width: Column) -> Column:
     return F.exists(F.slice(recs, 2, 1 << 30),
                     lambda r: F.size(C.raw_fields(r, ",")) > width)
 
 
-def outcome_expr(after_cutoff: Column) -> Column:
+def outcome_expr(after_cutoff: Column, recs: Column | None = None,
+                 width: Column | None = None) -> Column:
+    """The outcome rule; ``recs`` and ``width`` may be precomputed columns of the body's
+    records and header width."""
     status, body = F.col("status"), F.col("body")
+    if recs is None:
+        recs = C.records(body)
+    if width is None:
+        width = F.size(C.raw_fields(F.get(recs, 0), ","))
     empty = body.isNull() | body.rlike("^[\\r\\n]*\\z")
     return (F.when(after_cutoff, F.lit("not_run"))
             .when(status.isNull() | (status != 200), F.lit("failed"))
             .when(is_login(status, body), F.lit("login"))
             .when(empty, F.lit("skipped"))
-            .when(_too_wide(body), F.lit("failed"))
+            .when(_too_wide(recs, width), F.lit("failed"))
             .otherwise(F.lit("success")))
 
 
@@ -60,7 +65,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     cut = login_cutoffs(responses)
     joined = responses.join(cut, "batch_id", "left")
     after = F.coalesce(F.col("seq") > F.col("_cutoff"), F.lit(False))
-    return joined.withColumn("outcome", outcome_expr(after)).drop("_cutoff")
+    staged = (joined.withColumn("_recs", C.records("body"))
+              .withColumn("_width", F.size(C.raw_fields(F.get(F.col("_recs"), 0), ","))))
+    return (staged.withColumn("outcome", outcome_expr(after, F.col("_recs"), F.col("_width")))
+            .drop("_cutoff", "_recs", "_width"))
 
 
 def run_counts(classified: DataFrame) -> DataFrame:
