@@ -18,18 +18,26 @@ from gradewise.plans.catalog import Catalog
 from gradewise.sources.tables import Tables
 
 
-def catalog_of(spark: SparkSession, tables_dir: str) -> Catalog:
-    """The catalog build over the raw tables, as one lazily planned query."""
+def raw_catalog_of(spark: SparkSession, tables_dir: str) -> Catalog:
+    """The catalog build over the raw tables, as lazily planned DataFrames."""
     t = Tables(spark, tables_dir)
     return Catalog(t.grade_measures, t.survey_rows)
 
 
+def catalog_of(spark: SparkSession, tables_dir: str) -> Catalog:
+    """The catalog with its two base aggregates written to a fresh folder: one scan of each
+    raw export, everything else derived from the stored bases."""
+    from gradewise.plans.catalog import store_bases
+    from gradewise.session import fresh_dir
+    return store_bases(raw_catalog_of(spark, tables_dir), fresh_dir(spark, "catalog-bases"))
+
+
 def stored_catalog_of(spark: SparkSession, tables_dir: str) -> Catalog:
-    """The catalog build written once to a fresh folder and read back, for jobs that query
-    its tables several times."""
+    """The whole build (bases, keys and the four result tables) written to a fresh folder and
+    read back, for jobs that query its tables several times."""
     from gradewise.plans.catalog import store_catalog
     from gradewise.session import fresh_dir
-    return store_catalog(catalog_of(spark, tables_dir), fresh_dir(spark, "catalog-tables"))
+    return store_catalog(raw_catalog_of(spark, tables_dir), fresh_dir(spark, "catalog-tables"))
 
 
 def _grades(spark, tables_dir) -> DataFrame:
@@ -451,14 +459,13 @@ def acquire_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def acquire_into(spark: SparkSession, tables_dir: str, master_path: str) -> DataFrame:
-    import logging
-
+    """Append the parsed successful responses to the master at ``master_path`` and write the
+    per-run counts next to it (``<master_path>_runs``)."""
     from gradewise.operators import responses as R
     from gradewise.sources.landing import append_master as append
     classified = R.classify_responses(Tables(spark, tables_dir).fetch_responses)
     rows = R.export_rows(classified.where(F.col("outcome") == "success"))
-    counts = R.run_counts(classified)
-    logging.getLogger("gradewise").info("fetch runs: %s", counts.collect())
+    R.run_counts(classified).write.mode("append").parquet(f"{master_path}_runs")
     # New master rows follow response order: (response seq, record).
     ordered = rows.select("*", F.lit(None).cast("timestamp").alias("modified_at"),
                           F.format_string("%020d", "response_seq").alias("path"))
@@ -529,7 +536,7 @@ def publish_catalog(cat: Catalog, spark: SparkSession) -> DataFrame:
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole batch build: raw grade and survey exports to the published catalog."""
-    return publish_catalog(catalog_of(spark, tables_dir), spark)
+    return publish_catalog(raw_catalog_of(spark, tables_dir), spark)
 
 
 def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,6 +237,18 @@ BASE_TABLES = ("offering_grades", "survey_levels")
 RESULT_TABLES = ("keys", "offerings", "courses", "departments", "instructors")
 
 
+def store_bases(cat: Catalog, path: str) -> StoredCatalog:
+    """Write the two base aggregates (per-offering grades, all survey levels) under ``path``
+    and return a catalog that derives everything else from them.
+
+    Each raw export is scanned once; every later table of the build is computed from these
+    catalog-sized tables.
+    """
+    cat.offering_grades.write.mode("errorifexists").parquet(f"{path}/offering_grades")
+    cat.survey_levels.write.mode("errorifexists").parquet(f"{path}/survey_levels")
+    return StoredCatalog(cat.grade_measures.sparkSession, path, results=False)
+
+
 def store_catalog(cat: Catalog, path: str) -> StoredCatalog:
     """Write the build under ``path`` as Parquet and return it read back.
 
@@ -246,9 +258,7 @@ def store_catalog(cat: Catalog, path: str) -> StoredCatalog:
     of re-running the build.
     """
     spark = cat.grade_measures.sparkSession
-    cat.offering_grades.write.mode("errorifexists").parquet(f"{path}/offering_grades")
-    cat.survey_levels.write.mode("errorifexists").parquet(f"{path}/survey_levels")
-    based = StoredCatalog(spark, path, results=False)
+    based = cat if isinstance(cat, StoredCatalog) else store_bases(cat, path)
     based.keys.write.mode("errorifexists").parquet(f"{path}/keys")
     based.__dict__["keys"] = based._read("keys")
     frames = {"offerings": based.offerings, "courses": based.courses,

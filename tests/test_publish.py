@@ -148,3 +148,28 @@ def test_filter_labels_and_elements(spark):
     assert el[0].tag == "div" and el[0].aria == "Undo" and el[0].text == ""
     tip = next(r for r in el.values() if r.title == "tip")
     assert len(tip.text) == 60 and " | " in tip.text
+
+
+def test_links_encode_like_a_url_library(spark, sf001):
+    from urllib.parse import quote, quote_plus
+
+    base, export = "https://x.example/", "https://e.example/x.csv"
+    got = {(r.kind, r.key): r.url for r in jobs.build_links(spark, sf001, base, export).collect()}
+    lines = pq.read_table(f"{sf001}/roster_lines.parquet").to_pylist()
+    for ln in lines:
+        name = ln["line"].strip()
+        if name:
+            assert got[("export", name)] == f"{export}?Instructor%20Name={quote(name, safe='/')}"
+    for (kind, key), url in got.items():
+        if kind == "instructor":
+            assert url == f"{base}?prof={quote_plus(key)}"
+        elif kind == "course":
+            assert url == f"{base}?course={key.replace(' ', '')}"
+        elif kind == "department":
+            assert url == f"{base}?dept={key}"
+    # Made-up names with every character the two encodings treat differently.
+    odd = spark.createDataFrame([("A*B~C/D&E é+F G",)], "name STRING")
+    from gradewise.functions.urls import form_encode, path_encode
+    row = odd.select(path_encode("name").alias("p"), form_encode("name").alias("f")).first()
+    assert row.p == quote("A*B~C/D&E é+F G", safe="/")
+    assert row.f == quote_plus("A*B~C/D&E é+F G")
