@@ -346,6 +346,7 @@ def publish_sitemap(spark: SparkSession, tables_dir: str, base_url: str = BASE_U
     out = fresh_dir(spark, "sitemap")
     publish.write_sitemap(publish.sitemap_urls(courses, people, base_url), out)
     written = publish.read_sitemap(spark, out)
+    log_count(spark, f"sitemap URLs written to {out}", written)
     return written
 
 
