@@ -35,6 +35,7 @@ def test_departments(spark):
 
 
 def test_names(spark):
+    # Made-up names in every shape an export carries.
     values = ["Doe, Jan", "Doe, Jr., Jan", "Doe,", None, "NA", "O'Neil, Ann", "\tDoe, Jan  ",
               "Jan  Doe", "Zoë Ådahl", " Jan Doe "]
     assert one_column(spark, values, flip_name) == [

@@ -1,6 +1,8 @@
 """The hand-worked catalog: thirteen grade lines and six survey lines with every awkward case
 (duplicates, a null first value, '1,234', an extra measure, a suffixed code, a lower-case
-code, names in both forms, an unreadable share, an all-blank row)."""
+code, names in both forms, an unreadable share, an all-blank row).
+
+All names, codes and titles here are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F

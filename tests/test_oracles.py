@@ -3,7 +3,7 @@
 import pytest
 
 from gradewise import jobs
-from gradewise.operators.reference_sql import ORACLES
+from gradewise.operators.catalog_sql import ORACLES
 
 from oracle import duck, rows_of_spark, rows_of_sql
 
