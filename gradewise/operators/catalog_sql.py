@@ -206,3 +206,88 @@ ORACLES = {
     "course_tiers": COURSE_TIERS_SQL,
     "instructor_global_tier": INSTRUCTOR_GLOBAL_TIER_SQL,
 }
+
+
+CLEAN_MEASURES_SQL = _BASE + "SELECT * FROM clean"
+GRADE_ROLLUP_SQL = _BASE + """
+SELECT 'offering' AS level, department, course, instructor, graded, points, gpa FROM icg
+UNION ALL SELECT 'course', department, course, NULL, graded, points, gpa FROM cgpa
+UNION ALL SELECT 'department', department, NULL, NULL, graded, points, gpa FROM dgpa"""
+SURVEY_ROLLUP_SQL = _BASE + """
+SELECT 'course_instructor' AS level, course, instructor, n_rows, survey FROM ics
+UNION ALL SELECT 'instructor', NULL, instructor, n_rows, survey FROM isv
+UNION ALL SELECT 'course', course, NULL, n_rows, survey FROM csv_"""
+DROP_UNKEYED_SQL = _BASE + """SELECT seq, department, course, instructor FROM scored
+  WHERE course IS NOT NULL AND department IS NOT NULL"""
+NORMALIZE_NAMES_SQL = _BASE + """SELECT s.seq, r.instructor_name AS raw, s.instructor
+  FROM scored s JOIN survey_rows r USING (seq)"""
+PARSE_PERCENTS_SQL = _BASE + """SELECT seq, v[1]::DOUBLE AS excellent, v[2]::DOUBLE AS very_good,
+  v[3]::DOUBLE AS good, v[4]::DOUBLE AS fair, v[5]::DOUBLE AS poor FROM shares"""
+
+# Display strings: printf rounds the exact binary value half to even, as the catalog does.
+_DISPLAY = _BASE + """,
+tiered AS (
+  SELECT department, course, instructor,
+    gpa, """ + _tier("gpa", "department, course") + """ AS gpa_tier,
+    survey, """ + _tier("survey", "department, course") + """ AS survey_tier,
+    total_graded, a_pct, b_pct FROM offers),
+shown AS (
+  SELECT department, course, instructor,
+    coalesce(printf('%.2f', gpa), 'N/A') AS overall_gpa,
+    coalesce(printf('%.1f%%', survey), 'N/A') AS spot_score,
+    coalesce(CAST(total_graded AS VARCHAR), 'N/A') AS total_graded,
+    coalesce(printf('%.1f%%', a_pct), 'N/A') AS a_pct,
+    coalesce(printf('%.1f%%', b_pct), 'N/A') AS b_pct,
+    coalesce(CAST(printf('%.2f', gpa) AS DOUBLE), -1) AS gpa_key,
+    coalesce(CAST(printf('%.1f', survey) AS DOUBLE), -1) AS survey_key
+  FROM tiered),
+board AS (
+  SELECT *, row_number() OVER (PARTITION BY department, course
+      ORDER BY gpa_key DESC, survey_key DESC, instructor) AS position FROM shown),
+ctiered AS (
+  SELECT department, course, title, gpa, """ + _tier("gpa", "department") + """ AS gpa_tier,
+    survey, """ + _tier("survey", "department") + """ AS survey_tier FROM mcourses)
+"""
+FORMAT_METRICS_SQL = _DISPLAY + """SELECT department, course, instructor, overall_gpa, spot_score,
+  total_graded, a_pct, b_pct FROM shown"""
+PARSE_DISPLAY_SQL = _DISPLAY + "SELECT department, course, instructor, gpa_key, survey_key FROM shown"
+COURSE_LEADERBOARD_SQL = _DISPLAY + """SELECT department, course, position, instructor, overall_gpa,
+  spot_score FROM board"""
+UNGRADED_DIVIDER_SQL = _DISPLAY + """SELECT department, course, min(position) AS position,
+  arg_min(instructor, position) AS instructor
+  FROM board b WHERE overall_gpa = 'N/A'
+    AND EXISTS (SELECT 1 FROM board g WHERE g.department = b.department AND g.course = b.course
+                AND g.overall_gpa <> 'N/A')
+  GROUP BY ALL"""
+DEPARTMENT_VIEW_SQL = _DISPLAY + """SELECT c.department,
+    coalesce(printf('%.2f', d.gpa), 'N/A') AS department_gpa, p.course_position AS position,
+    c.course, c.title, coalesce(printf('%.2f', c.gpa), 'N/A') AS historic_gpa,
+    c.gpa_tier AS stats_rank, coalesce(printf('%.1f%%', c.survey), 'N/A') AS spot_score,
+    c.survey_tier AS spot_rank
+  FROM ctiered c JOIN cpos p USING (department, course) LEFT JOIN dgpa d USING (department)"""
+LATEST_EXPORT_SQL = """SELECT folder, arg_max(path, (modified_at, path)) AS path,
+  max(modified_at) AS modified_at
+FROM landing_files GROUP BY folder
+HAVING count(*) FILTER (WHERE suffix(path, '.csv')) > 0
+   AND count(*) FILTER (WHERE suffix(path, '.crdownload')) = 0"""
+EXTRACT_NAMES_SQL = r"""SELECT page_id, CAST(i AS BIGINT) AS position,
+  regexp_replace(replace(m, '&amp;', '&'), '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS name
+FROM (SELECT page_id, unnest(regexp_extract_all(html, '<a class="FIText" title="([^\n]*?)">', 1)) AS m,
+             generate_subscripts(regexp_extract_all(html, '<a class="FIText" title="([^\n]*?)">', 1), 1) AS i
+      FROM roster_pages)"""
+
+ORACLES.update({
+    "clean_measures": CLEAN_MEASURES_SQL,
+    "grade_rollup": GRADE_ROLLUP_SQL,
+    "survey_rollup": SURVEY_ROLLUP_SQL,
+    "drop_unkeyed": DROP_UNKEYED_SQL,
+    "normalize_names": NORMALIZE_NAMES_SQL,
+    "parse_percents": PARSE_PERCENTS_SQL,
+    "format_metrics": FORMAT_METRICS_SQL,
+    "parse_display": PARSE_DISPLAY_SQL,
+    "course_leaderboard": COURSE_LEADERBOARD_SQL,
+    "ungraded_divider": UNGRADED_DIVIDER_SQL,
+    "department_view": DEPARTMENT_VIEW_SQL,
+    "latest_export": LATEST_EXPORT_SQL,
+    "extract_names": EXTRACT_NAMES_SQL,
+})
