@@ -74,6 +74,11 @@ def instructor_course_gpa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.offering_grades(_grades(spark, tables_dir))
 
 
+def gpa_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-year GPA of every offering, for trends the summed catalog hides."""
+    return G.gpa_by_year(G.letter_counts(G.clean_measures(_grades(spark, tables_dir))))
+
+
 def course_gpa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.course_gpa(G.offering_grades(_grades(spark, tables_dir)))
 
@@ -238,19 +243,19 @@ def instructor_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_metadata(spark: SparkSession, tables_dir: str, org: str = ORG,
                   org_full: str = ORG_FULL, site: str = SITE) -> DataFrame:
     from gradewise.plans import views
-    return views.page_metadata(stored_catalog_of(spark, tables_dir), org, org_full, site)
+    return views.page_metadata(catalog_of(spark, tables_dir), org, org_full, site)
 
 
 # -- search ---------------------------------------------------------------------------------
 
 def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gradewise.plans import search
-    return search.search_index(stored_catalog_of(spark, tables_dir))
+    return search.search_index(catalog_of(spark, tables_dir))
 
 
 def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gradewise.plans import search
-    index = search.search_index(stored_catalog_of(spark, tables_dir))
+    index = search.search_index(catalog_of(spark, tables_dir))
     return search.search_catalog(index, Tables(spark, tables_dir).search_terms)
 
 
@@ -270,19 +275,19 @@ def build_links(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL,
                 export_base: str = EXPORT_BASE) -> DataFrame:
     from gradewise.plans import publish
     cat = catalog_of(spark, tables_dir)
-    pages = publish.page_links(cat.course_keys, cat.instructors, base_url)
+    pages = publish.page_links(cat.course_keys, cat.instructor_survey, base_url)
     return publish.export_links(_roster(spark, tables_dir), export_base).unionByName(pages)
 
 
 def _sitemap_inputs(cat: Catalog):
     return (cat.course_keys.select("department", "department_position", "course",
                                    "course_position"),
-            cat.instructors.select("instructor"))
+            cat.instructor_survey.select("instructor"))
 
 
 def sitemap_urls(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL) -> DataFrame:
     from gradewise.plans import publish
-    return publish.sitemap_urls(*_sitemap_inputs(stored_catalog_of(spark, tables_dir)), base_url)
+    return publish.sitemap_urls(*_sitemap_inputs(catalog_of(spark, tables_dir)), base_url)
 
 
 def write_sitemap(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL) -> DataFrame:

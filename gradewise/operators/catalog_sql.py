@@ -276,7 +276,20 @@ FROM (SELECT page_id, unnest(regexp_extract_all(html, '<a class="FIText" title="
              generate_subscripts(regexp_extract_all(html, '<a class="FIText" title="([^\n]*?)">', 1), 1) AS i
       FROM roster_pages)"""
 
+GPA_BY_YEAR_SQL = _BASE + """SELECT academic_year,
+  nullif(regexp_extract(course_listing, '^[A-Z]{3,4}'), '') AS department,
+  course_listing AS course, professor AS instructor, a_grades, b_grades, c_grades, d_grades,
+  f_grades, a_grades + b_grades + c_grades + d_grades + f_grades AS graded,
+  4 * a_grades + 3 * b_grades + 2 * c_grades + d_grades AS points,
+  CASE WHEN a_grades + b_grades + c_grades + d_grades + f_grades > 0
+       THEN (4 * a_grades + 3 * b_grades + 2 * c_grades + d_grades)
+            / (a_grades + b_grades + c_grades + d_grades + f_grades) END AS gpa
+FROM filled WHERE course_listing IS NOT NULL AND professor IS NOT NULL
+  AND course_listing NOT IN (SELECT t FROM tokens)
+  AND nullif(regexp_extract(course_listing, '^[A-Z]{3,4}'), '') IS NOT NULL"""
+
 ORACLES.update({
+    "gpa_by_year": GPA_BY_YEAR_SQL,
     "clean_measures": CLEAN_MEASURES_SQL,
     "grade_rollup": GRADE_ROLLUP_SQL,
     "survey_rollup": SURVEY_ROLLUP_SQL,

@@ -153,6 +153,20 @@ def grade_shares(offerings: DataFrame) -> DataFrame:
         F.when(graded > 0, F.col("b_grades") / graded * 100).alias("b_pct"))
 
 
+def gpa_by_year(filled: DataFrame) -> DataFrame:
+    """Letter counts, graded, points and GPA per academic year, department, course and
+    instructor: the offering totals before the years are summed away."""
+    keyed = (filled
+             .withColumn("department", department_of("course_listing"))
+             .where(F.col("course_listing").isNotNull() & F.col("professor").isNotNull()
+                    & F.col("department").isNotNull())
+             .withColumnsRenamed({"course_listing": "course", "professor": "instructor"}))
+    return (keyed.select("academic_year", *OFFERING_KEY, *LETTERS)
+            .withColumn("graded", graded_expr())
+            .withColumn("points", points_expr())
+            .withColumn("gpa", ratio()))
+
+
 def offering_grades(grade_measures: DataFrame) -> DataFrame:
     """Per-offering letter sums, graded, points and GPA straight from the raw export."""
     return instructor_course_gpa(letter_counts(clean_measures(grade_measures)))
