@@ -304,3 +304,114 @@ ORACLES.update({
     "latest_export": LATEST_EXPORT_SQL,
     "extract_names": EXTRACT_NAMES_SQL,
 })
+
+
+_WS = r"[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]"
+READ_ROSTER_SQL = fr"""SELECT row_number() OVER (ORDER BY seq) AS position, name FROM (
+  SELECT seq, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS name FROM roster_lines)
+WHERE name <> ''"""
+DROP_PLACEHOLDERS_SQL = ("SELECT * FROM (" + EXTRACT_NAMES_SQL + ") WHERE name NOT IN ('(All)', 'Null')")
+DISTINCT_NAMES_SQL = ("SELECT row_number() OVER (ORDER BY min(struct_pack(p := page_id, q := position))) "
+                      "AS position, name FROM (" + DROP_PLACEHOLDERS_SQL + ") GROUP BY name")
+
+_VIEWS = _DISPLAY + """,
+rows_ AS (
+  SELECT s.department, coalesce(printf('%.2f', d.gpa), 'N/A') AS department_gpa, s.course,
+    c.title AS course_name, coalesce(printf('%.2f', c.gpa), 'N/A') AS historic_gpa,
+    c.gpa_tier AS course_stats_rank, coalesce(printf('%.1f%%', c.survey), 'N/A') AS course_spot_score,
+    c.survey_tier AS course_spot_rank, s.instructor, s.overall_gpa, t.gpa_tier AS stats_rank,
+    s.spot_score, t.survey_tier AS spot_rank, s.total_graded, s.a_pct, s.b_pct, b.position
+  FROM shown s JOIN tiered t USING (department, course, instructor)
+  JOIN board b USING (department, course, instructor)
+  JOIN ctiered c USING (department, course) LEFT JOIN dgpa d USING (department)),
+divider AS (
+  SELECT department, course, min(position) AS position FROM rows_ r WHERE overall_gpa = 'N/A'
+    AND EXISTS (SELECT 1 FROM rows_ g WHERE g.department = r.department AND g.course = r.course
+                AND g.overall_gpa <> 'N/A') GROUP BY ALL),
+people AS (
+  SELECT instructor, coalesce(printf('%.1f%%', survey), 'N/A') AS global_spot,
+    """ + _tier("survey", "") + """ AS global_rank FROM isv)
+"""
+TIER_LABELS_SQL = _VIEWS + """SELECT department, course, instructor,
+  CASE WHEN stats_rank IN ('A', 'Excellent') THEN 'A' WHEN stats_rank IN ('B', 'Good') THEN 'B'
+       WHEN stats_rank IN ('C', 'Needs Improvement') THEN 'C' ELSE 'NA' END AS gpa_badge,
+  CASE WHEN stats_rank IN ('A', 'Excellent', 'B', 'Good', 'C', 'Needs Improvement')
+       THEN 'Rank: ' || stats_rank ELSE 'Rank N/A' END AS gpa_badge_text,
+  CASE WHEN spot_rank IN ('A', 'Excellent') THEN 'A' WHEN spot_rank IN ('B', 'Good') THEN 'B'
+       WHEN spot_rank IN ('C', 'Needs Improvement') THEN 'C' ELSE 'NA' END AS spot_badge,
+  CASE WHEN spot_rank IN ('A', 'Excellent', 'B', 'Good', 'C', 'Needs Improvement')
+       THEN 'Rank: ' || spot_rank ELSE 'Rank N/A' END AS spot_badge_text
+FROM rows_"""
+COURSE_VIEW_SQL = _VIEWS + """SELECT r.department, r.course, course_name, historic_gpa,
+  course_stats_rank, course_spot_score, course_spot_rank, r.position, instructor, overall_gpa,
+  stats_rank, spot_score, spot_rank, total_graded, a_pct, b_pct,
+  coalesce(r.position = d.position, false) AS divider
+FROM rows_ r LEFT JOIN divider d USING (department, course)"""
+INSTRUCTOR_VIEW_SQL = _VIEWS + """SELECT r.instructor, coalesce(p.global_spot, 'N/A') AS global_spot,
+  coalesce(p.global_rank, 'N/A') AS global_rank,
+  row_number() OVER (PARTITION BY r.instructor ORDER BY k.department_position, k.course_position) AS position,
+  r.department, r.course, course_name, overall_gpa, stats_rank, spot_score, spot_rank,
+  total_graded, a_pct, b_pct
+FROM rows_ r JOIN hkeys k USING (department, course, instructor)
+LEFT JOIN people p USING (instructor)"""
+PAGE_METADATA_SQL = _BASE + """
+SELECT 'department' AS page_type, department AS key,
+  'State U ' || department || ' Classes | Course Stats' AS title,
+  'Historic GPA and survey ratings for State U''s ' || department || ' department.' AS description
+FROM (SELECT DISTINCT department FROM hkeys)
+UNION ALL
+SELECT 'course', course, 'State U ' || course || CASE WHEN title <> '' THEN ' - ' || title ELSE '' END
+  || ' | Course Stats', 'Average historic GPA and professor ratings for ' || course || ' at State University.'
+FROM mcourses
+UNION ALL
+SELECT 'instructor', instructor, instructor || ' - State U Ratings | Course Stats',
+  'View GPA and survey score distributions for courses taught by ' || instructor || ' at State U.'
+FROM (SELECT DISTINCT instructor FROM hkeys)"""
+SEARCH_INDEX_SQL = _BASE + """,
+entries AS (
+  SELECT department_position AS dp, 0 AS cp, 0 AS sub, '' AS name, 'Department' AS type,
+    department AS text, department AS id, NULL::VARCHAR AS department
+  FROM (SELECT DISTINCT department, department_position FROM hkeys)
+  UNION ALL
+  SELECT k.department_position, k.course_position, 1, '', 'Course Code',
+    CASE WHEN m.title <> '' THEN k.course || ' - ' || m.title ELSE k.course END, k.course, k.department
+  FROM (SELECT DISTINCT department, course, department_position, course_position FROM hkeys) k
+  JOIN mcourses m USING (department, course)
+  UNION ALL
+  SELECT k.department_position, k.course_position, 2, '', 'Course Name',
+    m.title || ' (' || k.course || ')', k.course, k.department
+  FROM (SELECT DISTINCT department, course, department_position, course_position FROM hkeys) k
+  JOIN mcourses m USING (department, course) WHERE m.title <> ''
+  UNION ALL
+  SELECT 1000000000 + min(department_position * 1000000 + course_position), 0, 3, instructor,
+    'Instructor', instructor, instructor, NULL
+  FROM hkeys GROUP BY instructor)
+SELECT row_number() OVER (ORDER BY dp, cp, sub, name) AS position, type, text, id, department
+FROM entries"""
+SITEMAP_URLS_SQL = _BASE + """,
+urls AS (
+  SELECT 0 AS g, 0 AS dp, 0 AS cp, '' AS name, 'https://grades.example.edu/' AS loc
+  UNION ALL
+  SELECT 1, department_position, 0, '', 'https://grades.example.edu/?dept=' || department
+  FROM (SELECT DISTINCT department, department_position FROM hkeys)
+  UNION ALL
+  SELECT 1, department_position, course_position, '',
+    'https://grades.example.edu/?course=' || replace(course, ' ', '')
+  FROM (SELECT DISTINCT course, department_position, course_position FROM hkeys)
+  UNION ALL
+  SELECT 2, 0, 0, instructor, 'https://grades.example.edu/?prof=' ||
+    replace(replace(replace(replace(url_encode(instructor), '%20', '+'), '%7E', '~'), '%2F', '%2F'), '*', '%2A')
+  FROM isv)
+SELECT row_number() OVER (ORDER BY g, dp, cp, name) AS position, loc FROM urls"""
+
+ORACLES.update({
+    "read_roster": READ_ROSTER_SQL,
+    "drop_placeholders": DROP_PLACEHOLDERS_SQL,
+    "distinct_names": DISTINCT_NAMES_SQL,
+    "tier_labels": TIER_LABELS_SQL,
+    "course_view": COURSE_VIEW_SQL,
+    "instructor_view": INSTRUCTOR_VIEW_SQL,
+    "page_metadata": PAGE_METADATA_SQL,
+    "search_index": SEARCH_INDEX_SQL,
+    "sitemap_urls": SITEMAP_URLS_SQL,
+})
