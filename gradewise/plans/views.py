@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.display import MISSING, display_key
-from gradewise.plans.catalog import CATALOG_COLUMNS, COURSE_KEY, OFFERING_KEY, Catalog
+from gradewise.plans.catalog import COURSE_KEY, OFFERING_KEY, Catalog
 
 # Badge classes and the tier values that map to them (letters and the older word forms).
 BADGES = {"A": ("A", "Excellent"), "B": ("B", "Good"), "C": ("C", "Needs Improvement")}

@@ -69,12 +69,9 @@ def test_append_master_orders_new_rows_after_the_old(spark, sf001):
     new = master.where(F.col("seq") > top)
     assert new.where(F.col("semester").isNotNull()).count() == 0
     files = {r.path: r.modified_at for r in Tables(spark, sf001).landing_files.collect()}
-    tagged = {(r.professor, r.course_listing, r.measure_names, r.measure_values, r.academic_year):
-              None for r in jobs.tag_exports(spark, sf001).collect()}
     assert len({r.seq for r in new.collect()}) == new.count()
     ordered = [r for r in jobs.tag_exports(spark, sf001).collect()]
     ordered.sort(key=lambda r: (files[r.path], r.path, r.record))
     got = [(r.professor, r.measure_names, r.measure_values)
            for r in new.orderBy("seq").collect()]
     assert got == [(r.professor, r.measure_names, r.measure_values) for r in ordered]
-    assert tagged

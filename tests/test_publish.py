@@ -5,7 +5,6 @@ from urllib.parse import parse_qsl
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from gradewise import jobs
 from gradewise.plans import publish, roster, search
