@@ -254,9 +254,13 @@ def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches of every typed search; the index is written once and read by both sides of the
+    n-gram join."""
     from gradewise.plans import search
-    index = search.search_index(catalog_of(spark, tables_dir))
-    return search.search_catalog(index, Tables(spark, tables_dir).search_terms)
+    from gradewise.session import fresh_dir
+    out = fresh_dir(spark, "search-index")
+    search.search_index(catalog_of(spark, tables_dir)).write.parquet(out)
+    return search.search_catalog(spark.read.parquet(out), Tables(spark, tables_dir).search_terms)
 
 
 def search_top_k(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
