@@ -1,4 +1,5 @@
-"""Jobs compared with independent DuckDB statements of their results on the sf0.01 tables."""
+"""Jobs compared with independent DuckDB statements of their results, on the sf0.01 tables
+and on the odd copy (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
@@ -7,17 +8,22 @@ from gradewise.operators.catalog_sql import ORACLES
 
 from oracle import duck, rows_of_spark, rows_of_sql
 
+_CONNECTIONS = {}
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
 
+def connection(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
 
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_sql(spark, data_root, which, name):
+    folder = str(data_root / which)
+    df = getattr(jobs, name)(spark, folder)
     cols = df.columns
     got = rows_of_spark(df, cols)
-    want = rows_of_sql(con, ORACLES[name], cols)
+    want = rows_of_sql(connection(folder), ORACLES[name], cols)
     assert len(got) == len(want)
     assert got == want
