@@ -20,7 +20,7 @@ def detect(content: bytes):
             text = content.decode(enc)
         except UnicodeDecodeError:
             continue
-        if text.startswith("﻿"):
+        if text.startswith("\ufeff"):
             text = text[1:]
         for sep in (",", "\t"):
             recs = records(text, sep)
