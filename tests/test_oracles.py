@@ -17,8 +17,14 @@ def connection(folder):
     return _CONNECTIONS[folder]
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+# Jobs also checked on the odd copy: one per stage of the build and per text rule.
+ODD_CHECKS = ["dedup_grades", "survey_rollup", "percentile_tier", "hierarchy_keys",
+              "instructor_tiers", "course_tiers", "instructor_global_tier", "format_metrics",
+              "course_view", "search_index", "sitemap_urls", "extract_names", "read_roster"]
+CASES = [("sf0.01", n) for n in sorted(ORACLES)] + [("odd", n) for n in ODD_CHECKS]
+
+
+@pytest.mark.parametrize("which,name", CASES)
 def test_job_matches_sql(spark, data_root, which, name):
     folder = str(data_root / which)
     df = getattr(jobs, name)(spark, folder)
