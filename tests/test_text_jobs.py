@@ -118,3 +118,23 @@ def test_names_and_roster(spark, folder):
     got_lines = [r.name for r in sorted(jobs.read_roster(spark, folder).collect(),
                                         key=lambda r: r.position)]
     assert got_lines == kept
+
+
+def test_comma_labels_match_a_plain_scan(spark, folder):
+    import html as htmllib
+    import re
+
+    want = {}
+    for p in table(folder, "roster_pages"):
+        page = p["html"]
+        start = page.find(">(All)<")
+        if start < 0:
+            continue
+        after = page[page.find("</", start):]
+        spans = [htmllib.unescape(s).strip()
+                 for s in re.findall(r"<span[^>]*>([^<]*)</span>", after)]
+        kept = [s for s in spans if s and "," in s and s != "(All)"]
+        for i, s in enumerate(kept, 1):
+            want[(p["page_id"], i)] = s
+    got = {(r.page_id, r.position): r.name for r in jobs.keep_comma_names(spark, folder).collect()}
+    assert got == want
