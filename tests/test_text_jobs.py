@@ -138,3 +138,24 @@ def test_comma_labels_match_a_plain_scan(spark, folder):
             want[(p["page_id"], i)] = s
     got = {(r.page_id, r.position): r.name for r in jobs.keep_comma_names(spark, folder).collect()}
     assert got == want
+
+
+def test_labelled_elements_match_a_tag_scan(spark, folder):
+    """Every start tag with a non-empty aria-label or title is listed, with decoded values."""
+    import html as htmllib
+    import re
+    from collections import Counter
+
+    def attr(attrs, name):
+        m = re.search(r'(?:^|\s)' + name + r'\s*=\s*"([^"]*)"', attrs)
+        return htmllib.unescape(m.group(1)) if m else ""
+
+    want = Counter()
+    for p in table(folder, "roster_pages"):
+        for tag, attrs in re.findall(r"<([A-Za-z][\w-]*)((?:\s[^>]*)?)>", p["html"]):
+            aria, title = attr(attrs, "aria-label"), attr(attrs, "title")
+            if aria or title:
+                want[(p["page_id"], tag.lower(), aria, title)] += 1
+    got = Counter((r.page_id, r.tag, r.aria, r.title)
+                  for r in jobs.element_inventory(spark, folder).collect() if r.aria or r.title)
+    assert got == want
