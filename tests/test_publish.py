@@ -172,3 +172,25 @@ def test_links_encode_like_a_url_library(spark, sf001):
     row = odd.select(path_encode("name").alias("p"), form_encode("name").alias("f")).first()
     assert row.p == quote("A*B~C/D&E é+F G", safe="/")
     assert row.f == quote_plus("A*B~C/D&E é+F G")
+
+
+def test_resolve_links_by_plain_lookup(spark, sf001):
+    keys = jobs.catalog_of(spark, sf001).keys.collect()
+    people = {k.instructor for k in keys}
+    depts = {k.department for k in keys}
+    courses = {}
+    for k in keys:
+        courses.setdefault(k.course.replace(" ", ""), set()).add((k.department, k.course))
+    want = set()
+    for r in jobs.parse_links(spark, sf001).collect():
+        if r.kind == "prof" and r.key in people:
+            want.add((r.url, r.kind, None, None, r.key))
+        elif r.kind == "course":
+            for d, c in courses.get(r.key, ()):
+                want.add((r.url, r.kind, d, c, None))
+        elif r.kind == "dept" and r.key in depts:
+            want.add((r.url, r.kind, r.key, None, None))
+    got = [tuple(r) for r in jobs.resolve_links(spark, sf001)
+           .select("url", "kind", "department", "course", "instructor").collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
