@@ -6,9 +6,9 @@ every document, only its rarest n-grams: as many as two similar documents cannot
 Overlaps are summed up there, and pairs below the bound that their sizes imply are discarded. The
 other columns are multiplied only for the pairs left.
 
-Most near copies are found before that through a few minimum hashes and are linked to one member
-of their group, so that a group of many copies never becomes all pairs of its members. The product
-then only looks for links between groups, and misses none.
+Most near copies are found before that: by minimum hashes each is compared with a few members of
+its group, so that a group of many copies never becomes all pairs of its members. The product then
+only looks for links between documents that are still apart, and misses none.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import components
-from gradewise.llm.texts import blocks_of, hash_block, lists, mix, owners, stored, windows
+from gradewise.llm.texts import blocks_of, distinct, hash_block, lists, mix, stored, windows
 
 _SLOTS = 1 << 20
-_MINIMA = 6
-_SHARED_MINIMA = 3
+_MINIMA = 24
+_TURNS = [pow(0xD6E8FEB86659FD93, k + 1, 2**64) for k in range(_MINIMA)]
+_SHARED_MINIMA = 15
+_BROADCAST_ROWS = 1_000_000
 
 
 def ngram_sets(block: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,19 +37,15 @@ def ngram_sets(block: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     A-Z count as a-z. ``bytes.lower`` changes no other character.
     """
     hashes, bounds = hash_block([b.lower() for b in block])
-    owner, grams = owners(bounds), windows(hashes, words)
-    inside = owner[:len(grams)] == owner[len(owner) - len(grams):]
-    grams, owner = grams[inside], owner[:len(inside)][inside]
     size = np.diff(bounds)
-    short = np.flatnonzero((size > 0) & (size < words))
-    whole = [windows(hashes[bounds[i]:bounds[i + 1]], int(size[i]))[0] ^ np.uint64(size[i])
-             for i in short]
-    grams, owner = np.append(grams, np.array(whole, np.uint64)), np.append(owner, short)
-    sort = np.lexsort((grams, owner))
-    grams, owner = grams[sort], owner[sort]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    return grams[new], np.searchsorted(owner[new], np.arange(len(bounds)))
+    grams = np.append(windows(hashes, words), np.zeros(words - 1, np.uint64))[:len(hashes)]
+    for i in np.flatnonzero((size > 0) & (size < words)):
+        grams[bounds[i]] = windows(hashes[bounds[i]:bounds[i + 1]], int(size[i]))[0] + np.uint64(
+            size[i])
+    # Windows that run into the next text go; they are the last ones of each text.
+    count = np.where(size < words, np.minimum(size, 1), size - words + 1)
+    inside = np.arange(len(grams)) - np.repeat(bounds[:-1], size) < np.repeat(count, size)
+    return distinct(grams[inside], np.concatenate([[0], np.cumsum(count)]))
 
 
 def _signatures(texts: pa.Array, words: int) -> pa.Array:
@@ -61,7 +59,7 @@ def _signatures(texts: pa.Array, words: int) -> pa.Array:
         sets.append(mix(total[bounds[1:]] - total[bounds[:-1]] + n.astype(np.uint64)))
         least = np.zeros((len(block), _MINIMA), np.uint64)
         for k in range(_MINIMA if len(grams) else 0):
-            turned = mix(grams + np.uint64(k))
+            turned = grams * np.uint64(_TURNS[k])
             least[n > 0, k] = np.minimum.reduceat(turned, bounds[:-1][n > 0])
         minima.append(least)
     least = np.concatenate([np.zeros((0, _MINIMA), np.uint64), *minima])
@@ -72,7 +70,8 @@ def _signatures(texts: pa.Array, words: int) -> pa.Array:
 
 
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
-    """How often n-grams occur, counted over all documents in a fixed number of hashed slots.
+    """How often n-grams occur, from 0 to 255 on a logarithmic scale, counted over all documents
+    in a fixed number of hashed slots.
 
     It only decides which columns count as rare, so shared slots cost time and change no result.
     """
@@ -92,7 +91,7 @@ def _frequency(docs: DataFrame, words: int) -> np.ndarray:
              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())  # one row a slot at most
     out = np.zeros(_SLOTS, np.int64)
     out[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return np.minimum(out, 2**31 - 1).astype(np.int32)
+    return np.minimum(8 * np.log2(1 + out), 255).astype(np.uint64)
 
 
 class _Threshold:
@@ -122,26 +121,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
             share: int) -> DataFrame:
     """The pairs ``a``, ``b`` of sets that are similar, counted over all their n-grams."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    leaders = sets.join(wanted, "set", "left_semi").select("set", "doc_id", "same")
+    leaders = stored(sets.join(wanted, "set", "left_semi").select("set", "doc_id", "same"),
+                     "compared-sets")
+    if leaders.count() <= _BROADCAST_ROWS:  # three numbers a row; beyond it, an ordinary join
+        leaders = F.broadcast(leaders)
     texts = stored(docs.select("doc_id", F.xxhash64("text").alias("same"), "text")
                    .join(leaders, ["doc_id", "same"]).dropDuplicates(["set"])
                    .select("set", "text"), "compared-texts")
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        known: dict[bytes, np.ndarray] = {}
+        known: dict[str, frozenset] = {}
 
-        def grams(text: pa.Scalar) -> np.ndarray:
-            value = text.as_py().encode()
+        def grams(text: pa.Scalar) -> frozenset:
+            value = text.as_py()
             if value not in known:
-                if len(known) > 64:
+                if len(known) > 2000:
                     known.clear()
-                known[value] = ngram_sets([value], words)[0]
+                known[value] = frozenset(ngram_sets([value.encode()], words)[0].tolist())
             return known[value]
 
         out = []
         for x, y in zip(left, right):
             a, b = grams(x), grams(y)
-            both = len(np.intersect1d(a, b, assume_unique=True))
+            both = len(a & b)
             out.append(100 * both >= share * (len(a) + len(b) - both))
         return pa.array(out, pa.bool_())
 
@@ -169,14 +171,18 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
         F.min(F.struct("doc_id", "same")).alias("leader"), F.max("n").alias("n"),
         F.max("minima").alias("minima")).select("set", "leader.*", "n", "minima"), "ngram-sets")
 
-    # Near copies share most minimum hashes: link each to the least set with the same hash.
+    # Near copies share most minimum hashes. Each is compared with one set for every hash, another
+    # one each time, so that nearly all copies of a large group get a link.
     hashed = sets.select("set", "n", F.posexplode("minima").alias("k", "least"))
-    hubs = hashed.groupBy("k", "least").agg(F.min(F.struct("set", "n")).alias("hub"),
-                                            F.count(F.lit(1)).alias("size")).where("size > 1")
-    close = (hashed.join(hubs, ["k", "least"]).where("set != hub.set")
-             .where(limit.sizes_fit(F.col("n"), F.col("hub.n")))
-             .groupBy(F.col("set").alias("a"), F.col("hub.set").alias("b"))
-             .count().where(F.col("count") >= _SHARED_MINIMA))
+    hubs = (hashed.groupBy("k", "least")
+            .agg(F.min(F.struct(F.xxhash64("set", "k").alias("draw"), "set", "n")).alias("hub"),
+                 F.count(F.lit(1)).alias("size")).where("size > 1"))
+    met = (hashed.join(hubs, ["k", "least"]).where("set != hub.set")
+           .where(limit.sizes_fit(F.col("n"), F.col("hub.n")))
+           .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
+    a, b = (sets.select(F.col("set").alias(x), F.col("minima").alias(f"minima_{x}")) for x in "ab")
+    alike = F.size(F.filter(F.zip_with("minima_a", "minima_b", lambda x, y: x == y), lambda x: x))
+    close = met.join(a, "a").join(b, "b").where(alike >= _SHARED_MINIMA).select("a", "b")
     first_links = _linked(stored(close, "close-pairs"), sets, docs, words, share)
     groups = components(first_links, "a", "b")
 
@@ -187,12 +193,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
         values, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for block in blocks_of(texts):
             grams, bounds = ngram_sets(block, words)
-            n = np.diff(bounds)
-            owner = owners(bounds)
+            wanted = np.where(np.diff(bounds) > 0, limit.prefix(np.diff(bounds)), 0)
             often = frequency.value[(grams % np.uint64(_SLOTS)).astype(np.int64)]
-            grams = grams[np.lexsort((grams, often, owner))]
-            wanted = np.where(n > 0, limit.prefix(n), 0)
-            values.append(grams[np.arange(len(grams)) - bounds[:-1][owner] < wanted[owner]])
+            # The frequency leads, so that sorting puts the rarest first.
+            keys, bounds = distinct(often << np.uint64(56) | grams >> np.uint64(8), bounds)
+            n = np.diff(bounds)
+            wanted = np.minimum(wanted, n)
+            values.append(keys[np.arange(len(keys)) - np.repeat(bounds[:-1], n)
+                               < np.repeat(wanted, n)])
             counts.append(wanted)
         return lists(np.concatenate(values).view(np.int64),
                      np.concatenate([[0], np.cumsum(np.concatenate(counts))]))

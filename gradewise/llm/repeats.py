@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.llm.texts import blocks_of, hash_block, lists, owners, windows
+from gradewise.llm.texts import blocks_of, distinct, hash_block, lists, owners, windows
 
 _PHRASE = 4
 _ORDER = 0x9E3779B97F4A7C15
@@ -68,12 +68,7 @@ class _Block:
 
     def rows(self, values: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
         """Distinct values of each text."""
-        sort = np.lexsort((values, owner))
-        values, owner = values[sort], owner[sort]
-        new = np.ones(len(values), bool)
-        new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-        values, owner = values[new], owner[new]
-        cuts = np.searchsorted(owner, np.arange(len(self.bounds)))
+        values, cuts = distinct(values, np.searchsorted(owner, np.arange(len(self.bounds))))
         return [values[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
