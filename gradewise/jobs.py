@@ -476,10 +476,7 @@ def acquire_into(spark: SparkSession, tables_dir: str, master_path: str) -> Data
     classified = R.classify_responses(Tables(spark, tables_dir).fetch_responses)
     rows = R.export_rows(classified.where(F.col("outcome") == "success"))
     R.run_counts(classified).write.mode("append").parquet(f"{master_path}_runs")
-    # New master rows follow response order: (response seq, record), with at most 2^20
-    # records per response.
-    ordinal = F.col("response_seq") * F.lit(1 << 20) + F.col("record") + F.lit(1 << 20)
-    append(spark, master_path, rows, ordinal)
+    append(spark, master_path, rows, ("response_seq", "record"))
     return rows
 
 

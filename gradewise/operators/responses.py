@@ -38,7 +38,7 @@ def login_cutoffs(responses: DataFrame) -> DataFrame:
 
 
 def _too_wide(recs: Column, width: Column) -> Column:
-    return F.exists(F.slice(recs, 2, 1 << 30),
+    return F.exists(F.slice(recs, 2, F.size(recs)),
                     lambda r: F.size(C.raw_fields(r, ",")) > width)
 
 
@@ -90,7 +90,7 @@ def export_rows(successful: DataFrame) -> DataFrame:
     header = C.fields(F.get(F.col("_recs"), 0), ",")
     rows = recs.select(
         "response_seq", "instructor", header.alias("_header"),
-        F.posexplode(F.slice("_recs", 2, 1 << 30)).alias("_i", "_rec"))
+        F.posexplode(F.slice("_recs", 2, F.size("_recs"))).alias("_i", "_rec"))
     fields = C.fields(F.col("_rec"), ",")
 
     def field(name: str) -> Column:

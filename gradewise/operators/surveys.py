@@ -16,10 +16,9 @@ from gradewise.functions.text import department_of, flip_name, na_to_null, parse
 SHARES = ["excellent", "very_good", "good", "fair", "poor"]
 # Weights of the five rating shares in a survey score.
 WEIGHTS = {"excellent": "1.0", "very_good": "0.8", "good": "0.6", "fair": "0.35", "poor": "0"}
-# Shares are read with 4 decimals; scores then have 6 and are summed in units of 10^-6.
-SHARE_TYPE = "decimal(20,4)"
-SCORE_TYPE = "decimal(24,6)"
-SCORE_UNITS = 1_000_000
+# Scores are computed and summed in decimals: 12 places for a share, two more for its weight.
+SHARE_TYPE = "decimal(30,12)"
+SCORE_TYPE = "decimal(38,14)"
 
 
 def normalize_names(survey_rows: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def normalize_names(survey_rows: DataFrame) -> DataFrame:
 
 
 def parse_percents(survey_rows: DataFrame) -> DataFrame:
-    return survey_rows.select("seq", *[parse_share(s, SHARE_TYPE).cast("double").alias(s)
+    return survey_rows.select("seq", *[parse_share(s, "double").alias(s)
                                        for s in SHARES])
 
 
@@ -40,8 +39,7 @@ def score_decimal() -> Column:
 def scored(survey_rows: DataFrame) -> DataFrame:
     """One row per survey row: seq, course, title, department, flipped instructor and score.
 
-    ``score_units`` is the exact score in millionths (a decimal with no fraction), which the
-    averages sum without loss.
+    ``exact_score`` is the score as a decimal, which the averages sum without loss.
     """
     score = score_decimal()
     return survey_rows.select(
@@ -51,24 +49,26 @@ def scored(survey_rows: DataFrame) -> DataFrame:
         department_of("subject_catalog").alias("department"),
         flip_name("instructor_name").alias("instructor"),
         score.cast("double").alias("score"),
-        (score * F.lit(SCORE_UNITS)).cast("decimal(30,0)").alias("score_units"))
+        score.alias("exact_score"))
 
 
 def survey_score(survey_rows: DataFrame) -> DataFrame:
     return scored(survey_rows).select("seq", "score")
 
 
-def exact_mean(units_sum: Column, n: Column) -> Column:
-    """The mean of scores from their summed millionths: one correctly rounded division."""
-    return units_sum.cast("double") / (n.cast("double") * F.lit(float(SCORE_UNITS)))
+def exact_mean(total: Column, n: Column) -> Column:
+    """The mean of scores from their exact sum. The decimal quotient has 24 places, so equal means
+    are equal doubles at any number of rows; only sums of 10^14 or more are divided as doubles."""
+    quotient = total.try_cast("decimal(28,14)") / n.cast("decimal(19,0)")
+    return F.coalesce(quotient.cast("double"), total.cast("double") / n.cast("double"))
 
 
 def _mean_aggs() -> list[Column]:
-    return [F.count(F.lit(1)).alias("n_rows"), F.sum("score_units").alias("_units")]
+    return [F.count(F.lit(1)).alias("n_rows"), F.sum("exact_score").alias("_total")]
 
 
 def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*keys, "n_rows", exact_mean(F.col("_units"), F.col("n_rows")).alias("survey"))
+    return df.select(*keys, "n_rows", exact_mean(F.col("_total"), F.col("n_rows")).alias("survey"))
 
 
 def course_titles(rows: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def survey_rollup(rows: DataFrame) -> DataFrame:
     keep = (F.col("_gid") == 2) | F.col("course").isNotNull()
     return (grouped.where(keep)
             .select(level.alias("level"), "course", "instructor", "n_rows",
-                    exact_mean(F.col("_units"), F.col("n_rows")).alias("survey")))
+                    exact_mean(F.col("_total"), F.col("n_rows")).alias("survey")))
 
 
 def survey_levels(rows: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def survey_levels(rows: DataFrame) -> DataFrame:
     keep = (F.col("_gid") == 6) | F.col("course").isNotNull()
     return (grouped.where(keep)
             .select(level.alias("level"), "course", "department", "instructor", "n_rows",
-                    exact_mean(F.col("_units"), F.col("n_rows")).alias("survey"),
+                    exact_mean(F.col("_total"), F.col("n_rows")).alias("survey"),
                     "_first_seq", F.col("_first.title").alias("title")))
 
 

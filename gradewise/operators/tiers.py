@@ -10,10 +10,10 @@ Only counts are needed, so no group's values are ever gathered into memory.
 
 Two plans compute c and n:
 
-* ``windowed``: a range window per group. Used for catalog-sized groups (the instructors of
-  one course, the courses of one department).
-* ``bucketed``: for groups that grow with the raw data (survey rows of a hot course) or a single
-  group spanning a whole table. Values are first collapsed to (group, value, multiplicity);
+* ``windowed``: a range window per group. Used where groups stay small (the courses of one
+  department).
+* ``bucketed``: for groups that grow with the raw data (instructors or survey rows of a hot course)
+  or a single group spanning a whole table. Values are first collapsed to (group, value, multiplicity);
   a bounded quantile sketch per group cuts the values into at most ``buckets`` ordered
   buckets; c is the multiplicity before the value's bucket (a window over at most ``buckets``
   rows per group) plus the running count inside the bucket (a window over one bucket). No task
@@ -93,12 +93,16 @@ def bucketed_tier(df: DataFrame, value: str, groups: list[str], out: str,
 def approx_tier(df: DataFrame, value: str, out: str, accuracy: int = 10000) -> DataFrame:
     """Tiers against the whole table from approximate 60th and 30th percentiles.
 
-    One bounded sketch aggregate and a one-row broadcast. The rank error is at most
-    1/accuracy of the row count; equal values always get equal tiers, and 'N/A' is exact
-    (all values equal).
+    One count, one bounded sketch aggregate and a one-row broadcast. With n values, the cut-off is
+    the smallest one with at least 60 (30) percent of the other n - 1 values at or below it; its
+    rank error is at most 1/accuracy of n, and none in small tables. Equal values always get equal
+    tiers, and 'N/A' is exact (all values equal).
     """
     v = F.col(value)
-    cut = df.agg(F.percentile_approx(value, [0.6, 0.3], accuracy).alias("_p"),
+    n = max(df.where(v.isNotNull()).count(), 1)
+    # The wanted value is the k-th smallest, k = 1 + (n - 1) * tenths / 10, rounded up.
+    ranks = [(-(-(n - 1) * tenths // 10) + 0.5) / n for tenths in (UPPER[0], LOWER[0])]
+    cut = df.agg(F.percentile_approx(value, ranks, accuracy).alias("_p"),
                  (F.min(value) == F.max(value)).alias("_single"))
     tier = (F.when(v.isNull() | F.col("_single").isNull() | F.col("_single"), F.lit(NA))
             .when(v >= F.col("_p")[0], F.lit("A"))

@@ -61,12 +61,12 @@ def hierarchy_keys(offering_grades: DataFrame, surveyed: DataFrame) -> DataFrame
     department_pos = departments.select(
         "department",
         F.row_number().over(Window.orderBy(*_catalog_order("_graded", "department",
-                                                           "_first_seq")))
+                                                           "_first_seq"))).cast("bigint")
         .alias("department_position"))
     course_pos = courses.select(
         *COURSE_KEY,
         F.row_number().over(Window.partitionBy("department")
-                            .orderBy(*_catalog_order("_graded", "course", "_first_seq")))
+                            .orderBy(*_catalog_order("_graded", "course", "_first_seq"))).cast("bigint")
         .alias("course_position"))
     return (keys.select(*OFFERING_KEY)
             .join(course_pos, COURSE_KEY)
@@ -169,8 +169,8 @@ class Catalog:
     # -- tiers -------------------------------------------------------------------------------
     @cached_property
     def offerings(self) -> DataFrame:
-        ranked = windowed_tier(self.merged_offerings, "gpa", COURSE_KEY, "gpa_tier")
-        ranked = windowed_tier(ranked, "survey", COURSE_KEY, "survey_tier")
+        ranked = bucketed_tier(self.merged_offerings, "gpa", COURSE_KEY, "gpa_tier")
+        ranked = bucketed_tier(ranked, "survey", COURSE_KEY, "survey_tier")
         return ranked.select(*OFFERING_KEY, "gpa", "gpa_tier", "survey", "survey_tier",
                              "total_graded", "a_pct", "b_pct")
 

@@ -71,43 +71,39 @@ def sitemap_urls(courses: DataFrame, instructors: DataFrame, base_url: str) -> D
 
 
 def write_sitemap(urls: DataFrame, path: str, limit: int = SITEMAP_LIMIT) -> None:
-    """Write (position, loc) as sitemap XML files of at most ``limit`` consecutive URLs."""
-    spark = urls.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (urls.repartitionByRange(n, "position").sortWithinPartitions("position")
-     .select("loc", F.lit(CHANGEFREQ).alias("changefreq"))
+    """Write (position, loc) as sitemap XML: file ``n`` holds the ``n``-th ``limit`` URLs.
+
+    Each file lies in a folder ``file_number=<n>``, written by one task.
+    """
+    number = F.expr(f"(position - 1) div {limit} + 1")
+    (urls.select("position", "loc", F.lit(CHANGEFREQ).alias("changefreq"),
+                 number.alias("file_number"))
+     .repartition("file_number").sortWithinPartitions("file_number", "position")
+     .select("loc", "changefreq", "file_number")
      .write.format("xml")
      .option("rootTag", f'urlset xmlns="{SITEMAP_NAMESPACE}"')
      .option("rowTag", "url")
      .option("declaration", 'version="1.0" encoding="UTF-8"')
-     .option("maxRecordsPerFile", limit)
      .mode("errorifexists")
+     .partitionBy("file_number")
      .save(path))
 
 
-def read_sitemap(spark: SparkSession, path: str) -> DataFrame:
+def read_sitemap(spark: SparkSession, path: str, limit: int = SITEMAP_LIMIT) -> DataFrame:
     """Written sitemap files read back: file_number, position, loc, changefreq.
 
-    Files are numbered by name (the writer names them in order); positions count rows in file
-    order, with a window per file (at most ``SITEMAP_LIMIT`` rows) and per-file offsets.
+    ``limit`` is the one they were written with. Positions count the rows of each file, with a
+    window per file (at most ``limit`` rows).
     """
     rows = (spark.read.format("xml").option("rowTag", "url")
-            .schema("loc STRING, changefreq STRING").load(path)
-            .select("loc", "changefreq", F.col("_metadata.file_name").alias("_file"),
+            .schema("loc STRING, changefreq STRING, file_number BIGINT").load(path)
+            .select("loc", "changefreq", "file_number",
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_row")))
-    in_file = rows.withColumn("_i", F.row_number().over(
-        Window.partitionBy("_file").orderBy("_block", "_row")))
-    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    by_name = Window.orderBy("_file")
-    files = files.select(
-        "_file", F.row_number().over(by_name).alias("file_number"),
-        F.coalesce(F.sum("_n").over(by_name.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    return (in_file.join(F.broadcast(files), "_file")
-            .select(F.col("file_number").cast("bigint"),
-                    (F.col("_offset") + F.col("_i")).cast("bigint").alias("position"),
-                    "loc", "changefreq"))
+    in_file = F.row_number().over(Window.partitionBy("file_number").orderBy("_block", "_row"))
+    return rows.select("file_number",
+                       ((F.col("file_number") - 1) * limit + in_file).alias("position"),
+                       "loc", "changefreq")
 
 
 # -- seen links ----------------------------------------------------------------------------

@@ -136,6 +136,6 @@ def search_catalog(index: DataFrame, search_terms: DataFrame) -> DataFrame:
 def search_top_k(matches: DataFrame, k: int = 8) -> DataFrame:
     """The first ``k`` matches of each typed text in index order; rank 1 is what Enter opens."""
     order = Window.partitionBy("search_text").orderBy("position")
-    return (matches.withColumn("rank", F.row_number().over(order))
+    return (matches.withColumn("rank", F.row_number().over(order).cast("bigint"))
             .where(F.col("rank") <= k)
             .select("search_text", "rank", *INDEX_COLUMNS))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.display import MISSING, display_key
+from gradewise.operators.ordering import number_rows
 from gradewise.plans.catalog import COURSE_KEY, OFFERING_KEY, Catalog
 
 # Badge classes and the tier values that map to them (letters and the older word forms).
@@ -34,35 +35,42 @@ def parse_display(cat: Catalog) -> DataFrame:
                                        display_key("spot_score").alias("survey_key"))
 
 
+def _leaderboard(cat: Catalog) -> DataFrame:
+    """Every offering with its ``position`` in the course and the ``divider`` mark.
+
+    All offerings are numbered together in (course, display) order and each course then counts
+    from its own first number, so a course with very many instructors is no single task. Rows with
+    a GPA come first, so the first one without follows their count.
+    """
+    board = number_rows(
+        cat.offering_display.select(*OFFERING_KEY, "overall_gpa", "spot_score"),
+        [*COURSE_KEY, display_key("overall_gpa").desc(), display_key("spot_score").desc(),
+         "instructor"], "_n")
+    graded = F.col("overall_gpa") != F.lit(MISSING)
+    courses = board.groupBy(*COURSE_KEY).agg(F.min("_n").alias("_start"),
+                                             F.count_if(graded).alias("_graded"))
+    position = F.col("_n") - F.col("_start") + 1
+    return board.join(courses, COURSE_KEY).select(
+        *COURSE_KEY, position.alias("position"), "instructor", "overall_gpa", "spot_score",
+        ((F.col("_graded") > 0) & (position == F.col("_graded") + 1)).alias("divider"))
+
+
 def course_leaderboard(cat: Catalog) -> DataFrame:
-    order = Window.partitionBy(*COURSE_KEY).orderBy(
-        display_key("overall_gpa").desc(), display_key("spot_score").desc(),
-        F.col("instructor").asc())
-    return cat.offering_display.select(
-        *COURSE_KEY, F.row_number().over(order).alias("position"), "instructor",
-        "overall_gpa", "spot_score")
+    return _leaderboard(cat).drop("divider")
 
 
 def ungraded_divider(cat: Catalog) -> DataFrame:
     """The first leaderboard row without a GPA, in courses where some row has one."""
-    board = course_leaderboard(cat)
-    ungraded = F.col("overall_gpa") == F.lit(MISSING)
-    per_course = board.groupBy(*COURSE_KEY).agg(
-        F.min(F.when(ungraded, F.col("position"))).alias("position"),
-        F.max(F.when(~ungraded, F.lit(1))).alias("_graded"))
-    first = per_course.where(F.col("position").isNotNull() & F.col("_graded").isNotNull())
-    return (board.join(first.select(*COURSE_KEY, "position"), [*COURSE_KEY, "position"])
-            .select(*COURSE_KEY, "position", "instructor"))
+    return _leaderboard(cat).where("divider").select(*COURSE_KEY, "position", "instructor")
 
 
 def course_view(cat: Catalog) -> DataFrame:
-    board = course_leaderboard(cat).select(*OFFERING_KEY, "position")
-    divider = ungraded_divider(cat).select(*OFFERING_KEY, F.lit(True).alias("divider"))
-    return (cat.rows().join(board, OFFERING_KEY).join(divider, OFFERING_KEY, "left")
+    board = _leaderboard(cat).select(*OFFERING_KEY, "position", "divider")
+    return (cat.rows().join(board, OFFERING_KEY)
             .select("department", "course", "course_name", "historic_gpa", "course_stats_rank",
                     "course_spot_score", "course_spot_rank", "position", "instructor",
                     "overall_gpa", "stats_rank", "spot_score", "spot_rank", "total_graded",
-                    "a_pct", "b_pct", F.coalesce("divider", F.lit(False)).alias("divider")))
+                    "a_pct", "b_pct", "divider"))
 
 
 def _badge(rank: F.Column) -> tuple[F.Column, F.Column]:
@@ -90,7 +98,7 @@ def instructor_view(cat: Catalog) -> DataFrame:
             .select("instructor",
                     F.coalesce("global_spot", F.lit(MISSING)).alias("global_spot"),
                     F.coalesce("global_rank", F.lit(MISSING)).alias("global_rank"),
-                    F.row_number().over(order).alias("position"),
+                    F.row_number().over(order).cast("bigint").alias("position"),
                     "department", "course", "course_name", "overall_gpa", "stats_rank",
                     "spot_score", "spot_rank", "total_graded", "a_pct", "b_pct"))
 

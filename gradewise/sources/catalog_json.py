@@ -195,4 +195,4 @@ def department_order(departments: DataFrame) -> DataFrame:
     """(department, department_position) from the document order of department entries."""
     return departments.select(
         "department",
-        F.row_number().over(Window.orderBy("_order")).alias("department_position"))
+        F.row_number().over(Window.orderBy("_order")).cast("bigint").alias("department_position"))

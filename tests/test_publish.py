@@ -65,16 +65,16 @@ def test_sitemap_files_split_and_read_back(spark, stored):
         stored.instructors.select("instructor"), "https://x.example/?a=1&")
     out = fresh_dir(spark, "t-sitemap")
     publish.write_sitemap(urls, out, limit=100)
-    back = publish.read_sitemap(spark, out).collect()
+    back = publish.read_sitemap(spark, out, limit=100).collect()
     want = {r.position: r.loc for r in urls.collect()}
     assert {r.position: r.loc for r in back} == want
     assert sorted(want) == list(range(1, len(want) + 1))
     per_file = {}
     for r in back:
         per_file.setdefault(r.file_number, []).append(r.position)
-    assert all(len(v) <= 100 for v in per_file.values())
+    assert [len(per_file[i]) for i in range(1, len(per_file))] == [100] * (len(per_file) - 1)
     assert all(max(per_file[i]) < min(per_file[i + 1]) for i in range(1, len(per_file)))
-    raw = open(next(p for p in __import__("glob").glob(f"{out}/*.xml"))).read()
+    raw = open(next(p for p in __import__("glob").glob(f"{out}/*/*.xml"))).read()
     assert raw.startswith('<?xml version="1.0" encoding="UTF-8"?>')
     assert 'xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"' in raw
     assert "&amp;" in raw and "<changefreq>weekly</changefreq>" in raw
