@@ -39,11 +39,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written outputs and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
-    a private folder is created and registered as the checkpoint folder of this session.
+    a private folder is created and registered as the checkpoint folder of this session; on a
+    cluster, where executors would each write to their own disk, that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gradewise-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
