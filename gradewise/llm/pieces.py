@@ -13,7 +13,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from bisect import bisect
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ _LITERAL = b"\xf8" + MARKER[1:]  # a marker written in the text itself; no UTF-8
 _PART = re.compile(rb" +[^ \n]*|[^ \n]+|\n")
 _END = 256
 _SEARCHED = 512  # cells of the double array looked at together for a free place
-_CACHED_PARTS = 700_000
+_CACHED_PARTS = 150_000
+_CUT_BYTES = 1 << 17  # parts tokenised together; bounds the tables of the Viterbi pass
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -213,13 +216,18 @@ class PieceModel:
         parts = [_PART.findall(b" " + t.encode().replace(MARKER, _LITERAL)) if t else []
                  for t in texts]
         wanted = set().union(*parts)
+        if len(self._cache) + len(wanted) > _CACHED_PARTS:
+            self._cache = {p: self._cache[p] for p in wanted if p in self._cache}
         fresh = [p for p in wanted if p not in self._cache]
-        if len(self._cache) + len(fresh) > _CACHED_PARTS:
-            self._cache.clear()
-            fresh = list(wanted)
         # A NUL in the text would look like the end of a part; its byte piece is known.
-        plain = [p for p in fresh if b"\0" not in p]
-        self._cache.update(zip(plain, self._cut([p.replace(b" ", MARKER) for p in plain])))
+        plain = sorted((p for p in fresh if b"\0" not in p), key=len)
+        ends = list(accumulate(map(len, plain)))
+        at = 0
+        while at < len(plain):
+            stop = max(bisect(ends, (ends[at - 1] if at else 0) + _CUT_BYTES), at + 1)
+            own = plain[at:stop]
+            self._cache.update(zip(own, self._cut([p.replace(b" ", MARKER) for p in own])))
+            at = stop
         for part in (p for p in fresh if b"\0" in p):
             cut = self._cut([x.replace(b" ", MARKER) for x in part.split(b"\0")])
             self._cache[part] = self.byte_ids[:1].tobytes().join(cut)
@@ -252,7 +260,7 @@ def encode_texts(docs: DataFrame, model) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         coder: PieceModel = model.value
         ids, same = [], []
-        for block in blocks_of(texts):
+        for block in blocks_of(texts, 1 << 20):
             plain = [b.decode() for b in block]
             coded = coder.encode(plain)
             ids += coded
