@@ -9,6 +9,10 @@ other columns are multiplied only for the pairs left.
 Most near copies are found before that: by minimum hashes each is compared with a few members of
 its group, so that a group of many copies never becomes all pairs of its members. The product then
 only looks for links between documents that are still apart, and misses none.
+
+In a group of edited copies many are just too different to be linked, yet share most rare n-grams.
+The parity of the number of n-grams in each of 512 hashed classes tells them apart: two sets differ
+in at least as many n-grams as parities, so such pairs never leave the join.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ _SLOTS = 1 << 20
 _MINIMA = 24
 _TURNS = [pow(0xD6E8FEB86659FD93, k + 1, 2**64) for k in range(_MINIMA)]
 _SHARED_MINIMA = 15
+_PARITY_WORDS = 8  # of 64 classes each
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -49,8 +54,8 @@ def ngram_sets(block: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: pa.Array, words: int) -> pa.Array:
-    """Size, set hash and minimum hashes of each text's n-grams."""
-    sizes, sets, minima = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
+    """Size, set hash, minimum hashes and class parities of each text's n-grams."""
+    sizes, sets, minima, parities = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [], []
     for block in blocks_of(texts):
         grams, bounds = ngram_sets(block, words)
         n = np.diff(bounds)
@@ -62,11 +67,19 @@ def _signatures(texts: pa.Array, words: int) -> pa.Array:
             turned = grams * np.uint64(_TURNS[k])
             least[n > 0, k] = np.minimum.reduceat(turned, bounds[:-1][n > 0])
         minima.append(least)
+        odd = np.zeros((len(block), _PARITY_WORDS), np.uint64)
+        bit, word = np.uint64(1) << (grams & np.uint64(63)), grams >> np.uint64(6)
+        for k in range(_PARITY_WORDS if len(grams) else 0):
+            own = np.where(word % np.uint64(_PARITY_WORDS) == k, bit, np.uint64(0))
+            odd[n > 0, k] = np.bitwise_xor.reduceat(own, bounds[:-1][n > 0])
+        parities.append(odd)
     least = np.concatenate([np.zeros((0, _MINIMA), np.uint64), *minima])
+    odd = np.concatenate([np.zeros((0, _PARITY_WORDS), np.uint64), *parities])
     return pa.StructArray.from_arrays(
         [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sets).view(np.int64)),
-         lists(least.ravel().view(np.int64), np.arange(len(least) + 1) * _MINIMA)],
-        ["n", "set", "minima"])
+         lists(least.ravel().view(np.int64), np.arange(len(least) + 1) * _MINIMA),
+         lists(odd.ravel().view(np.int64), np.arange(len(odd) + 1) * _PARITY_WORDS)],
+        ["n", "set", "minima", "parity"])
 
 
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
@@ -107,6 +120,12 @@ class _Threshold:
     def sizes_fit(self, a: Column, b: Column) -> Column:
         return (100 * F.least(a, b)) >= self.share * F.greatest(a, b)
 
+    def parities_fit(self, a: Column, b: Column, sizes: Column) -> Column:
+        """Whether two sets with ``sizes`` n-grams together can be similar by their parities."""
+        apart = reduce(Column.__add__, [F.bit_count(a[k].bitwiseXOR(b[k]))
+                                        for k in range(_PARITY_WORDS)])
+        return (100 + self.share) * apart <= (100 - self.share) * sizes
+
     def least_shared(self, a: Column, b: Column) -> Column:
         """How many n-grams the prefixes of two similar sets share at least."""
         overlap = F.ceil(self.share * (a + b) / (100 + self.share) - 1e-9)
@@ -165,11 +184,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
     signed = stored(docs.select(
         "doc_id", F.xxhash64("text").alias("same"),
         F.arrow_udf(lambda t: _signatures(t, words),
-                    "struct<n: bigint, set: bigint, minima: array<bigint>>")("text").alias("s"))
+                    "struct<n: bigint, set: bigint, minima: array<bigint>, parity: array<bigint>>")(
+                        "text").alias("s"))
         .select("doc_id", "same", "s.*"), "signatures")
     sets = stored(signed.where("n > 0").groupBy("set").agg(
         F.min(F.struct("doc_id", "same")).alias("leader"), F.max("n").alias("n"),
-        F.max("minima").alias("minima")).select("set", "leader.*", "n", "minima"), "ngram-sets")
+        F.max("minima").alias("minima"), F.max("parity").alias("parity"))
+        .select("set", "leader.*", "n", "minima", "parity"), "ngram-sets")
 
     # Near copies share most minimum hashes. Each is compared with one set for every hash, another
     # one each time, so that nearly all copies of a large group get a link.
@@ -216,12 +237,15 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
                    .withColumn("component", F.coalesce("component", "set")), "rare-ngrams")
     mixed = (block.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo != hi").select("gram"))
-    open_ = block.join(mixed, "gram", "left_semi")
-    left, right = (open_.select("gram", *[F.col(c).alias(f"{c}_{x}")
-                                          for c in ("set", "n", "component")]) for x in "ab")
+    open_ = stored(block.join(mixed, "gram", "left_semi").join(sets.select("set", "parity"), "set"),
+                   "open-ngrams")
+    left, right = (open_.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in (
+        "set", "n", "component", "parity")]) for x in "ab")
     pairs = (left.join(right, "gram")
              .where("set_a < set_b and component_a != component_b")
              .where(limit.sizes_fit(F.col("n_a"), F.col("n_b")))
+             .where(limit.parities_fit(F.col("parity_a"), F.col("parity_b"),
+                                       F.col("n_a") + F.col("n_b")))
              .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "n_a", "n_b").count()
              .where(F.col("count") >= limit.least_shared(F.col("n_a"), F.col("n_b"))))
     more_links = _linked(stored(pairs, "candidate-pairs"), sets, docs, words, share)
