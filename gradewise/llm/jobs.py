@@ -84,7 +84,7 @@ def target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer every document is to the documents labelled good than to the corpus."""
     docs = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").where("quality = 1")
-    return scoring.score_texts(docs, scoring.train_models(docs, good))
+    return scoring.score_texts(docs, good)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

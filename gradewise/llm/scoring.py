@@ -3,6 +3,12 @@
 Two word n-gram models with one vocabulary and one smoothing are counted: one over the documents
 known to be good, one over the whole corpus. The difference of their losses per word is low for
 texts that resemble the good ones, whatever their length or subject.
+
+Every word and every pair of neighbours is counted exactly, so the models grow with the corpus and
+no machine holds them whole. Texts are handled in blocks. A block states how often it has each of
+its words and pairs; the statements are dealt by hash into buckets, a bucket adds them up, and
+every block gets back the totals of its own words and pairs. A frequent pair is thus moved once
+for each block, not once for each document.
 """
 
 from __future__ import annotations
@@ -11,126 +17,188 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gradewise.llm.texts import blocks_of, hash_block, mix, owners
+from gradewise.llm.texts import blocks_of, hash_block, mix, owners, stored
 
-_SLOTS = 1 << 20
+_BLOCK_BYTES = 8 << 20
+_BLOCKS_PER_BUCKET = 4
+_PAIR_STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_WEIGHT = 0.6
 _ADDED = 0.5
 
 
-def _common_words(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of the ``size`` most frequent words of all documents, in ascending order."""
+def _pack(values: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones: small ones compress."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coded(docs: DataFrame) -> DataFrame:
+    """One row per block of texts: the ids and word counts of its documents, its distinct words as
+    hashes, and the place of every word of its texts among them."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for block in blocks_of(batch.column(0)):
-                words, times = np.unique(hash_block(block)[0], return_counts=True)
+            at = 0
+            for block in blocks_of(batch.column(1), _BLOCK_BYTES):
+                hashes, bounds = hash_block(block)
+                words, places = np.unique(hashes, return_inverse=True)
+                ids = batch.column(0).slice(at, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.view(np.int64)), pa.array(times)], ["word", "n"])
-
-    top = (docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).toArrow())
-    return np.sort(top["word"].to_numpy().view(np.uint64))
-
-
-def _tokens(block: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Word ids of a block of texts (the last id stands for all other words), the slot of each
-    pair of neighbours, whether a pair lies in one text, and the bounds of the texts."""
-    hashes, bounds = hash_block(block)
-    at = np.searchsorted(vocabulary, hashes)
-    known = vocabulary[np.minimum(at, len(vocabulary) - 1)] == hashes if len(vocabulary) else False
-    ids = np.where(known, at, len(vocabulary))
-    pairs = mix(ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:].astype(np.uint64))
-    owner = owners(bounds)
-    return ids, (pairs % np.uint64(_SLOTS)).astype(np.int64), owner[:-1] == owner[1:], bounds
-
-
-class NgramModels:
-    """Smoothed word and word-pair probabilities of both corpora."""
-
-    def __init__(self, vocabulary: np.ndarray, words: np.ndarray, pairs: np.ndarray):
-        """``words`` and ``pairs`` hold one column of counts for each model."""
-        self.vocabulary = vocabulary
-        total = words.sum(0)
-        self.single = ((words + _ADDED) / (total + _ADDED * len(words))).astype(np.float32)
-        self.seen = np.maximum(words, 1).astype(np.float32)
-        self.pairs = pairs.astype(np.float32)
-
-    def losses(self, block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Words and mean loss per word under both models, for each text."""
-        ids, slots, inside, bounds = _tokens(block, self.vocabulary)
-        chance = self.single[ids]
-        following = np.minimum(self.pairs[slots] / self.seen[ids[:-1]], 1)
-        mixed = (1 - _PAIR_WEIGHT) * chance[1:] + _PAIR_WEIGHT * following
-        chance[1:] = np.where(inside[:, None], mixed, chance[1:])
-        sums = np.concatenate([np.zeros((1, 2)), np.cumsum(-np.log(chance), 0, dtype=np.float64)])
-        n = np.diff(bounds)
-        return n, (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1)[:, None]
-
-
-def train_models(docs: DataFrame, target: DataFrame, vocabulary_size: int = 50_000) -> NgramModels:
-    """Count both models over all of ``docs``; ``target`` lists the ``doc_id`` of the good ones.
-
-    Every text is counted whole. Word pairs are counted in a fixed number of hashed slots, the
-    same for both models, so the size of the models does not depend on the corpus.
+                    [pa.array([number]), pa.ListArray.from_arrays([0, len(block)], ids),
+                     pa.array([np.diff(bounds)], pa.list_(pa.int32())),
+                     pa.array([words.tobytes()]), pa.array([_pack(places)])],
+                    ["block", "doc_ids", "lengths", "words", "places"])
+                number += 1
+                at += len(block)
+
+    schema = T.StructType([
+        T.StructField("block", T.LongType()),
+        T.StructField("doc_ids", T.ArrayType(docs.schema["doc_id"].dataType)),
+        T.StructField("lengths", T.ArrayType(T.IntegerType())),
+        T.StructField("words", T.BinaryType()), T.StructField("places", T.BinaryType())])
+    return stored(docs.select("doc_id", "text").mapInArrow(code, schema), "coded-texts")
+
+
+class _Block:
+    """The words and word pairs of one row of ``_coded``.
+
+    ``keys`` are the hashes of its distinct words, then of its distinct pairs; ``order`` sorts them
+    by bucket, and bucket ``i`` has those from ``cuts[i]`` to ``cuts[i + 1]``.
     """
-    vocabulary = _common_words(docs, vocabulary_size)
-    width = len(vocabulary) + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, width + _SLOTS), np.int64)
+    def __init__(self, row: dict, buckets: int):
+        words = np.frombuffer(row["words"], np.uint64)
+        self.places = _unpack(row["places"])
+        self.bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
+        self.owner = owners(self.bounds)
+        self.n_words = len(words)
+        #: Whether a word follows another one of its text; each that does ends a pair.
+        self.follows = np.zeros(len(self.places), bool)
+        self.follows[1:] = self.owner[1:] == self.owner[:-1]
+        ends = np.flatnonzero(self.follows)
+        pairs, self.pair = np.unique(self.places[ends - 1] * self.n_words + self.places[ends],
+                                     return_inverse=True)
+        self.first, second = np.divmod(pairs, max(self.n_words, 1))
+        self.keys = np.concatenate([words, mix(words[self.first] * _PAIR_STEP + words[second])])
+        bucket = (self.keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        self.order = np.argsort(bucket, kind="stable")
+        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the ``chosen`` texts."""
+        inside = chosen[self.owner]
+        n_pairs = len(self.keys) - self.n_words
+        return np.concatenate([
+            np.bincount(self.places[inside], minlength=self.n_words),
+            np.bincount(self.pair[inside[self.follows]], minlength=n_pairs)])
+
+    def losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """The mean loss per word of each text under the model with these ``counts`` of the keys."""
+        words, pairs = counts[:self.n_words], counts[self.n_words:]
+        chance = ((words + _ADDED) / (total + _ADDED * vocabulary))[self.places]
+        following = pairs / np.maximum(words[self.first], 1)
+        chance[self.follows] = ((1 - _PAIR_WEIGHT) * chance[self.follows]
+                                + _PAIR_WEIGHT * following[self.pair])
+        n = np.diff(self.bounds)
+        return np.bincount(self.owner, -np.log(chance), len(n)) / np.maximum(n, 1)
+
+
+def _totals(coded: DataFrame, target: DataFrame, buckets: int) -> DataFrame:
+    """The counts in the target and in the whole corpus of every key of every block: one row per
+    ``block`` and ``bucket``, in the order of the block's keys."""
+
+    def state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for good in (True, False):
-                own = batch.filter(pa.compute.equal(batch.column(1), good)).column(0)
-                for block in blocks_of(own):
-                    ids, slots, inside, _ = _tokens(block, vocabulary)
-                    found = (np.bincount(ids, minlength=width + _SLOTS)
-                             + np.bincount(slots[inside] + width, minlength=width + _SLOTS))
-                    counts[1] += found
-                    if good:
-                        counts[0] += found
-        at = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(at.astype(np.int32)), pa.array(counts[0, at]), pa.array(counts[1, at])],
-            ["slot", "target", "background"])
-
-    good = target.select("doc_id").distinct().withColumn("good", F.lit(True))
-    counted = (docs.select("doc_id", "text").join(good, "doc_id", "left")
-               .select("text", F.coalesce("good", F.lit(False)).alias("good"))
-               .mapInArrow(count, "slot int, target bigint, background bigint")
-               .groupBy("slot").agg(F.sum("target").alias("target"),
-                                    F.sum("background").alias("background"))
-               .toArrow())  # at most one row for each slot of the model
-    counts = np.zeros((width + _SLOTS, 2))
-    counts[counted["slot"].to_numpy()] = np.stack(
-        [counted["target"].to_numpy(), counted["background"].to_numpy()], 1)
-    return NgramModels(vocabulary, counts[:width], counts[width:])
-
-
-def score_texts(docs: DataFrame, models: NgramModels) -> DataFrame:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = _Block(row, buckets)
+                good = np.zeros(len(row["lengths"]), bool)
+                good[row["good"] or []] = True
+                columns = [block.keys[block.order], block.counts(good)[block.order],
+                           block.counts(np.ones_like(good))[block.order]]
+                spans = [(b, *block.cuts[b:b + 2]) for b in np.flatnonzero(np.diff(block.cuts))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b for b, _, _ in spans], pa.int32()),
+                     pa.array([row["block"]] * len(spans), pa.int64()),
+                     pa.array([columns[0][a:e].tobytes() for _, a, e in spans], pa.binary()),
+                     *[pa.array([_pack(c[a:e]) for _, a, e in spans], pa.binary())
+                       for c in columns[1:]]],
+                    ["bucket", "block", "keys", "target", "background"])
+
+    def add_up(stated: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in stated["keys"].to_pylist()]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        at = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        sums = []
+        for name in ("target", "background"):
+            own = np.concatenate([_unpack(c) for c in stated[name].to_pylist()])
+            whole = np.bincount(at, own).astype(np.int64)[at]
+            sums.append(pa.array([c.tobytes() for c in np.split(whole, cuts)], pa.binary()))
+        return pa.table([stated["block"], stated["bucket"], *sums],
+                        ["block", "bucket", "target", "background"])
+
+    return (coded.join(target, "block", "left").select("block", "lengths", "words", "places", "good")
+            .mapInArrow(state, "bucket int, block bigint, keys binary, target binary, "
+                               "background binary")
+            .groupBy("bucket").applyInArrow(
+                add_up, "block bigint, bucket int, target binary, background binary"))
+
+
+def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` per document.
 
-    Losses are mean negative log probabilities per word; ``score`` is target minus background,
-    so the lower, the closer to the target. A text without words has null losses and score.
+    The background model counts all of ``docs``, the target model those whose ``doc_id`` is in
+    ``target``. Losses are mean negative log probabilities per word; ``score`` is target minus
+    background, so the lower, the closer to the target. A text without words has null losses and
+    score. Words and pairs are told apart by 64-bit hashes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # a fixed number of slots
-
-    def score(texts: pa.Array) -> pa.Array:
-        n, losses = [np.zeros(0, np.int64)], [np.zeros((0, 2))]
-        for block in blocks_of(texts):
-            words, means = shared.value.losses(block)
-            n.append(words)
-            losses.append(means)
-        n, losses = np.concatenate(n), np.concatenate(losses)
-        return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(losses[:, 0], mask=n == 0), pa.array(losses[:, 1], mask=n == 0)],
-            ["n", "target", "background"])
-
-    found = F.arrow_udf(score, "struct<n: bigint, target: double, background: double>")("text")
-    return docs.select("doc_id", found.alias("f")).select(
-        "doc_id", F.col("f.n").alias("n_words"), F.col("f.target").alias("target_loss"),
-        F.col("f.background").alias("background_loss"),
-        (F.col("f.target") - F.col("f.background")).alias("score"))
+    coded = _coded(docs)
+    listed = coded.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths"))).select(
+        "block", F.col("pos"), F.col("col.doc_ids").alias("doc_id"), F.col("col.lengths").alias("n"))
+    good = stored(listed.join(target.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .groupBy("block").agg(F.collect_list("pos").alias("good"), F.sum("n").alias("n")),
+                  "target-texts")
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in batch.column(0):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(words.as_py(), np.int64))], ["word"])
+
+    vocabulary = coded.select("words").mapInArrow(words_of, "word bigint").distinct().count()
+    totals = [good.agg(F.sum("n")).first()[0] or 0, listed.agg(F.sum("n")).first()[0] or 0]
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                  coded.count() // _BLOCKS_PER_BUCKET)
+
+    def score(counted: pa.Table, texts: pa.Table) -> pa.Table:
+        row = texts.select(["lengths", "words", "places"]).to_pylist()[0]
+        block = _Block(row, buckets)
+        counted = counted.sort_by("bucket")
+        n = np.array(row["lengths"], np.int64)
+        losses = []
+        for name, total in zip(("target", "background"), totals):
+            counts = np.zeros(len(block.keys), np.int64)
+            counts[block.order] = np.frombuffer(b"".join(counted[name].to_pylist()), np.int64)
+            losses.append(block.losses(counts, total, vocabulary))
+        return pa.table(
+            [texts["doc_ids"].combine_chunks().flatten(), pa.array(n),
+             *[pa.array(x, mask=n == 0) for x in (*losses, losses[0] - losses[1])]],
+            ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    schema = T.StructType([
+        T.StructField("doc_id", docs.schema["doc_id"].dataType),
+        T.StructField("n_words", T.LongType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score")]])
+    return (_totals(coded, good.select("block", "good"), buckets).groupBy("block")
+            .cogroup(coded.select("block", "doc_ids", "lengths", "words", "places").groupBy("block"))
+            .applyInArrow(score, schema))
