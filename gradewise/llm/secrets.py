@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,22 +68,33 @@ def varied_parts(run: str, least_bits: float) -> list[tuple[int, int]]:
     return parts
 
 
+def uncovered(start: int, end: int, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of ``start`` to ``end`` outside ``spans``, which are sorted."""
+    for a, _, b in spans:
+        if a >= end:
+            break
+        if start < a:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """Spans ``(start, kind, end)`` of one text in code points, ``kind`` indexing ``KINDS``."""
     spans = [(m.start(), 0, m.end()) for m in _ASSIGNMENT.finditer(text)
              if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    known = sorted(spans)
     for m in _CANDIDATE.finditer(text):
         run = m[0]
         if allowed.fullmatch(run):
             continue
         kind = "entropy_hex" if _HEX_ONLY.fullmatch(run) else "entropy_base64"
         for a, b in varied_parts(run, LEAST_BITS[kind]):
-            a, b = a + m.start(), b + m.start()
-            if not any(s < b and a < e for s, _, e in known):
-                spans.append((a, KINDS.index(kind), b))
+            spans += [(s, KINDS.index(kind), e)
+                      for s, e in uncovered(a + m.start(), b + m.start(), known)]
     return sorted(spans)
 
 
@@ -90,7 +102,7 @@ def secret_spans(text: Column | str, allowed: tuple[str, ...] = ALLOWED) -> Colu
     """The secrets of a text column: ``array<struct<kind, start, end>>``, ordered by start.
 
     Offsets count code points, the end is exclusive. Spans of one pattern kind never overlap;
-    entropy spans are added only where no pattern matched. A null or empty text has none. A
+    entropy spans hold only what no pattern matched. A null or empty text has none. A
     candidate run is suppressed when an ``allowed`` pattern fits the whole of it.
     """
     suppressed = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
