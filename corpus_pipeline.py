@@ -22,11 +22,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates (five-word
-    n-grams, 80 percent alike), and one of its rows if it is repeated."""
-    firsts = (jaccard.group_near_duplicates(docs).where("doc_id = component_id")
-              .select("doc_id").distinct())
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keeps one row of each group of near duplicates (five-word n-grams, 80 percent alike): the
+    one with the smallest id. Rows are told apart by a number of their own, as ids may be missing
+    or repeated."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard.group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    firsts = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+              .join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+              .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+              .select("first._row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

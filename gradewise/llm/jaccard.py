@@ -144,9 +144,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
                      "compared-sets")
     if leaders.count() <= _BROADCAST_ROWS:  # three numbers a row; beyond it, an ordinary join
         leaders = F.broadcast(leaders)
-    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("same"), "text")
-                   .join(leaders, ["doc_id", "same"]).dropDuplicates(["set"])
-                   .select("set", "text"), "compared-texts")
+    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+                   .join(leaders.withColumnRenamed("doc_id", "leader"),
+                         F.col("doc_id").eqNullSafe(F.col("leader"))
+                         & (F.col("text_hash") == F.col("same")))
+                   .dropDuplicates(["set"]).select("set", "text"), "compared-texts")
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         known: dict[str, frozenset] = {}
@@ -178,7 +180,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
     Two documents are linked when their sets of ``words``-grams have a Jaccard similarity of
     ``share`` percent or more; ``component_id`` is the smallest ``doc_id`` reachable by links. A
     text of fewer words is one n-gram. Null and empty texts have none and stay alone. Repeated
-    rows are copies of each other. N-grams are compared by 64-bit hashes.
+    rows are copies of each other. Rows without a ``doc_id`` are linked like all others, and a group
+    of nothing else has a null ``component_id``. N-grams are compared by 64-bit hashes.
     """
     limit = _Threshold(share)
     signed = stored(docs.select(
@@ -188,9 +191,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
                         "text").alias("s"))
         .select("doc_id", "same", "s.*"), "signatures")
     sets = stored(signed.where("n > 0").groupBy("set").agg(
-        F.min(F.struct("doc_id", "same")).alias("leader"), F.max("n").alias("n"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "same")).alias("leader"), F.max("n").alias("n"),
         F.max("minima").alias("minima"), F.max("parity").alias("parity"))
-        .select("set", "leader.*", "n", "minima", "parity"), "ngram-sets")
+        .select("set", "leader.doc_id", "leader.same", "n", "minima", "parity"), "ngram-sets")
 
     # Near copies share most minimum hashes. Each is compared with one set for every hash, another
     # one each time, so that nearly all copies of a large group get a link.

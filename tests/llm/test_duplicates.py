@@ -4,8 +4,9 @@ import hashlib
 from itertools import combinations
 
 import pytest
-from made_texts import WORD, corpus
+from made_texts import WORD, corpus, prose
 
+import corpus_pipeline
 from gradewise.llm.components import components
 from gradewise.llm.jaccard import group_near_duplicates
 from gradewise.llm.repeats import remove_repeats
@@ -59,6 +60,18 @@ def test_removed_words_equal_a_search_of_all_windows(table):
         assert got[key].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_rows_without_or_with_repeated_ids_are_grouped_too(spark, table):
+    text = prose(7, 120)
+    near = text.rsplit(" ", 2)[0]
+    rows = [(None, text), (5, text), (6, near), (None, prose(8, 50)), (9, prose(9, 50)),
+            (9, prose(10, 50)), (None, ""), (None, None)]
+    got = group_near_duplicates(table(rows)).where("doc_id in (5, 6)").collect()
+    assert [r.component_id for r in got] == [5, 5]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table(rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.doc_id) == sorted([rows[1], *rows[4:6]])
+    assert {r.text for r in kept if not r.doc_id} == {rows[3][1], "", None}
+
+
 def test_empty_tables(table):
     assert group_near_duplicates(table([]).where("false")).count() == 0
     assert remove_repeats(table([]).where("false")).count() == 0
