@@ -66,16 +66,38 @@ def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """The address without scheme and fragment: the same page over http and https."""
-    return F.when(url.contains("://"), F.concat(host_of(url), path_of(url),
+    """The address without scheme and fragment: the same page over http and https. An empty path
+    is the same as ``/``."""
+    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    return F.when(url.contains("://"), F.concat(host_of(url), path,
                                                 F.regexp_extract(url, _PARTS, 3)))
 
 
+def _in_folder(url: Column, link: Column) -> Column:
+    """The path and query that ``link`` names from the folder of the page ``url``."""
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
+    path = F.concat(folder, F.regexp_extract(link, r"(?s)^[^?#]*", 0))
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(
+            F.size(done) - 1, F.lit(0)))).when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))))
+    return F.concat(F.lit("/"), F.array_join(walked, "/"),
+                    F.regexp_extract(link, r"(?s)[?#].*$", 0))
+
+
 def _target(url: Column, link: Column) -> Column:
-    """The address a link on the page ``url`` leads to; other relative links give null."""
-    return (F.when(link.contains("://"), address_of(link))
+    """The address a link in the HTML of the page ``url`` leads to; null if it is empty or has a
+    scheme without a host, such as ``mailto:``."""
+    link = F.regexp_replace(link, r"&(?:amp|#38|#[xX]26);", "&")
+    site = F.concat(F.lit("http://"), host_of(url))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), address_of(link))
             .when(link.startswith("//"), address_of(F.concat(F.lit("http:"), link)))
-            .when(link.startswith("/"), address_of(F.concat(F.lit("http://"), host_of(url), link))))
+            .when(link.startswith("/"), address_of(F.concat(site, link)))
+            .when(link.rlike(r"^[?#]"), address_of(F.concat(site, path_of(url), link)))
+            .when((link != "") & ~link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"),
+                  address_of(F.concat(site, _in_folder(url, link)))))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
