@@ -68,15 +68,16 @@ class LanguageModel:
         return p / p.sum()
 
 
-def _sample(docs: DataFrame, per_language: int, max_languages: int, words: int) -> list[tuple]:
-    """Labelled passages for training: for each language the ``per_language`` documents that come
-    first in hash order, each as one long and one short passage from anywhere in its text."""
+def _sample(docs: DataFrame, per_language: int, max_documents: int, words: int) -> list[tuple]:
+    """Labelled passages for training: for each language the documents that come first in hash
+    order, ``per_language`` or an equal share of ``max_documents``, and one at least. Each gives one
+    long and one short passage from anywhere in its text."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    languages = labelled.select("lang").distinct().count()
+    share = max(min(per_language, max_documents // max(languages, 1)), 1)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_language)
-              .join(F.broadcast(common), "lang", "left_semi").select("doc_id"))
+              .where(F.col("_rank") <= share).select("doc_id"))
 
     def passages(ids: pa.Array, texts: pa.Array) -> pa.Array:
         out = []
@@ -90,23 +91,23 @@ def _sample(docs: DataFrame, per_language: int, max_languages: int, words: int)
             out.append(own)
         return pa.array(out, pa.list_(pa.string()))
 
-    # At most per_language * max_languages ids: a bound set by the caller, not by the data.
+    # At most max_documents ids, or one for each language if there are more languages.
     rows = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
             .select("doc_id", "lang", F.arrow_udf(passages, "array<string>")(
                 F.col("doc_id").cast("bigint"), "text").alias("passages")).collect())
     return sorted((r.doc_id, r.lang, p) for r in rows for p in r.passages if _LETTER.search(p))
 
 
-def train(docs: DataFrame, per_language: int = 800, max_languages: int = 100,
+def train(docs: DataFrame, per_language: int = 800, max_documents: int = 80_000,
           passage_words: int = 150, dimensions: int = 16, epochs: int = 6,
           rate: float = 0.5) -> LanguageModel:
     """Fit a model on the rows of ``docs`` with a language.
 
-    The sample is bounded by ``per_language`` times ``max_languages`` documents (the most common
-    languages) and ``passage_words`` words each. Without labelled text the model knows no
+    Every language is learned. The sample is bounded by ``per_language`` documents of a language,
+    ``max_documents`` shared among all of them, and ``passage_words`` words each. Without labelled text the model knows no
     language. The same rows give the same model, in whatever order they come.
     """
-    rows = _sample(docs, per_language, max_languages, passage_words)
+    rows = _sample(docs, per_language, max_documents, passage_words)
     languages = sorted({lang for _, lang, _ in rows})
     if not languages:
         return LanguageModel([], np.zeros((1 << _SLOT_BITS, 0), np.float32), np.zeros(0))
@@ -116,8 +117,9 @@ def train(docs: DataFrame, per_language: int = 800, max_languages: int = 100,
     bias = np.zeros(len(languages), np.float32)
     seen = [(*np.unique(subwords(text), return_counts=True), languages.index(lang))
             for _, lang, text in rows]
-    held = np.array([key % 5 == 4 for key, _, _ in rows])
-    fitted = np.flatnonzero(~held) if (~held).any() else np.arange(len(rows))
+    taught = {lang for key, lang, _ in rows if key % 5 != 4}
+    held = np.array([key % 5 == 4 and lang in taught for key, lang, _ in rows])
+    fitted = np.flatnonzero(~held)
     steps = epochs * len(fitted)
     for step in range(steps):
         if step % len(fitted) == 0:
