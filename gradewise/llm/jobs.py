@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm import (decontamination, jaccard, language, pieces, quality, repeats, scoring,
-                           secrets, sharding, urls)
+from gradewise.llm import (alignment, decontamination, jaccard, language, pieces, quality, repeats, scoring,
+                           secrets, sharding, urls, vectors)
 from gradewise.llm.texts import read_table
 
 PAGE_RULES = [
@@ -87,6 +87,19 @@ def target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_texts(docs, good)
 
 
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers cover each other in every document, and how usual
+    the linked token pairs are in the corpus."""
+    aligned = alignment.align_texts(read_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every embedding among those with a cosine similarity of 0.9 or more."""
+    return vectors.group_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document: four-word n-grams, 85 percent alike."""
     return jaccard.group_near_duplicates(read_table(spark, tables_dir, "documents"), words=4,
