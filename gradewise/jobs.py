@@ -103,6 +103,12 @@ def extract_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.select("course", department_of("course").alias("department"))
 
 
+def adjusted_gpa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instructor GPAs that allow for how high each course is graded."""
+    from gradewise.operators import effects
+    return effects.adjusted_gpa(G.offering_grades(_grades(spark, tables_dir)))
+
+
 # -- surveys --------------------------------------------------------------------------------
 
 def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +158,40 @@ def approx_instructor_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_tier(inst, "survey", "survey_tier")
 
 
+def match_instructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graded instructors behind survey names that the exact match misses."""
+    from gradewise.operators import matching
+    t = Tables(spark, tables_dir)
+    return matching.match_instructors(t.survey_rows, G.offering_grades(t.grade_measures))
+
+
+# -- raw rows -------------------------------------------------------------------------------
+
+def audit_exports(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Raw rows that the catalog loses or misreads, written to ``path`` with their reasons. The
+    number of rows per reason is logged and written next to it (``<path>_counts``)."""
+    import logging
+
+    from gradewise.operators import audit
+    from gradewise.session import fresh_dir
+    t = Tables(spark, tables_dir)
+    path = path or fresh_dir(spark, "quarantine")
+    (audit.faulty_grades(t.grade_measures).unionByName(audit.faulty_surveys(t.survey_rows))
+     .write.parquet(path))
+    faulty = spark.read.parquet(path)
+    audit.reason_counts(faulty).write.parquet(f"{path}_counts")
+    for row in spark.read.parquet(f"{path}_counts").collect():
+        logging.getLogger("gradewise").info("%s: %d rows, %s", row.source, row.n_rows, row.reason)
+    return faulty
+
+
+def hot_course_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of all raw rows that each course and instructor holds."""
+    from gradewise.operators import concentration
+    t = Tables(spark, tables_dir)
+    return concentration.row_shares(t.grade_measures, t.survey_rows)
+
+
 # -- catalog --------------------------------------------------------------------------------
 
 def hierarchy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,6 +354,13 @@ def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  catalog_of(spark, tables_dir).keys)
 
 
+def page_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly visits of every catalog page."""
+    from gradewise.plans import publish
+    return publish.page_traffic(Tables(spark, tables_dir).site_links,
+                                catalog_of(spark, tables_dir).keys)
+
+
 # -- catalog documents ----------------------------------------------------------------------
 
 def write_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,6 +499,12 @@ def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("seq", "batch_id", "instructor", "outcome"))
 
 
+def fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster names whose grades still have to be fetched: the work list of the next run."""
+    from gradewise.plans import roster
+    return roster.fetch_backlog(_roster(spark, tables_dir), classify_responses(spark, tables_dir))
+
+
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gradewise.operators import responses as R
     return R.run_counts(R.classify_responses(Tables(spark, tables_dir).fetch_responses))
@@ -530,14 +583,15 @@ def append_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- whole builds ---------------------------------------------------------------------------
 
-def publish_catalog(cat: Catalog, spark: SparkSession) -> DataFrame:
-    """Store the four result tables and the catalog JSON in fresh folders; return the flat
-    catalog rows read from the stored tables."""
+def publish_catalog(cat: Catalog, spark: SparkSession, path: str | None = None) -> DataFrame:
+    """Store the result tables in ``path``/tables and the catalog JSON in ``path``/json; return the
+    flat catalog rows read from the stored tables. Without a path a fresh folder is used."""
     from gradewise.plans.catalog import store_catalog
     from gradewise.session import fresh_dir
     from gradewise.sources import catalog_json
-    stored = store_catalog(cat, fresh_dir(spark, "catalog-tables"))
-    catalog_json.write_catalog(stored, fresh_dir(spark, "catalog"))
+    path = path or fresh_dir(spark, "catalog")
+    stored = store_catalog(cat, f"{path}/tables")
+    catalog_json.write_catalog(stored, f"{path}/json")
     return stored.rows()
 
 
@@ -552,6 +606,38 @@ def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_catalog(Catalog(master, Tables(spark, tables_dir).survey_rows), spark)
 
 
+def build_from_exports(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Whole batch build straight from the raw export files, written to ``path``.
+
+    The files that could not be used are listed with the reason in ``path``/left_out.
+    """
+    from gradewise.session import fresh_dir
+    from gradewise.sources.export_files import MasterExports
+    path = path or fresh_dir(spark, "catalog")
+    exports = MasterExports(Tables(spark, tables_dir).export_files)
+    exports.left_out.write.parquet(f"{path}/left_out")
+    log_count(spark, f"export files left out, see {path}/left_out",
+              spark.read.parquet(f"{path}/left_out"))
+    return publish_catalog(Catalog(exports.grade_measures, exports.survey_rows), spark, path)
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str, old_path: str | None = None,
+                    new_path: str | None = None) -> DataFrame:
+    """Every displayed value that the newly landed exports change.
+
+    The catalog saved at ``old_path`` is opened as it is; only if there is none is it built from
+    the master exports and saved there. The refreshed catalog is saved at ``new_path``, which a
+    later run can name as its old one.
+    """
+    from gradewise.plans.catalog import saved_catalog, store_catalog
+    from gradewise.plans.changes import changed_values
+    from gradewise.session import fresh_dir
+    old_path = old_path or fresh_dir(spark, "old-catalog")
+    old = saved_catalog(spark, old_path) or store_catalog(raw_catalog_of(spark, tables_dir), old_path)
+    refreshed = Catalog(_master_with_landed(spark, tables_dir), Tables(spark, tables_dir).survey_rows)
+    return changed_values(old, store_catalog(refreshed, new_path or fresh_dir(spark, "new-catalog")))
+
+
 def nest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department records of the nested catalog, as exported to JSON."""
     from gradewise.sources import catalog_json

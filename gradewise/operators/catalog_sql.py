@@ -415,3 +415,62 @@ ORACLES.update({
     "search_index": SEARCH_INDEX_SQL,
     "sitemap_urls": SITEMAP_URLS_SQL,
 })
+
+
+HOT_COURSE_REPORT_SQL = _BASE + """,
+raw AS (
+  SELECT course_listing AS course, professor AS instructor, 1 AS g, 0 AS s FROM grade_measures
+  UNION ALL SELECT r.subject_catalog, n.instructor, 0, 1 FROM survey_rows r JOIN scored n USING (seq)),
+levels AS (
+  SELECT 'course_instructor' AS level, course, instructor, g, s FROM raw
+  UNION ALL SELECT 'course', course, NULL, g, s FROM raw
+  UNION ALL SELECT 'instructor', NULL, instructor, g, s FROM raw)
+SELECT level, course, instructor, sum(g) AS grade_rows, sum(s) AS survey_rows,
+  sum(g) / nullif((SELECT count(*) FROM grade_measures), 0) AS grade_share,
+  sum(s) / nullif((SELECT count(*) FROM survey_rows), 0) AS survey_share
+FROM levels GROUP BY ALL"""
+AUDIT_EXPORTS_SQL = _BASE + """,
+kept AS (SELECT academic_year, course_listing, measure_names, professor, seq AS kept_seq,
+           value AS kept_value FROM dedup),
+judged AS (
+  SELECT r.seq, c.seq IS NULL AS missing, k.kept_seq, c.value, k.kept_value, r.course_listing,
+    r.professor, r.measure_names
+  FROM grade_measures r LEFT JOIN clean c USING (seq)
+  LEFT JOIN kept k ON c.academic_year IS NOT DISTINCT FROM k.academic_year
+    AND c.course_listing IS NOT DISTINCT FROM k.course_listing
+    AND c.measure_names IS NOT DISTINCT FROM k.measure_names
+    AND c.professor IS NOT DISTINCT FROM k.professor AND c.seq IS NOT NULL)
+SELECT 'grades' AS source, seq,
+  CASE WHEN missing THEN 'missing value'
+       WHEN kept_seq <> seq AND value IS NOT DISTINCT FROM kept_value THEN 'repeat'
+       WHEN kept_seq <> seq THEN 'conflict'
+       WHEN course_listing IS NULL OR professor IS NULL OR course_listing IN (SELECT t FROM tokens)
+         OR NOT regexp_matches(course_listing, '^[A-Z]{3}') THEN 'no key'
+       WHEN value IS NULL AND measure_names IN ('A Grades', 'B Grades', 'C Grades', 'D Grades', 'F Grades')
+         THEN 'not a number' END AS reason,
+  CASE WHEN kept_seq <> seq THEN kept_seq END AS kept_seq
+FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'surveys', seq, CASE WHEN course IS NULL OR department IS NULL THEN 'no key'
+  ELSE 'no rating' END, NULL
+FROM scored JOIN share_text USING (seq)
+WHERE course IS NULL OR department IS NULL OR NOT coalesce(list_bool_or(list_transform(s, lambda x:
+  coalesce(regexp_full_match(x, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false))), false)"""
+MATCH_INSTRUCTORS_SQL = _BASE + """,
+names AS (
+  SELECT n, list_sort(list_filter(regexp_split_to_array(lower(n), '[\\s\\p{Z},.]+'),
+                                  lambda w: w <> '')) AS words
+  FROM (SELECT instructor_name AS n FROM survey_rows UNION SELECT instructor FROM icg)
+  WHERE n NOT IN (SELECT t FROM tokens))
+SELECT s.course, r.instructor_name AS survey_name, g.instructor AS grade_name, count(*) AS n_rows
+FROM scored s JOIN survey_rows r USING (seq) JOIN names a ON a.n = r.instructor_name
+JOIN icg g ON g.course = s.course JOIN names b ON b.n = g.instructor AND a.words = b.words
+WHERE s.department IS NOT NULL AND len(a.words) > 0 AND NOT EXISTS (
+  SELECT 1 FROM icg o WHERE o.course = s.course AND o.instructor = s.instructor)
+GROUP BY ALL"""
+
+ORACLES.update({
+    "hot_course_report": HOT_COURSE_REPORT_SQL,
+    "audit_exports": AUDIT_EXPORTS_SQL,
+    "match_instructors": MATCH_INSTRUCTORS_SQL,
+})

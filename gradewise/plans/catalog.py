@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.display import count_text, gpa_text, percent_text, tier_text
@@ -268,6 +269,16 @@ def store_catalog(cat: Catalog, path: str) -> StoredCatalog:
     return StoredCatalog(spark, path)
 
 
+def saved_catalog(spark: SparkSession, path: str) -> StoredCatalog | None:
+    """The catalog saved under ``path`` by :func:`store_catalog`, or None if there is none."""
+    try:
+        return StoredCatalog(spark, path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class StoredCatalog(Catalog):
     """A catalog read from a folder written by :func:`store_catalog`.
 

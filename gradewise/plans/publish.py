@@ -159,3 +159,19 @@ def resolve_links(parsed: DataFrame, keys: DataFrame) -> DataFrame:
         "url", "kind", F.col("key").alias("department"), null.alias("course"),
         null.alias("instructor"))
     return prof.unionByName(course).unionByName(dept)
+
+
+def page_traffic(site_links: DataFrame, keys: DataFrame) -> DataFrame:
+    """Visits per catalog page and calendar month (UTC).
+
+    Repeated rows are one visit. Visits are counted per URL and month before URLs are resolved, so
+    a popular page is a few rows in the joins. Months come from whole days since 1970, which no
+    time zone setting changes.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("seen_at") / 86_400_000_000).cast("int"))
+    visits = (site_links.select("url", "seen_at", "source").distinct()
+              .groupBy("url", F.trunc(day, "MM").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    page = ["kind", "department", "course", "instructor"]
+    return (visits.join(resolve_links(parse_links(site_links), keys), "url")
+            .groupBy("month", *page).agg(F.sum("n").alias("visits")))

@@ -28,6 +28,7 @@ SCHEMAS: dict[str, str] = {
         "requested_at TIMESTAMP, status INT, body STRING"),
     "landing_files": (
         "path STRING, folder STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"),
+    "export_files": "file_id BIGINT, path STRING, kind STRING, content BINARY",
     "site_links": "url STRING, seen_at TIMESTAMP, source STRING",
     "search_terms": "session_id BIGINT, typed_at TIMESTAMP, search_text STRING",
 }
