@@ -97,7 +97,8 @@ def grade_points(filled: DataFrame) -> DataFrame:
 
 
 def ratio(points: str = "points", graded: str = "graded") -> F.Column:
-    return F.when(F.col(graded) > 0, F.col(points) / F.col(graded))
+    """Points by graded; null without grades, and where both are too large for a number."""
+    return F.when(F.col(graded) > 0, F.nanvl(F.col(points) / F.col(graded), F.lit(None)))
 
 
 def instructor_course_gpa(filled: DataFrame) -> DataFrame:
@@ -144,13 +145,16 @@ def grade_rollup(offerings: DataFrame) -> DataFrame:
 
 
 def grade_shares(offerings: DataFrame) -> DataFrame:
-    """Graded total and the A and B shares in percent; all null when nothing is graded."""
+    """Graded total and the A and B shares in percent; all null when nothing is graded.
+
+    A total beyond 64-bit integers is null, and so is the share of an infinite count.
+    """
     graded = F.col("graded")
     return offerings.select(
         *OFFERING_KEY,
-        F.when(graded > 0, graded.cast("bigint")).alias("total_graded"),
-        F.when(graded > 0, F.col("a_grades") / graded * 100).alias("a_pct"),
-        F.when(graded > 0, F.col("b_grades") / graded * 100).alias("b_pct"))
+        F.when(graded > 0, graded.try_cast("bigint")).alias("total_graded"),
+        (ratio("a_grades") * 100).alias("a_pct"),
+        (ratio("b_grades") * 100).alias("b_pct"))
 
 
 def gpa_by_year(filled: DataFrame) -> DataFrame:

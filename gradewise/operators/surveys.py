@@ -19,6 +19,7 @@ WEIGHTS = {"excellent": "1.0", "very_good": "0.8", "good": "0.6", "fair": "0.35"
 # Scores are computed and summed in decimals: 12 places for a share, two more for its weight.
 SHARE_TYPE = "decimal(30,12)"
 SCORE_TYPE = "decimal(38,14)"
+SHARE_LIMIT = 1e18
 
 
 def normalize_names(survey_rows: DataFrame) -> DataFrame:
@@ -32,23 +33,27 @@ def parse_percents(survey_rows: DataFrame) -> DataFrame:
 
 
 def score_decimal() -> Column:
+    """The exact score, or null if a share is readable but too large for decimals."""
     terms = [parse_share(s, SHARE_TYPE) * F.lit(WEIGHTS[s]).cast("decimal(3,2)") for s in SHARES]
-    return sum(terms[1:], terms[0]).cast(SCORE_TYPE)
+    fits = [parse_share(s, "double") < SHARE_LIMIT for s in SHARES]
+    return F.when(F.array_min(F.array(*fits)), sum(terms[1:], terms[0]).try_cast(SCORE_TYPE))
 
 
 def scored(survey_rows: DataFrame) -> DataFrame:
     """One row per survey row: seq, course, title, department, flipped instructor and score.
 
-    ``exact_score`` is the score as a decimal, which the averages sum without loss.
+    ``exact_score`` is the score as a decimal, which the averages sum without loss. It is null for
+    shares beyond its range, from which ``score`` is computed in doubles.
     """
     score = score_decimal()
+    terms = [parse_share(s, "double") * float(w) for s, w in WEIGHTS.items() if float(w)]
     return survey_rows.select(
         "seq",
         na_to_null("subject_catalog").alias("course"),
         na_to_null("course_name").alias("title"),
         department_of("subject_catalog").alias("department"),
         flip_name("instructor_name").alias("instructor"),
-        score.cast("double").alias("score"),
+        F.coalesce(score.cast("double"), sum(terms[1:], terms[0])).alias("score"),
         score.alias("exact_score"))
 
 
@@ -64,11 +69,19 @@ def exact_mean(total: Column, n: Column) -> Column:
 
 
 def _mean_aggs() -> list[Column]:
-    return [F.count(F.lit(1)).alias("n_rows"), F.sum("exact_score").alias("_total")]
+    beyond = F.when(F.col("exact_score").isNull(), F.col("score"))
+    return [F.count(F.lit(1)).alias("n_rows"), F.sum("exact_score").alias("_total"),
+            F.sum(beyond).alias("_beyond")]
+
+
+def _mean() -> Column:
+    """The mean from the sums of :func:`_mean_aggs`; in doubles if a score was beyond decimals."""
+    total = F.coalesce(F.col("_total").cast("double"), F.lit(0.0)) + F.col("_beyond")
+    return F.coalesce(total / F.col("n_rows"), exact_mean(F.col("_total"), F.col("n_rows")))
 
 
 def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*keys, "n_rows", exact_mean(F.col("_total"), F.col("n_rows")).alias("survey"))
+    return df.select(*keys, "n_rows", _mean().alias("survey"))
 
 
 def course_titles(rows: DataFrame) -> DataFrame:
@@ -103,7 +116,7 @@ def survey_rollup(rows: DataFrame) -> DataFrame:
     keep = (F.col("_gid") == 2) | F.col("course").isNotNull()
     return (grouped.where(keep)
             .select(level.alias("level"), "course", "instructor", "n_rows",
-                    exact_mean(F.col("_total"), F.col("n_rows")).alias("survey")))
+                    _mean().alias("survey")))
 
 
 def survey_levels(rows: DataFrame) -> DataFrame:
@@ -125,7 +138,7 @@ def survey_levels(rows: DataFrame) -> DataFrame:
     keep = (F.col("_gid") == 6) | F.col("course").isNotNull()
     return (grouped.where(keep)
             .select(level.alias("level"), "course", "department", "instructor", "n_rows",
-                    exact_mean(F.col("_total"), F.col("n_rows")).alias("survey"),
+                    _mean().alias("survey"),
                     "_first_seq", F.col("_first.title").alias("title")))
 
 

@@ -115,11 +115,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _is_document(spark: SparkSession, path: str) -> bool:
-    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
-    if not first:
-        return False
-    head = first[0][0].strip()
-    return head == "{" or head.startswith('{"departments"') or head.startswith('{"professors"')
+    """Whether a catalog is one document, by the keys of its first line. A line that is no JSON
+    object by itself is the start of a document too."""
+    keys = F.json_object_keys("value")
+    whole = F.coalesce(F.arrays_overlap(keys, F.array(F.lit("departments"), F.lit("professors"))),
+                       F.lit(True))
+    first = spark.read.text(path).where(F.trim("value") != "").select(whole).head()
+    return bool(first and first[0])
 
 
 class CatalogDocument:

@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewise.functions import csv_text as C
+from gradewise.operators import grades as G
 from gradewise.operators import surveys
 from gradewise.operators.tiers import approx_tier
 from gradewise.plans import roster
+from gradewise.plans.catalog import Catalog
 from gradewise.session import fresh_dir
 from gradewise.sources import html_pages, landing
+from gradewise.sources.catalog_json import CatalogDocument
+from gradewise.sources.tables import empty_table
 
 DELIMITED = [
     ",b,c\n,ABC 1000,A Grades,12\n", 'a,b\n12" Format,1\n"x",2" y\n', 'a,"b"c,"d" "e"\n',
@@ -81,3 +85,49 @@ def test_omitted_end_tags_are_supplied():
 
 def test_deep_nesting_is_no_limit():
     assert len(list(html_pages.labelled_elements("<b title=x>" * 5000 + "deep"))) == 5000
+
+
+def test_no_count_is_too_large_for_the_build(spark):
+    schema = ("seq bigint, academic_year string, semester string, course_listing string, "
+              "professor string, measure_names string, measure_values string")
+    cells = {"Ann": "1e30", "Bo": "1e999", "Cy": "7"}
+    grades = spark.createDataFrame([(i, "2020", None, "ABC 1", name, "A Grades", cell)
+                                    for i, (name, cell) in enumerate(cells.items())], schema)
+    shares = {r.instructor: tuple(r)[3:] for r in G.grade_shares(G.offering_grades(grades)).collect()}
+    assert shares == {"Ann": (None, 100.0, 0.0), "Bo": (None, None, 0.0), "Cy": (7, 100.0, 0.0)}
+    rows = {r.instructor: r for r in Catalog(grades, empty_table(spark, "survey_rows")).rows().collect()}
+    assert [rows[n].total_graded for n in cells] == ["N/A", "N/A", "7"]
+    assert [rows[n].overall_gpa for n in cells] == ["4.00", "N/A", "4.00"]
+    assert rows["Cy"].historic_gpa == "N/A"
+
+
+def test_scores_of_shares_beyond_decimals(spark):
+    schema = ("seq bigint, subject_catalog string, course_name string, instructor_name string, "
+              "excellent string, very_good string, good string, fair string, poor string")
+    rows = [(1, "ABC 1", None, "Lee, Ann", "1e19", "0", "0", "0", "1e999"),
+            (2, "ABC 1", None, "Lee, Ann", "50", "0", "0", "0", "0"),
+            (3, "ABC 2", None, "Lee, Ann", "0", "50%", "0", "0", "0")]
+    scored = surveys.scored(spark.createDataFrame(rows, schema))
+    assert [r.score for r in scored.orderBy("seq").collect()] == [1e19, 50.0, 40.0]
+    assert {r.course: r.survey for r in surveys.course_survey(scored).collect()} == {
+        "ABC 1": 5e18, "ABC 2": 40.0}
+
+
+@pytest.mark.parametrize("text", [
+    '{ "departments": {"ABC": {"department_gpa": "3.00", "courses": {}}}}',
+    '{"made": 1, "departments": {"ABC": {"department_gpa": "3.00", "courses": {}}}}',
+    '{ "departments":\n {"ABC": {"department_gpa": "3.00", "courses": {}}},\n "professors": {}}'])
+def test_a_single_document_reads_the_same_in_any_layout(spark, tmp_path, text):
+    (tmp_path / "catalog.json").write_text(text)
+    rows = CatalogDocument.read(spark, str(tmp_path)).sections().collect()
+    assert [tuple(r) for r in rows] == [("departments", "ABC", "3.00", None, 0)]
+
+
+def test_roster_slices(spark):
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(1, 6)], "position bigint, name string")
+
+    def items(start, stop):
+        return sorted(r.item_number for r in roster.roster_slice(names, start, stop).collect())
+
+    assert items(2, 4) == [2, 3, 4] and items(1, 1) == [1] and items(4, 99) == [4, 5]
+    assert items(3, 0) == items(3, None) == [3, 4, 5] and items(6, None) == items(6, 9) == []
