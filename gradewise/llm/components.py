@@ -8,6 +8,7 @@ may be split.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,26 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return linked.where("a != b").distinct()
 
 
+def least_reached(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row, the least row that it reaches by links.
+
+    ``linked`` says which of the rows ``left`` is linked with which of the rows ``right``; links
+    have no direction. Rows and what they reach make a forest with the same components.
+    """
+    size = max([0, *left + 1, *right + 1])
+    least = np.arange(size)
+    while len(left) and len(right):
+        before = least.copy()
+        least[left] = np.minimum(least[left],
+                                 np.where(linked, least[right], size).min(axis=1))
+        least[right] = np.minimum(least[right],
+                                  np.where(linked, least[left][:, None], size).min(axis=0))
+        least = least[least]
+        if (least == before).all():
+            break
+    return least
+
+
 def components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node with an edge.
 

@@ -1,38 +1,32 @@
 """Groups of near duplicates by the Jaccard similarity of their word n-grams.
 
 Documents and n-grams form a sparse matrix; its product with its transpose counts the n-grams
-that two documents share. The product is taken in blocks of columns. The first block holds, for
-every document, only its rarest n-grams: as many as two similar documents cannot both do without.
-Overlaps are summed up there, and pairs below the bound that their sizes imply are discarded. The
-other columns are multiplied only for the pairs left.
-
-Most near copies are found before that: by minimum hashes each is compared with a few members of
-its group, so that a group of many copies never becomes all pairs of its members. The product then
-only looks for links between documents that are still apart, and misses none.
-
-In a group of edited copies many are just too different to be linked, yet share most rare n-grams.
-The parity of the number of n-grams in each of 512 hashed classes tells them apart: two sets differ
-in at least as many n-grams as parities, so such pairs never leave the join.
+that two documents share. Two similar documents have one of their rarest n-grams in common, so each
+n-gram rare enough names a block of the product: the block of the document that owns it, which is
+the same one for most n-grams of a group of copies. A block holds whole documents. The task adds up
+their overlaps, discards pairs below the bound that their sizes imply, and puts out only a few
+edges that keep linked documents connected.
+
+First every document of a block is compared with the owner alone, which links most near copies.
+Blocks are then multiplied only for documents that are still apart, and large ones are split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.llm.components import components
-from gradewise.llm.texts import blocks_of, distinct, hash_block, lists, mix, stored, windows
+from gradewise.llm.components import components, least_reached
+from gradewise.llm.texts import blocks_of, distinct, hash_block, lists, mix, owners, stored, windows
 
 _SLOTS = 1 << 20
-_MINIMA = 24
-_TURNS = [pow(0xD6E8FEB86659FD93, k + 1, 2**64) for k in range(_MINIMA)]
-_SHARED_MINIMA = 15
-_PARITY_WORDS = 8  # of 64 classes each
+_BLOCK_ROWS = 512
+_BLOCK_NGRAMS = 1 << 20
+_COLUMNS = 1 << 12  # multiplied at a time
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -54,32 +48,17 @@ def ngram_sets(block: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: pa.Array, words: int) -> pa.Array:
-    """Size, set hash, minimum hashes and class parities of each text's n-grams."""
-    sizes, sets, minima, parities = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [], []
+    """Size and hash of each text's set of n-grams."""
+    sizes, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for block in blocks_of(texts):
         grams, bounds = ngram_sets(block, words)
         n = np.diff(bounds)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
         sizes.append(n)
         sets.append(mix(total[bounds[1:]] - total[bounds[:-1]] + n.astype(np.uint64)))
-        least = np.zeros((len(block), _MINIMA), np.uint64)
-        for k in range(_MINIMA if len(grams) else 0):
-            turned = grams * np.uint64(_TURNS[k])
-            least[n > 0, k] = np.minimum.reduceat(turned, bounds[:-1][n > 0])
-        minima.append(least)
-        odd = np.zeros((len(block), _PARITY_WORDS), np.uint64)
-        bit, word = np.uint64(1) << (grams & np.uint64(63)), grams >> np.uint64(6)
-        for k in range(_PARITY_WORDS if len(grams) else 0):
-            own = np.where(word % np.uint64(_PARITY_WORDS) == k, bit, np.uint64(0))
-            odd[n > 0, k] = np.bitwise_xor.reduceat(own, bounds[:-1][n > 0])
-        parities.append(odd)
-    least = np.concatenate([np.zeros((0, _MINIMA), np.uint64), *minima])
-    odd = np.concatenate([np.zeros((0, _PARITY_WORDS), np.uint64), *parities])
     return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sets).view(np.int64)),
-         lists(least.ravel().view(np.int64), np.arange(len(least) + 1) * _MINIMA),
-         lists(odd.ravel().view(np.int64), np.arange(len(odd) + 1) * _PARITY_WORDS)],
-        ["n", "set", "minima", "parity"])
+        [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sets).view(np.int64))],
+        ["n", "set"])
 
 
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
@@ -120,35 +99,22 @@ class _Threshold:
     def sizes_fit(self, a: Column, b: Column) -> Column:
         return (100 * F.least(a, b)) >= self.share * F.greatest(a, b)
 
-    def parities_fit(self, a: Column, b: Column, sizes: Column) -> Column:
-        """Whether two sets with ``sizes`` n-grams together can be similar by their parities."""
-        apart = reduce(Column.__add__, [F.bit_count(a[k].bitwiseXOR(b[k]))
-                                        for k in range(_PARITY_WORDS)])
-        return (100 + self.share) * apart <= (100 - self.share) * sizes
 
-    def least_shared(self, a: Column, b: Column) -> Column:
-        """How many n-grams the prefixes of two similar sets share at least."""
-        overlap = F.ceil(self.share * (a + b) / (100 + self.share) - 1e-9)
-
-        def own(n: Column) -> Column:
-            return n - F.ceil(self.share * n / 100 - 1e-9) + 1 - (n - overlap)
-
-        return F.greatest(F.least(own(a), own(b)), F.lit(1))
+def _texts_of(sets: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``set`` and ``text``, the text of one document, for the sets in ``wanted``."""
+    leaders = stored(sets.join(wanted.select("set").distinct(), "set", "left_semi")
+                     .select("set", "doc_id", "same"), "compared-sets")
+    if leaders.count() <= _BROADCAST_ROWS:  # three numbers a row; beyond it, an ordinary join
+        leaders = F.broadcast(leaders)
+    return stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+                  .join(leaders.withColumnRenamed("doc_id", "leader"),
+                        F.col("doc_id").eqNullSafe(F.col("leader"))
+                        & (F.col("text_hash") == F.col("same")))
+                  .dropDuplicates(["set"]).select("set", "text"), "compared-texts")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
-            share: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, share: int) -> DataFrame:
     """The pairs ``a``, ``b`` of sets that are similar, counted over all their n-grams."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    leaders = stored(sets.join(wanted, "set", "left_semi").select("set", "doc_id", "same"),
-                     "compared-sets")
-    if leaders.count() <= _BROADCAST_ROWS:  # three numbers a row; beyond it, an ordinary join
-        leaders = F.broadcast(leaders)
-    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                   .join(leaders.withColumnRenamed("doc_id", "leader"),
-                         F.col("doc_id").eqNullSafe(F.col("leader"))
-                         & (F.col("text_hash") == F.col("same")))
-                   .dropDuplicates(["set"]).select("set", "text"), "compared-texts")
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         known: dict[str, frozenset] = {}
@@ -174,6 +140,39 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
                   "similar-pairs")
 
 
+def _product(words: int, share: int):
+    """Similar sets within one part of a block, or between two, as edges of a forest."""
+
+    def multiply(rows: pa.Table) -> pa.Table:
+        low, high = (rows[c][0].as_py() for c in ("low", "high"))
+        part, name = rows["part"].to_numpy(), rows["set"].to_numpy()
+        group = rows["component"].to_numpy()
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        grams, bounds = ngram_sets([t.as_py().encode() for t in rows["text"]], words)
+        size, owner = np.diff(bounds), owners(bounds)
+        # Only columns with two entries or more add to an overlap.
+        _, column, times = np.unique(grams, return_inverse=True, return_counts=True)
+        place = np.cumsum(times > 1) - 1
+        inside = times[column] > 1
+        column, owner = place[column[inside]], owner[inside]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        shared = np.zeros((len(left), len(right)), np.float32)
+        for first in range(0, int((times > 1).sum()), _COLUMNS):
+            a, b = np.searchsorted(column, [first, first + _COLUMNS])
+            held = np.zeros((len(name), _COLUMNS), np.float32)
+            held[owner[a:b], column[a:b] - first] = 1
+            shared += held[left] @ held[right].T
+        together = size[left][:, None] + size[right]
+        linked = (100 + share) * shared.astype(np.int64) >= share * together
+        linked &= group[left][:, None] != group[right]
+        least = least_reached(linked, left, right)
+        at = np.flatnonzero(least != np.arange(len(name)))
+        return pa.table({"a": name[at], "b": name[least[at]]})
+
+    return multiply
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -186,31 +185,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
     limit = _Threshold(share)
     signed = stored(docs.select(
         "doc_id", F.xxhash64("text").alias("same"),
-        F.arrow_udf(lambda t: _signatures(t, words),
-                    "struct<n: bigint, set: bigint, minima: array<bigint>, parity: array<bigint>>")(
-                        "text").alias("s"))
-        .select("doc_id", "same", "s.*"), "signatures")
+        F.arrow_udf(lambda t: _signatures(t, words), "struct<n: bigint, set: bigint>")("text")
+        .alias("s")).select("doc_id", "same", "s.*"), "signatures")
     sets = stored(signed.where("n > 0").groupBy("set").agg(
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "same")).alias("leader"), F.max("n").alias("n"),
-        F.max("minima").alias("minima"), F.max("parity").alias("parity"))
-        .select("set", "leader.doc_id", "leader.same", "n", "minima", "parity"), "ngram-sets")
-
-    # Near copies share most minimum hashes. Each is compared with one set for every hash, another
-    # one each time, so that nearly all copies of a large group get a link.
-    hashed = sets.select("set", "n", F.posexplode("minima").alias("k", "least"))
-    hubs = (hashed.groupBy("k", "least")
-            .agg(F.min(F.struct(F.xxhash64("set", "k").alias("draw"), "set", "n")).alias("hub"),
-                 F.count(F.lit(1)).alias("size")).where("size > 1"))
-    met = (hashed.join(hubs, ["k", "least"]).where("set != hub.set")
-           .where(limit.sizes_fit(F.col("n"), F.col("hub.n")))
-           .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
-    a, b = (sets.select(F.col("set").alias(x), F.col("minima").alias(f"minima_{x}")) for x in "ab")
-    alike = F.size(F.filter(F.zip_with("minima_a", "minima_b", lambda x, y: x == y), lambda x: x))
-    close = met.join(a, "a").join(b, "b").where(alike >= _SHARED_MINIMA).select("a", "b")
-    first_links = _linked(stored(close, "close-pairs"), sets, docs, words, share)
-    groups = components(first_links, "a", "b")
-
-    # The first block of columns: the rarest n-grams of every set.
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "same")).alias("leader"), F.max("n").alias("n"))
+        .select("set", "leader.doc_id", "leader.same", "n"), "ngram-sets")
+
+    # The rarest n-grams of every set: as many as two similar sets cannot both do without.
     frequency = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
 
     def rarest(texts: pa.Array) -> pa.Array:
@@ -233,27 +214,37 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
         F.arrow_udf(rarest, "array<bigint>")("text")).alias("gram"))
     shared = (rows.groupBy("gram").agg(F.min("same").alias("lo"), F.max("same").alias("hi"))
               .where("lo != hi").select("gram"))
-    by_text = signed.where("n > 0").select("same", "set", "n").distinct()
-    block = stored(rows.join(shared, "gram", "left_semi").distinct().join(by_text, "same")
-                   .select("gram", "set", "n").distinct()
-                   .join(groups.withColumnRenamed("node", "set"), "set", "left")
-                   .withColumn("component", F.coalesce("component", "set")), "rare-ngrams")
-    mixed = (block.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    by_text = (signed.where("n > 0").select("same", "set", "n").distinct()
+               .withColumn("draw", F.xxhash64("set")))
+    rare = stored(rows.join(shared, "gram", "left_semi").distinct().join(by_text, "same")
+                  .select("gram", "set", "n", "draw").distinct(), "rare-ngrams")
+    owned = stored(rare.groupBy("gram").agg(F.min(F.struct("draw", "set", "n")).alias("owner"),
+                                            F.count(F.lit(1)).alias("sets"))
+                   .where("sets > 1").select("gram", "owner.set", "owner.n"), "ngram-owners")
+    owned = owned.withColumnsRenamed({"set": "owner", "n": "owner_n"})
+    texts = _texts_of(sets, rare.join(owned, "gram", "left_semi"), docs)
+    close = (rare.join(owned, "gram").where("set != owner")
+             .where(limit.sizes_fit(F.col("n"), F.col("owner_n")))
+             .select(F.col("owner").alias("a"), F.col("set").alias("b")).distinct())
+    first_links = _linked(close, texts, words, share)
+    groups = components(first_links, "a", "b").withColumnRenamed("node", "set")
+
+    rare = rare.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    mixed = (rare.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo != hi").select("gram"))
-    open_ = stored(block.join(mixed, "gram", "left_semi").join(sets.select("set", "parity"), "set"),
-                   "open-ngrams")
-    left, right = (open_.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in (
-        "set", "n", "component", "parity")]) for x in "ab")
-    pairs = (left.join(right, "gram")
-             .where("set_a < set_b and component_a != component_b")
-             .where(limit.sizes_fit(F.col("n_a"), F.col("n_b")))
-             .where(limit.parities_fit(F.col("parity_a"), F.col("parity_b"),
-                                       F.col("n_a") + F.col("n_b")))
-             .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "n_a", "n_b").count()
-             .where(F.col("count") >= limit.least_shared(F.col("n_a"), F.col("n_b"))))
-    more_links = _linked(stored(pairs, "candidate-pairs"), sets, docs, words, share)
-
-    groups = components(reduce(DataFrame.unionByName, [first_links, more_links]), "a", "b")
+    members = stored(rare.join(owned.join(mixed, "gram", "left_semi"), "gram")
+                     .select("owner", "set", "component", "n").distinct(), "block-members")
+    parts = members.groupBy("owner").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / _BLOCK_ROWS, F.sum("n") / _BLOCK_NGRAMS)).alias("parts"))
+    dealt = (members.join(parts, "owner")
+             .withColumn("part", F.pmod(F.xxhash64("set", "owner"), "parts"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("owner", "set", "component", "part", F.least("part", "with").alias("low"),
+                     F.greatest("part", "with").alias("high")))
+    more_links = stored(dealt.join(texts, "set").groupBy("owner", "low", "high").applyInArrow(
+        _product(words, share), "a bigint, b bigint"), "block-links")
+
+    groups = components(first_links.unionByName(more_links), "a", "b")
     labels = (sets.select("set", "doc_id").join(groups.withColumnRenamed("node", "set"), "set", "left")
               .withColumn("component", F.coalesce("component", "set")))
     ids = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.llm.components import components
+from gradewise.llm.components import components, least_reached
 from gradewise.llm.texts import stored
 
 _BLOCK_ROWS = 2048
@@ -76,19 +76,7 @@ def _compare(similarity: float):
         links[left] = linked @ copies[right]
         if low != high:
             links[right] = copies[left] @ linked
-        # Every linked vector takes the least row that it reaches, as its neighbours' least row.
-        least = np.arange(len(block))
-        far = len(block)
-        while True:
-            before = least.copy()
-            if len(left) and len(right):
-                least[left] = np.minimum(
-                    least[left], np.where(linked, least[right], far).min(axis=1))
-                least[right] = np.minimum(
-                    least[right], np.where(linked, least[left][:, None], far).min(axis=0))
-            least = least[least]
-            if (least == before).all():
-                break
+        least = least_reached(linked, left, right)
         found = np.flatnonzero(links)
         return pa.table({"node": node[found], "links": links[found], "other": node[least[found]]})
 

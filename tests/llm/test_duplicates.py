@@ -7,6 +7,7 @@ import pytest
 from made_texts import WORD, corpus, prose
 
 import corpus_pipeline
+from gradewise.llm import jaccard
 from gradewise.llm.components import components
 from gradewise.llm.jaccard import group_near_duplicates
 from gradewise.llm.repeats import remove_repeats
@@ -24,9 +25,15 @@ def smallest_reachable(nodes, links):
     return label
 
 
-@pytest.mark.parametrize(("words", "share"), [(5, 80), (4, 85)])
-def test_groups_equal_a_comparison_of_all_pairs(table, words, share):
+@pytest.mark.parametrize(("words", "share", "block_rows"), [(5, 80, 512), (4, 85, 3)])
+def test_groups_equal_a_comparison_of_all_pairs(table, monkeypatch, words, share, block_rows):
+    monkeypatch.setattr(jaccard, "_BLOCK_ROWS", block_rows)
     rows = corpus()
+    # Long near copies, with edits that leave some pairs just under the limit.
+    for i in range(14):
+        long = prose(11, 2500).split()
+        long[i * 7::160 - 8 * i] = ["edited"] * len(long[i * 7::160 - 8 * i])
+        rows.append((1000 + i, " ".join(long)))
     sets = {}
     for key, text in rows:
         lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
