@@ -7,8 +7,8 @@ texts that resemble the good ones, whatever their length or subject.
 Every word and every pair of neighbours is counted exactly, so the models grow with the corpus and
 no machine holds them whole. Texts are handled in blocks. A block states how often it has each of
 its words and pairs; the statements are dealt by hash into buckets, a bucket adds them up, and
-every block gets back the totals of its own words and pairs. A frequent pair is thus moved once
-for each block, not once for each document.
+every block gets back what the others have of its own words and pairs, mostly nothing. A frequent
+pair is thus moved once for each block, not once for each document.
 """
 
 from __future__ import annotations
@@ -24,21 +24,22 @@ from pyspark.sql import types as T
 
 from gradewise.llm.texts import blocks_of, hash_block, mix, owners, stored
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 4
 _PAIR_STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_WEIGHT = 0.6
 _ADDED = 0.5
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """32-bit numbers with their lowest bytes first, then the next ones: small ones compress."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(values: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of ``width`` bytes with their lowest bytes first, then the next ones: small ones
+    compress."""
+    return values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+def _unpack(data: bytes, width: int = 4) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64)
 
 
 def _coded(docs: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ class _Block:
     """The words and word pairs of one row of ``_coded``.
 
     ``keys`` are the hashes of its distinct words, then of its distinct pairs; ``order`` sorts them
-    by bucket, and bucket ``i`` has those from ``cuts[i]`` to ``cuts[i + 1]``.
+    by bucket and value, and bucket ``i`` has those from ``cuts[i]`` to ``cuts[i + 1]``.
     """
 
     def __init__(self, row: dict, buckets: int):
@@ -91,12 +92,15 @@ class _Block:
         self.first, second = np.divmod(pairs, max(self.n_words, 1))
         self.keys = np.concatenate([words, mix(words[self.first] * _PAIR_STEP + words[second])])
         bucket = (self.keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        self.order = np.argsort(bucket, kind="stable")
+        self.order = np.lexsort((self.keys, bucket))
         self.cuts = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
 
-    def counts(self, chosen: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the ``chosen`` texts."""
-        inside = chosen[self.owner]
+        self.chosen = np.zeros(len(row["lengths"]), bool)
+        self.chosen[row["good"] or []] = True
+
+    def counts(self, name: str) -> np.ndarray:
+        """How often each key occurs in the target's texts, or in all."""
+        inside = self.chosen[self.owner] if name == "target" else np.ones(len(self.owner), bool)
         n_pairs = len(self.keys) - self.n_words
         return np.concatenate([
             np.bincount(self.places[inside], minlength=self.n_words),
@@ -113,41 +117,40 @@ class _Block:
         return np.bincount(self.owner, -np.log(chance), len(n)) / np.maximum(n, 1)
 
 
-def _totals(coded: DataFrame, target: DataFrame, buckets: int) -> DataFrame:
-    """The counts in the target and in the whole corpus of every key of every block: one row per
-    ``block`` and ``bucket``, in the order of the block's keys."""
+def _elsewhere(coded: DataFrame, buckets: int) -> DataFrame:
+    """How often other blocks have every key of a block, in the target and in the whole corpus: one
+    row per ``block`` and ``bucket``, in the order of the block's keys."""
 
     def state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = _Block(row, buckets)
-                good = np.zeros(len(row["lengths"]), bool)
-                good[row["good"] or []] = True
-                columns = [block.keys[block.order], block.counts(good)[block.order],
-                           block.counts(np.ones_like(good))[block.order]]
+                keys = block.keys[block.order]
+                columns = [block.counts(n)[block.order] for n in ("target", "background")]
                 spans = [(b, *block.cuts[b:b + 2]) for b in np.flatnonzero(np.diff(block.cuts))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b for b, _, _ in spans], pa.int32()),
                      pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([columns[0][a:e].tobytes() for _, a, e in spans], pa.binary()),
+                     pa.array([_pack(np.diff(keys[a:e], prepend=np.uint64(0)), 8)
+                               for _, a, e in spans], pa.binary()),
                      *[pa.array([_pack(c[a:e]) for _, a, e in spans], pa.binary())
-                       for c in columns[1:]]],
+                       for c in columns]],
                     ["bucket", "block", "keys", "target", "background"])
 
     def add_up(stated: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in stated["keys"].to_pylist()]
+        keys = [np.cumsum(_unpack(k, 8)) for k in stated["keys"].to_pylist()]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         at = np.unique(np.concatenate(keys), return_inverse=True)[1]
         sums = []
         for name in ("target", "background"):
             own = np.concatenate([_unpack(c) for c in stated[name].to_pylist()])
-            whole = np.bincount(at, own).astype(np.int64)[at]
-            sums.append(pa.array([c.tobytes() for c in np.split(whole, cuts)], pa.binary()))
+            others = np.bincount(at, own).astype(np.int64)[at] - own
+            sums.append(pa.array([_pack(c, 8) for c in np.split(others, cuts)], pa.binary()))
         return pa.table([stated["block"], stated["bucket"], *sums],
                         ["block", "bucket", "target", "background"])
 
-    return (coded.join(target, "block", "left").select("block", "lengths", "words", "places", "good")
+    return (coded.select("block", "lengths", "words", "places", "good")
             .mapInArrow(state, "bucket int, block bigint, keys binary, target binary, "
                                "background binary")
             .groupBy("bucket").applyInArrow(
@@ -181,14 +184,15 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
                   coded.count() // _BLOCKS_PER_BUCKET)
 
     def score(counted: pa.Table, texts: pa.Table) -> pa.Table:
-        row = texts.select(["lengths", "words", "places"]).to_pylist()[0]
+        row = texts.select(["lengths", "words", "places", "good"]).to_pylist()[0]
         block = _Block(row, buckets)
         counted = counted.sort_by("bucket")
         n = np.array(row["lengths"], np.int64)
         losses = []
         for name, total in zip(("target", "background"), totals):
-            counts = np.zeros(len(block.keys), np.int64)
-            counts[block.order] = np.frombuffer(b"".join(counted[name].to_pylist()), np.int64)
+            counts = block.counts(name)
+            counts[block.order] += np.concatenate(
+                [counts[:0], *[_unpack(c, 8) for c in counted[name].to_pylist()]])
             losses.append(block.losses(counts, total, vocabulary))
         return pa.table(
             [texts["doc_ids"].combine_chunks().flatten(), pa.array(n),
@@ -199,6 +203,6 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         T.StructField("doc_id", docs.schema["doc_id"].dataType),
         T.StructField("n_words", T.LongType()),
         *[T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score")]])
-    return (_totals(coded, good.select("block", "good"), buckets).groupBy("block")
-            .cogroup(coded.select("block", "doc_ids", "lengths", "words", "places").groupBy("block"))
-            .applyInArrow(score, schema))
+    marked = coded.join(good.select("block", "good"), "block", "left")
+    return (_elsewhere(marked, buckets).groupBy("block")
+            .cogroup(marked.groupBy("block")).applyInArrow(score, schema))
