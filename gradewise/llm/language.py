@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 _SLOT_BITS = 16
 _PIECE_BYTES = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def subwords(text: str) -> np.ndarray:
     """Slots of the subwords of one piece of text."""
     data = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(_FOLD) + b" ",
@@ -95,7 +98,7 @@ def _sample(docs: DataFrame, per_language: int, max_documents: int, words: int)
     rows = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
             .select("doc_id", "lang", F.arrow_udf(passages, "array<string>")(
                 F.col("doc_id").cast("bigint"), "text").alias("passages")).collect())
-    return sorted((r.doc_id, r.lang, p) for r in rows for p in r.passages if _LETTER.search(p))
+    return sorted((r.doc_id, r.lang, p) for r in rows for p in r.passages if has_letter(p))
 
 
 def train(docs: DataFrame, per_language: int = 800, max_documents: int = 80_000,
@@ -164,7 +167,7 @@ def identify_language(docs: DataFrame, model: LanguageModel,
         langs, scores = [], []
         for value in texts:
             text = value.as_py()
-            if not text or not model.languages or not _LETTER.search(text):
+            if not text or not model.languages or not has_letter(text):
                 langs.append(UNDETERMINED)
                 scores.append(0.0)
             else:

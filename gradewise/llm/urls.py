@@ -116,9 +116,10 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
-    The longest fitting rule decides. A page without one is blocked when an address of its
-    component is blocked by a rule and none is allowed by one; an explicit allow thus protects
-    the aliases too. Pages with a null or unusable address have no aliases and are allowed.
+    The longest fitting rule decides. For a page without one, the rules that fit the addresses of
+    its component do, where any allow beats every block. A page without aliases is judged by its
+    own address in the same way, in which an empty path counts as ``/``. Pages with a null or
+    unusable address are allowed.
     Repeated rows are judged alike.
     """
     own = best_rule(F.col("host"), F.col("path"), rules)
@@ -129,11 +130,13 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     at = F.concat(F.lit("http://"), F.col("node"))
     ruled = groups.withColumns({"host": host_of(at), "path": path_of(at)}).withColumn("own", own)
     decided = (ruled.groupBy("component")
-               .agg(F.max(F.col("own.verdict") == "block").alias("blocked"),
-                    F.max(F.col("own.verdict") == "allow").alias("allowed"))
-               .where("blocked and not coalesce(allowed, false)"))
-    blocked = groups.join(decided, "component").select(F.col("node").alias("address"),
-                                                       F.lit("block").alias("group_verdict"))
-    return judged.join(blocked, "address", "left").select(
+               .agg(F.min("own.verdict").alias("group_verdict"))  # 'allow' comes before 'block'
+               .where("group_verdict is not null"))
+    known = groups.join(decided, "component").select(F.col("node").alias("address"),
+                                                     "group_verdict")
+    alone = best_rule(F.col("host"), F.when(F.col("path") == "", "/").otherwise(F.col("path")),
+                      rules)
+    return judged.join(known, "address", "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),
-        F.coalesce("own.verdict", "group_verdict", F.lit("allow")).alias("verdict"))
+        F.coalesce("own.verdict", "group_verdict", alone["verdict"], F.lit("allow"))
+        .alias("verdict"))
