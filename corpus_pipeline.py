@@ -25,13 +25,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keeps one row of each group of near duplicates (five-word n-grams, 80 percent alike): the
     one with the smallest id. Rows are told apart by a number of their own, as ids may be missing
     or repeated."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = jaccard.group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    firsts = (groups.select(F.col("doc_id").alias("_row"), "component_id")
-              .join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-              .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
-              .select("first._row"))
-    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"),
+                              F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = jaccard.group_near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    firsts = (groups.select(F.col("doc_id").alias("row"), "component_id")
+              .join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id")
+              .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+              .select("first.row"))
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
