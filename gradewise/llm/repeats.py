@@ -6,18 +6,14 @@ data than the corpus itself, so the search narrows down in three steps:
 
 1. Every window names one short phrase inside it (the least in a fixed order), so equal windows
    name equal phrases. Phrases named by a single text cannot belong to a repeated window.
-2. The recurring phrases of the texts in hand are compiled into an Aho-Corasick automaton, and
-   the texts are streamed through it. An automaton covers one block of texts only, so neither its
-   size nor the number of passes grows with the corpus. Words are turned into single characters
-   first, so one automaton step is one word.
-3. Only windows that name a located phrase are compared across documents.
+2. Every text learns which of the phrases it names recur, and keeps the windows that name them.
+3. Only those windows are compared across documents.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,9 +23,6 @@ from gradewise.llm.texts import blocks_of, distinct, hash_block, lists, owners,
 
 _PHRASE = 4
 _ORDER = 0x9E3779B97F4A7C15
-_BACK = pow(_ORDER, -1, 2**64)
-_LAST = np.uint64(2**64 - 1)
-_FIRST_CHAR = 0x10000
 
 
 def _phrases(codes: np.ndarray) -> np.ndarray:
@@ -64,7 +57,9 @@ class _Block:
         self.owner = owner[self.at]
         self.phrases = _phrases(self.codes)
         self.width = window - _PHRASE + 1
-        self.named = _least(self.phrases, self.width)[self.at] if n else np.zeros(0, np.uint64)
+        named = _least(self.phrases, self.width)[self.at] if n else np.zeros(0, np.uint64)
+        # Only candidates are looked for by phrase: 48 bits tell enough apart and move less.
+        self.named = named >> np.uint64(16)
 
     def rows(self, values: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
         """Distinct values of each text."""
@@ -78,20 +73,6 @@ def _as_lists(rows: list[np.ndarray]) -> pa.Array:
     return lists(values.view(np.int64), bounds)
 
 
-def _locate(codes: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    """Where in the coded text one of the phrases starts."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    packed = phrases * np.uint64(_BACK)
-    letters = np.stack([packed >> np.uint64(16 * (_PHRASE - 1 - j)) & np.uint64(0xFFFF)
-                        for j in range(_PHRASE)], 1)
-    keys = (letters + np.uint64(_FIRST_CHAR)).astype("<u4").tobytes().decode("utf-32-le")
-    for i in range(0, len(keys), _PHRASE):
-        automaton.add_word(keys[i:i + _PHRASE])
-    automaton.make_automaton()
-    text = (codes + np.uint64(_FIRST_CHAR)).astype("<u4").tobytes().decode("utf-32-le")
-    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - (_PHRASE - 1)
-
-
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, the
     SHA-256 of the words left, joined by single spaces.
@@ -115,13 +96,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             wanted = phrases.slice(done, len(block)).flatten().to_numpy().view(np.uint64)
             done += len(block)
             b = _Block(block, window)
-            if not len(wanted) or not len(b.at):
-                found += [np.zeros(0, np.uint64)] * len(block)
-                continue
-            located = np.full(len(b.phrases), _LAST)
-            start = _locate(b.codes, np.unique(wanted))
-            located[start] = b.phrases[start]
-            hit = _least(located, b.width)[b.at] == b.named
+            hit = np.isin(b.named, wanted)
             found += b.rows(windows(b.hashes, window)[b.at[hit]], b.owner[hit])
         return _as_lists(found)
 
