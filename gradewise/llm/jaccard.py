@@ -232,10 +232,15 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
     rare = rare.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     mixed = (rare.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo != hi").select("gram"))
+    # The owners have been compared with all others of their blocks.
     members = stored(rare.join(owned.join(mixed, "gram", "left_semi"), "gram")
-                     .select("owner", "set", "component", "n").distinct(), "block-members")
-    parts = members.groupBy("owner").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / _BLOCK_ROWS, F.sum("n") / _BLOCK_NGRAMS)).alias("parts"))
+                     .where("set != owner").select("owner", "set", "component", "n").distinct(),
+                     "block-members")
+    parts = (members.groupBy("owner")
+             .agg(F.ceil(F.greatest(F.count(F.lit(1)) / _BLOCK_ROWS,
+                                    F.sum("n") / _BLOCK_NGRAMS)).alias("parts"),
+                  F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .where("lo != hi").select("owner", "parts"))
     dealt = (members.join(parts, "owner")
              .withColumn("part", F.pmod(F.xxhash64("set", "owner"), "parts"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
