@@ -9,7 +9,6 @@ text can be rejected when its best language is more likely wrong than right.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
