@@ -109,6 +109,18 @@ def adjusted_gpa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return effects.adjusted_gpa(G.offering_grades(_grades(spark, tables_dir)))
 
 
+def dfw_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of students who ended each course with a D, an F or a withdrawal."""
+    from gradewise.operators import outcomes
+    return outcomes.dfw_rates(_grades(spark, tables_dir))
+
+
+def hide_small_groups(spark: SparkSession, tables_dir: str, min_graded: float = 10) -> DataFrame:
+    """The grade totals and GPAs of every level, without those that give single students away."""
+    from gradewise.operators import outcomes
+    return outcomes.hide_small_groups(grade_rollup(spark, tables_dir), min_graded)
+
+
 # -- surveys --------------------------------------------------------------------------------
 
 def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,6 +320,14 @@ def search_top_k(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     return search.search_top_k(search_catalog(spark, tables_dir), k)
 
 
+def suggest_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest catalog entries for typed searches that find nothing."""
+    from gradewise.plans import search
+    from gradewise.session import stored
+    index = stored(search.search_index(catalog_of(spark, tables_dir)), "search-index")
+    return search.suggest_searches(index, Tables(spark, tables_dir).search_terms)
+
+
 # -- links and sitemap ----------------------------------------------------------------------
 
 def _roster(spark, tables_dir) -> DataFrame:
@@ -600,6 +620,13 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_catalog(raw_catalog_of(spark, tables_dir), spark)
 
 
+def repair_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole batch build after mending miswritten course codes and instructor names."""
+    from gradewise.plans.repair import RepairedCatalog
+    t = Tables(spark, tables_dir)
+    return publish_catalog(RepairedCatalog(t.grade_measures, t.survey_rows), spark)
+
+
 def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed exports to the master grades and rebuild the catalog from it."""
     master = _master_with_landed(spark, tables_dir)

@@ -474,3 +474,39 @@ ORACLES.update({
     "audit_exports": AUDIT_EXPORTS_SQL,
     "match_instructors": MATCH_INSTRUCTORS_SQL,
 })
+
+
+DFW_RATES_SQL = _BASE + """,
+left_early AS (
+  SELECT course_listing AS course, professor AS instructor, sum(coalesce(value, 0)) AS n
+  FROM dedup WHERE measure_names = 'Withdrawals' GROUP BY ALL),
+students AS (
+  SELECT icg.*, coalesce(n, 0) AS withdrawals, graded + coalesce(n, 0) AS students
+  FROM icg LEFT JOIN left_early USING (course, instructor))
+SELECT department, course, instructor, withdrawals, students,
+  CASE WHEN students > 0 THEN (d_grades + f_grades + withdrawals) / students END AS dfw_share,
+  CASE WHEN sum(students) OVER c > 0
+       THEN sum(d_grades + f_grades + withdrawals) OVER c / sum(students) OVER c END AS course_dfw_share
+FROM students WINDOW c AS (PARTITION BY department, course)"""
+
+# Running totals over each department's courses and each course's instructors.
+HIDE_SMALL_GROUPS_SQL = _BASE + """,
+departments AS (SELECT *, graded < 10 AS hidden FROM dgpa WHERE graded > 0),
+courses AS (
+  SELECT c.*, c.graded < 10 OR coalesce(d.hidden, true)
+    OR coalesce(sum(c.graded) OVER (PARTITION BY c.department ORDER BY c.graded, c.course
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < 10, false) AS hidden
+  FROM cgpa c LEFT JOIN departments d USING (department) WHERE c.graded > 0),
+people AS (
+  SELECT i.*, i.graded < 10 OR coalesce(c.hidden, true)
+    OR coalesce(sum(i.graded) OVER (PARTITION BY i.department, i.course ORDER BY i.graded, i.instructor
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < 10, false) AS hidden
+  FROM icg i LEFT JOIN courses c USING (department, course) WHERE i.graded > 0),
+levels AS (
+  SELECT 'department' AS level, department, NULL AS course, NULL AS instructor, hidden, graded, gpa FROM departments
+  UNION ALL SELECT 'course', department, course, NULL, hidden, graded, gpa FROM courses
+  UNION ALL SELECT 'offering', department, course, instructor, hidden, graded, gpa FROM people)
+SELECT * REPLACE (CASE WHEN NOT hidden THEN graded END AS graded, CASE WHEN NOT hidden THEN gpa END AS gpa)
+FROM levels"""
+
+ORACLES.update({"dfw_rates": DFW_RATES_SQL, "hide_small_groups": HIDE_SMALL_GROUPS_SQL})

@@ -67,9 +67,11 @@ def fill_grades(pivoted: DataFrame) -> DataFrame:
     return pivoted.select(*TRIPLE_KEY, *counts)
 
 
-def letter_counts(clean: DataFrame) -> DataFrame:
+def letter_counts(clean: DataFrame, measures: dict[str, str] | None = None) -> DataFrame:
     """Deduplicate, pivot and zero-fill in one aggregation.
 
+    ``measures`` maps further columns to the names of the measures that fill them.
+
     Equal to ``fill_grades(pivot_measures(dedup_grades(clean)))``: for each letter the value of
     the lowest-seq row carrying that measure, else 0. The catalog build uses this form because
     it shuffles the raw rows once, after map-side combining.
@@ -77,7 +79,7 @@ def letter_counts(clean: DataFrame) -> DataFrame:
     counts = [
         F.coalesce(F.min_by("value", F.when(F.col("measure_names") == name, F.col("seq"))),
                    F.lit(0.0)).alias(c)
-        for c, name in LETTER_MEASURES.items()]
+        for c, name in {**LETTER_MEASURES, **(measures or {})}.items()]
     return clean.groupBy(*TRIPLE_KEY).agg(*counts)
 
 
@@ -101,17 +103,21 @@ def ratio(points: str = "points", graded: str = "graded") -> F.Column:
     return F.when(F.col(graded) > 0, F.nanvl(F.col(points) / F.col(graded), F.lit(None)))
 
 
+def keyed(filled: DataFrame) -> DataFrame:
+    """The rows that belong to an offering, with its department, course and instructor."""
+    return (filled
+            .withColumn("department", department_of("course_listing"))
+            .where(F.col("course_listing").isNotNull() & F.col("professor").isNotNull()
+                   & F.col("department").isNotNull())
+            .withColumnsRenamed({"course_listing": "course", "professor": "instructor"}))
+
+
 def instructor_course_gpa(filled: DataFrame) -> DataFrame:
     """Letter counts summed over all years per department, course and instructor, with GPA.
 
     Rows without a course, an instructor or a department are dropped; a null year is kept.
     """
-    keyed = (filled
-             .withColumn("department", department_of("course_listing"))
-             .where(F.col("course_listing").isNotNull() & F.col("professor").isNotNull()
-                    & F.col("department").isNotNull())
-             .withColumnsRenamed({"course_listing": "course", "professor": "instructor"}))
-    summed = keyed.groupBy(*OFFERING_KEY).agg(*[F.sum(c).alias(c) for c in LETTERS])
+    summed = keyed(filled).groupBy(*OFFERING_KEY).agg(*[F.sum(c).alias(c) for c in LETTERS])
     return (summed
             .withColumn("graded", graded_expr())
             .withColumn("points", points_expr())
@@ -160,12 +166,7 @@ def grade_shares(offerings: DataFrame) -> DataFrame:
 def gpa_by_year(filled: DataFrame) -> DataFrame:
     """Letter counts, graded, points and GPA per academic year, department, course and
     instructor: the offering totals before the years are summed away."""
-    keyed = (filled
-             .withColumn("department", department_of("course_listing"))
-             .where(F.col("course_listing").isNotNull() & F.col("professor").isNotNull()
-                    & F.col("department").isNotNull())
-             .withColumnsRenamed({"course_listing": "course", "professor": "instructor"}))
-    return (keyed.select("academic_year", *OFFERING_KEY, *LETTERS)
+    return (keyed(filled).select("academic_year", *OFFERING_KEY, *LETTERS)
             .withColumn("graded", graded_expr())
             .withColumn("points", points_expr())
             .withColumn("gpa", ratio()))

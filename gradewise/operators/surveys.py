@@ -39,8 +39,10 @@ def score_decimal() -> Column:
     return F.when(F.array_min(F.array(*fits)), sum(terms[1:], terms[0]).try_cast(SCORE_TYPE))
 
 
-def scored(survey_rows: DataFrame) -> DataFrame:
-    """One row per survey row: seq, course, title, department, flipped instructor and score.
+def scored(survey_rows: DataFrame, instructor: Column | None = None) -> DataFrame:
+    """One row per survey row: seq, course, title, department, instructor and score.
+
+    The instructor is the flipped name unless another column is given.
 
     ``exact_score`` is the score as a decimal, which the averages sum without loss. It is null for
     shares beyond its range, from which ``score`` is computed in doubles.
@@ -52,7 +54,7 @@ def scored(survey_rows: DataFrame) -> DataFrame:
         na_to_null("subject_catalog").alias("course"),
         na_to_null("course_name").alias("title"),
         department_of("subject_catalog").alias("department"),
-        flip_name("instructor_name").alias("instructor"),
+        (flip_name("instructor_name") if instructor is None else instructor).alias("instructor"),
         F.coalesce(score.cast("double"), sum(terms[1:], terms[0])).alias("score"),
         score.alias("exact_score"))
 

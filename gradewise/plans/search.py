@@ -17,15 +17,20 @@ on grams returns every match and the substring test removes the rest.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.text import strip_unicode
 from gradewise.plans.catalog import COURSE_KEY, Catalog
+from gradewise.session import stored
 
 INDEX_COLUMNS = ["position", "type", "text", "id", "department"]
 MIN_QUERY_UNITS = 2
 GRAM = 3
+MOST_EDITS = 2
+LETTERS_PER_EDIT = 4
 
 
 def _cumulative_before(order_cols, partition=None):
@@ -133,6 +138,54 @@ def search_catalog(index: DataFrame, search_terms: DataFrame) -> DataFrame:
     return matched.select("search_text", *INDEX_COLUMNS)
 
 
+def _closest(searches: DataFrame, entries: DataFrame, distance: int) -> DataFrame:
+    """``_q`` and ``position`` of the entries with a part that ``distance`` edits turn ``_q`` into.
+
+    That many edits leave one of ``distance`` + 1 pieces of the search as it is, so only entries
+    with such a piece are compared. They are found by its first characters.
+    """
+    size = F.length("_q")
+    cuts = [F.floor(size * i / (distance + 1)).cast("int") for i in range(distance + 2)]
+    pieces = searches.select("_q", F.explode(F.array_distinct(F.array(
+        *[F.substring(F.col("_q"), a + 1, b - a) for a, b in zip(cuts, cuts[1:])]))).alias("_piece"))
+    grams = entries.select("position", "_upper", F.explode(F.array_union(
+        _grams(F.col("_upper"), GRAM - 1), _grams(F.col("_upper"), GRAM))).alias("_gram"))
+    near = (pieces.withColumn("_gram", F.substring("_piece", 1, GRAM)).join(grams, "_gram")
+            .where(F.col("_upper").contains(F.col("_piece")))
+            .select("_q", "position", "_upper").distinct())
+
+    def edits(start: F.Column) -> F.Column:
+        """-1 for every length of the part from ``start`` that is further away."""
+        return F.array(*[
+            F.levenshtein("_q", F.substring(F.col("_upper"), start, size + more), distance)
+            for more in range(-distance, distance + 1)])
+
+    starts = F.sequence(F.lit(1), F.length("_upper"))
+    return near.where(F.exists(starts, lambda s: F.array_max(edits(s)) >= 0)).select(
+        "_q", "position", F.lit(distance).cast("bigint").alias("distance"))
+
+
+def suggest_searches(index: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """For every typed text without a match, all entries that are closest to it.
+
+    The distance is the number of characters to insert, delete or replace before the text is part
+    of an entry, ignoring case and outer white space. One edit is allowed for every
+    ``LETTERS_PER_EDIT`` characters, and ``MOST_EDITS`` at most.
+    """
+    typed = search_terms.select("search_text").distinct()
+    found = search_catalog(index, search_terms).select("search_text")
+    missed = stored(typed.join(found, "search_text", "left_anti")
+                    .withColumn("_q", F.upper(strip_unicode("search_text"))), "missed-searches")
+    entries = index.select("position", F.upper("text").alias("_upper"))
+    open_, offers = missed.select("_q").distinct(), []
+    for distance in range(1, MOST_EDITS + 1):
+        open_ = open_.where(F.length("_q") >= LETTERS_PER_EDIT * distance)
+        offers.append(stored(_closest(open_, entries, distance), "offers"))
+        open_ = open_.join(offers[-1], "_q", "left_anti")
+    return (missed.join(reduce(DataFrame.unionByName, offers), "_q").join(index, "position")
+            .select("search_text", "distance", *INDEX_COLUMNS))
+
+
 def search_top_k(matches: DataFrame, k: int = 8) -> DataFrame:
     """The first ``k`` matches of each typed text in index order; rank 1 is what Enter opens."""
     order = Window.partitionBy("search_text").orderBy("position")
