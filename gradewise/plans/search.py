@@ -138,31 +138,40 @@ def search_catalog(index: DataFrame, search_terms: DataFrame) -> DataFrame:
     return matched.select("search_text", *INDEX_COLUMNS)
 
 
+def _fewest_edits(text: F.Column, parts: list[F.Column], most: int) -> F.Column:
+    """From ``text`` to the closest of ``parts``; null if all take more than ``most`` edits."""
+    return F.least(*[F.nullif(F.levenshtein(text, part, most), F.lit(-1)) for part in parts])
+
+
 def _closest(searches: DataFrame, entries: DataFrame, distance: int) -> DataFrame:
     """``_q`` and ``position`` of the entries with a part that ``distance`` edits turn ``_q`` into.
 
-    That many edits leave one of ``distance`` + 1 pieces of the search as it is, so only entries
-    with such a piece are compared. They are found by its first characters.
+    That many edits leave one of ``distance`` + 1 pieces of the search as it is. An entry is
+    compared only where it has such a piece, and only with what stands before and after it.
     """
     size = F.length("_q")
     cuts = [F.floor(size * i / (distance + 1)).cast("int") for i in range(distance + 2)]
-    pieces = searches.select("_q", F.explode(F.array_distinct(F.array(
-        *[F.substring(F.col("_q"), a + 1, b - a) for a, b in zip(cuts, cuts[1:])]))).alias("_piece"))
-    grams = entries.select("position", "_upper", F.explode(F.array_union(
-        _grams(F.col("_upper"), GRAM - 1), _grams(F.col("_upper"), GRAM))).alias("_gram"))
-    near = (pieces.withColumn("_gram", F.substring("_piece", 1, GRAM)).join(grams, "_gram")
-            .where(F.col("_upper").contains(F.col("_piece")))
-            .select("_q", "position", "_upper").distinct())
-
-    def edits(start: F.Column) -> F.Column:
-        """-1 for every length of the part from ``start`` that is further away."""
-        return F.array(*[
-            F.levenshtein("_q", F.substring(F.col("_upper"), start, size + more), distance)
-            for more in range(-distance, distance + 1)])
-
-    starts = F.sequence(F.lit(1), F.length("_upper"))
-    return near.where(F.exists(starts, lambda s: F.array_max(edits(s)) >= 0)).select(
-        "_q", "position", F.lit(distance).cast("bigint").alias("distance"))
+    pieces = searches.select("_q", F.explode(F.array(*[
+        F.struct(F.substring(F.col("_q"), F.lit(1), a).alias("before"),
+                 F.substring(F.col("_q"), a + 1, b - a).alias("piece"),
+                 F.substring(F.col("_q"), b + 1, size).alias("after"))
+        for a, b in zip(cuts, cuts[1:])])).alias("_p")).select("_q", "_p.*")
+    grams = entries.select("position", "_upper", F.explode(
+        F.sequence(F.lit(1), F.length("_upper"))).alias("_at"))
+    grams = grams.withColumn("_gram", F.explode(F.array(*[
+        F.substring(F.col("_upper"), F.col("_at"), F.lit(n)) for n in (GRAM - 1, GRAM)])))
+    end = F.col("_at") + F.length("piece")
+    changes = range(-distance, distance + 1)
+    left = F.substring(F.col("_upper"), F.lit(1), F.col("_at") - 1)
+    right = F.substring(F.col("_upper"), end, F.length("_upper"))
+    edits = (_fewest_edits(F.col("before"), [F.right(left, F.length("before") + n) for n in changes],
+                           distance)
+             + _fewest_edits(F.col("after"), [F.left(right, F.length("after") + n) for n in changes],
+                             distance))
+    return (pieces.withColumn("_gram", F.substring("piece", 1, GRAM)).join(grams, "_gram")
+            .where(F.substring(F.col("_upper"), F.col("_at"), F.length("piece")) == F.col("piece"))
+            .where(edits <= distance).select("_q", "position").distinct()
+            .withColumn("distance", F.lit(distance).cast("bigint")))
 
 
 def suggest_searches(index: DataFrame, search_terms: DataFrame) -> DataFrame:
@@ -176,7 +185,7 @@ def suggest_searches(index: DataFrame, search_terms: DataFrame) -> DataFrame:
     found = search_catalog(index, search_terms).select("search_text")
     missed = stored(typed.join(found, "search_text", "left_anti")
                     .withColumn("_q", F.upper(strip_unicode("search_text"))), "missed-searches")
-    entries = index.select("position", F.upper("text").alias("_upper"))
+    entries = index.select("position", F.upper("text").alias("_upper")).where("_upper != ''")
     open_, offers = missed.select("_q").distinct(), []
     for distance in range(1, MOST_EDITS + 1):
         open_ = open_.where(F.length("_q") >= LETTERS_PER_EDIT * distance)
