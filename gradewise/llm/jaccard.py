@@ -9,6 +9,10 @@ edges that keep linked documents connected.
 
 First every document of a block is compared with the owner alone, which links most near copies.
 Blocks are then multiplied only for documents that are still apart, and large ones are split.
+
+Texts are moved only for documents that may be similar by their sketches. A sketch tells for each
+slot whether an odd number of n-grams falls into it. Two sets differ in at least as many n-grams as
+their sketches differ in slots, so no link is lost.
 """
 
 from __future__ import annotations
@@ -47,18 +51,35 @@ def ngram_sets(block: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct(grams[inside], np.concatenate([[0], np.cumsum(count)]))
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """Per slot, whether an odd number of n-grams falls into it; about one slot an n-gram."""
+    slots = max(64, 1 << max(len(grams) - 1, 0).bit_length())
+    at = (grams & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=slots) & 1).astype(bool)).tobytes()
+
+
+def _folded(sketches: list[bytes], width: int) -> np.ndarray:
+    """One row per sketch, as it would be with ``8 * width`` slots, which is at most its own number."""
+    out = np.zeros((len(sketches), width // 8), np.uint64)
+    for i, sketch in enumerate(sketches):
+        out[i] = np.bitwise_xor.reduce(
+            np.frombuffer(sketch, np.uint64).reshape(-1, width // 8), axis=0)
+    return out
+
+
 def _signatures(texts: pa.Array, words: int) -> pa.Array:
-    """Size and hash of each text's set of n-grams."""
-    sizes, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    """Size, hash and sketch of each text's set of n-grams."""
+    sizes, sets, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
     for block in blocks_of(texts):
         grams, bounds = ngram_sets(block, words)
         n = np.diff(bounds)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
         sizes.append(n)
         sets.append(mix(total[bounds[1:]] - total[bounds[:-1]] + n.astype(np.uint64)))
+        sketches += [_sketch(grams[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
     return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sets).view(np.int64))],
-        ["n", "set"])
+        [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sets).view(np.int64)),
+         pa.array(sketches, pa.binary())], ["n", "set", "sketch"])
 
 
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
@@ -96,6 +117,10 @@ class _Threshold:
         """How many n-grams of a set of ``n`` any similar set shares at least one of."""
         return n - -(-self.share * n // 100) + 1
 
+    def may_link(self, differing: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """Whether sets with ``together`` n-grams can be similar if they differ in that many."""
+        return (100 + self.share) * differing <= (100 - self.share) * together
+
     def sizes_fit(self, a: Column, b: Column) -> Column:
         return (100 * F.least(a, b)) >= self.share * F.greatest(a, b)
 
@@ -140,6 +165,53 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, share: int) -> DataF
                   "similar-pairs")
 
 
+def _comparable(pairs: DataFrame, sketches: DataFrame, limit: _Threshold) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets that may be similar by their sketches."""
+
+    def possible(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+        a, b = (np.array(x.to_pylist(), object) for x in (a, b))
+        width = np.array([min(len(x), len(y)) for x, y in zip(a, b)], np.int64)
+        differing = np.zeros(len(a), np.int64)
+        for w in np.unique(width).tolist():
+            at = np.flatnonzero(width == w)
+            differing[at] = np.bitwise_count(_folded(a[at], w) ^ _folded(b[at], w)).sum(axis=1)
+        return pa.array(limit.may_link(differing, n_a.to_numpy() + n_b.to_numpy()))
+
+    a, b = (sketches.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"),
+                            F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    return stored(pairs.join(a, "a").join(b, "b").where(
+        F.arrow_udf(possible, "boolean")("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b"),
+        "comparable-pairs")
+
+
+def _with_partner(limit: _Threshold):
+    """The rows of one part of a block, or of two, that may be similar to a row of another component
+    by their sketches."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        low, high = (rows[c][0].as_py() for c in ("low", "high"))
+        part, group, n = (rows[c].to_numpy() for c in ("part", "component", "n"))
+        sketch = np.array(rows["sketch"].to_pylist(), object)
+        width = np.array([len(s) for s in sketch])
+        chosen = np.zeros(len(part), bool)
+        for w in np.unique(width).tolist():
+            # Similar sets differ too little in size for sketches further apart than this.
+            near = np.flatnonzero((width >= w) & (limit.share * width <= 200 * w))
+            folded = _folded(sketch[near], w)
+            right = np.flatnonzero(part[near] == high)
+            for i in np.flatnonzero(part[near] == low).tolist():
+                differing = np.bitwise_count(folded[right] ^ folded[i]).sum(axis=1, dtype=np.int64)
+                at = near[right]
+                fits = limit.may_link(differing, n[at] + n[near[i]]) & (group[at] != group[near[i]])
+                fits &= (width[at] == w) | (width[near[i]] == w)
+                chosen[at[fits]] = True
+                chosen[near[i]] |= fits.any()
+        return rows.select(["owner", "set", "component", "part", "low", "high"]).filter(
+            pa.array(chosen))
+
+    return choose
+
+
 def _product(words: int, share: int):
     """Similar sets within one part of a block, or between two, as edges of a forest."""
 
@@ -185,11 +257,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
     limit = _Threshold(share)
     signed = stored(docs.select(
         "doc_id", F.xxhash64("text").alias("same"),
-        F.arrow_udf(lambda t: _signatures(t, words), "struct<n: bigint, set: bigint>")("text")
-        .alias("s")).select("doc_id", "same", "s.*"), "signatures")
+        F.arrow_udf(lambda t: _signatures(t, words), "struct<n: bigint, set: bigint, sketch: binary>")(
+            "text").alias("s")).select("doc_id", "same", "s.*"), "signatures")
     sets = stored(signed.where("n > 0").groupBy("set").agg(
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "same")).alias("leader"), F.max("n").alias("n"))
-        .select("set", "leader.doc_id", "leader.same", "n"), "ngram-sets")
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "same")).alias("leader"), F.max("n").alias("n"),
+        F.any_value("sketch").alias("sketch"))
+        .select("set", "leader.doc_id", "leader.same", "n", "sketch"), "ngram-sets")
 
     # The rarest n-grams of every set: as many as two similar sets cannot both do without.
     frequency = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
@@ -222,11 +295,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
                                             F.count(F.lit(1)).alias("sets"))
                    .where("sets > 1").select("gram", "owner.set", "owner.n"), "ngram-owners")
     owned = owned.withColumnsRenamed({"set": "owner", "n": "owner_n"})
-    texts = _texts_of(sets, rare.join(owned, "gram", "left_semi"), docs)
     close = (rare.join(owned, "gram").where("set != owner")
              .where(limit.sizes_fit(F.col("n"), F.col("owner_n")))
              .select(F.col("owner").alias("a"), F.col("set").alias("b")).distinct())
-    first_links = _linked(close, texts, words, share)
+    close = _comparable(close, sets, limit)
+    ends = close.select(F.explode(F.array("a", "b")).alias("set"))
+    first_links = _linked(close, _texts_of(sets, ends, docs), words, share)
     groups = components(first_links, "a", "b").withColumnRenamed("node", "set")
 
     rare = rare.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -246,6 +320,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> D
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("owner", "set", "component", "part", F.least("part", "with").alias("low"),
                      F.greatest("part", "with").alias("high")))
+    dealt = stored(dealt.join(sets.select("set", "n", "sketch"), "set")
+                   .groupBy("owner", "low", "high").applyInArrow(_with_partner(limit), dealt.schema),
+                   "comparable-members")
+    texts = _texts_of(sets, dealt, docs)
     more_links = stored(dealt.join(texts, "set").groupBy("owner", "low", "high").applyInArrow(
         _product(words, share), "a bigint, b bigint"), "block-links")
 

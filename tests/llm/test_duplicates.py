@@ -3,6 +3,7 @@
 import hashlib
 from itertools import combinations
 
+import numpy as np
 import pytest
 from made_texts import WORD, corpus, prose
 
@@ -90,3 +91,16 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = spark.createDataFrame(links, "x bigint, y bigint")
     got = {r.node: r.component for r in components(edges, "x", "y").collect()}
     assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 63, 64, 65, 500, 3000):
+        grams = rng.integers(0, 2**64, size, dtype=np.uint64)
+        for kept, added in ((size, 0), (size * 9 // 10, size // 10), (size // 2, size), (0, 70)):
+            other = np.append(grams[:kept], rng.integers(0, 2**64, added, dtype=np.uint64))
+            a, b = jaccard._sketch(grams), jaccard._sketch(other)
+            width = min(len(a), len(b))
+            differing = np.bitwise_count(jaccard._folded([a], width) ^ jaccard._folded([b], width)).sum()
+            assert differing <= size - kept + added
+            assert differing > 0 or size - kept + added != 1
