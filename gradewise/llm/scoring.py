@@ -8,7 +8,8 @@ Every word and every pair of neighbours is counted exactly, so the models grow w
 no machine holds them whole. Texts are handled in blocks. A block states how often it has each of
 its words and pairs; the statements are dealt by hash into buckets, a bucket adds them up, and
 every block gets back what the others have of its own words and pairs, mostly nothing. A frequent
-pair is thus moved once for each block, not once for each document.
+pair is thus moved once for each block, not once for each document. A bucket covers a range of
+hashes that holds about as many keys as one block, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +26,36 @@ from pyspark.sql import types as T
 
 from gradewise.llm.texts import blocks_of, hash_block, mix, owners, stored
 
-_BLOCK_BYTES = 4 << 20
-_BLOCKS_PER_BUCKET = 4
+_BLOCK_BYTES = 8 << 20
+_KEY_BITS = 56
 _PAIR_STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_WEIGHT = 0.6
 _ADDED = 0.5
 
 
 def _pack(values: np.ndarray, width: int = 4) -> bytes:
-    """Numbers of ``width`` bytes with their lowest bytes first, then the next ones: small ones
-    compress."""
-    return values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    """Compressed numbers of ``width`` bytes: their lowest bytes first, then the next ones."""
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(data: bytes, width: int = 4) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
     return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Hashes as differences, which are small where the hashes are in order."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)), 8)
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, 8)).astype(np.uint64)
+
+
 def _coded(docs: DataFrame) -> DataFrame:
     """One row per block of texts: the ids and word counts of its documents, its distinct words as
-    hashes, and the place of every word of its texts among them."""
+    hashes, the most frequent first, and the place of every word of its texts among them."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -52,12 +63,15 @@ def _coded(docs: DataFrame) -> DataFrame:
             at = 0
             for block in blocks_of(batch.column(1), _BLOCK_BYTES):
                 hashes, bounds = hash_block(block)
-                words, places = np.unique(hashes, return_inverse=True)
+                words, places, times = np.unique(hashes, return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
                 ids = batch.column(0).slice(at, len(block))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays([0, len(block)], ids),
                      pa.array([np.diff(bounds)], pa.list_(pa.int32())),
-                     pa.array([words.tobytes()]), pa.array([_pack(places)])],
+                     pa.array([_pack_keys(words[order])]), pa.array([_pack(rank[places])])],
                     ["block", "doc_ids", "lengths", "words", "places"])
                 number += 1
                 at += len(block)
@@ -73,12 +87,12 @@ def _coded(docs: DataFrame) -> DataFrame:
 class _Block:
     """The words and word pairs of one row of ``_coded``.
 
-    ``keys`` are the hashes of its distinct words, then of its distinct pairs; ``order`` sorts them
-    by bucket and value, and bucket ``i`` has those from ``cuts[i]`` to ``cuts[i + 1]``.
+    ``keys`` are the hashes of its distinct words, which are odd, then of its distinct pairs, which
+    are even; ``order`` sorts them, and bucket ``i`` has those from ``cuts[i]`` to ``cuts[i + 1]``.
     """
 
     def __init__(self, row: dict, buckets: int):
-        words = np.frombuffer(row["words"], np.uint64)
+        words = _unpack_keys(row["words"])
         self.places = _unpack(row["places"])
         self.bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
         self.owner = owners(self.bounds)
@@ -90,10 +104,13 @@ class _Block:
         pairs, self.pair = np.unique(self.places[ends - 1] * self.n_words + self.places[ends],
                                      return_inverse=True)
         self.first, second = np.divmod(pairs, max(self.n_words, 1))
-        self.keys = np.concatenate([words, mix(words[self.first] * _PAIR_STEP + words[second])])
-        bucket = (self.keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        self.order = np.lexsort((self.keys, bucket))
-        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+        spare = np.uint64(64 - _KEY_BITS)
+        self.keys = np.concatenate([
+            words >> spare | np.uint64(1),
+            mix(words[self.first] * _PAIR_STEP + words[second]) >> spare & ~np.uint64(1)])
+        self.order = np.argsort(self.keys)
+        edges = [(i << _KEY_BITS) // buckets for i in range(buckets + 1)]
+        self.cuts = np.searchsorted(self.keys[self.order], np.array(edges, np.uint64))
 
         self.chosen = np.zeros(len(row["lengths"]), bool)
         self.chosen[row["good"] or []] = True
@@ -119,7 +136,8 @@ class _Block:
 
 def _elsewhere(coded: DataFrame, buckets: int) -> DataFrame:
     """How often other blocks have every key of a block, in the target and in the whole corpus: one
-    row per ``block`` and ``bucket``, in the order of the block's keys."""
+    row per ``block`` and ``bucket``, in the order of the block's keys. ``words`` adds up to the
+    number of distinct words."""
 
     def state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,29 +150,30 @@ def _elsewhere(coded: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b for b, _, _ in spans], pa.int32()),
                      pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([_pack(np.diff(keys[a:e], prepend=np.uint64(0)), 8)
-                               for _, a, e in spans], pa.binary()),
+                     pa.array([_pack_keys(keys[a:e]) for _, a, e in spans], pa.binary()),
                      *[pa.array([_pack(c[a:e]) for _, a, e in spans], pa.binary())
                        for c in columns]],
                     ["bucket", "block", "keys", "target", "background"])
 
     def add_up(stated: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(k, 8)) for k in stated["keys"].to_pylist()]
+        keys = [_unpack_keys(k) for k in stated["keys"].to_pylist()]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        at = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        known, at = np.unique(np.concatenate(keys), return_inverse=True)
+        words = np.zeros(len(keys), np.int64)
+        words[0] = np.count_nonzero(known & np.uint64(1))
         sums = []
         for name in ("target", "background"):
             own = np.concatenate([_unpack(c) for c in stated[name].to_pylist()])
             others = np.bincount(at, own).astype(np.int64)[at] - own
             sums.append(pa.array([_pack(c, 8) for c in np.split(others, cuts)], pa.binary()))
-        return pa.table([stated["block"], stated["bucket"], *sums],
-                        ["block", "bucket", "target", "background"])
+        return pa.table([stated["block"], stated["bucket"], pa.array(words), *sums],
+                        ["block", "bucket", "words", "target", "background"])
 
-    return (coded.select("block", "lengths", "words", "places", "good")
-            .mapInArrow(state, "bucket int, block bigint, keys binary, target binary, "
-                               "background binary")
-            .groupBy("bucket").applyInArrow(
-                add_up, "block bigint, bucket int, target binary, background binary"))
+    stated = coded.select("block", "lengths", "words", "places", "good").mapInArrow(
+        state, "bucket int, block bigint, keys binary, target binary, background binary")
+    return stored(stated.groupBy("bucket").applyInArrow(
+        add_up, "block bigint, bucket int, words bigint, target binary, background binary"),
+        "counts-elsewhere")
 
 
 def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -163,7 +182,8 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     The background model counts all of ``docs``, the target model those whose ``doc_id`` is in
     ``target``. Losses are mean negative log probabilities per word; ``score`` is target minus
     background, so the lower, the closer to the target. A text without words has null losses and
-    score. Words and pairs are told apart by 64-bit hashes.
+    score. Repeated rows count and are scored each on their own. Words and pairs are
+    told apart by 56-bit hashes.
     """
     coded = _coded(docs)
     listed = coded.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths"))).select(
@@ -172,16 +192,11 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
                   .groupBy("block").agg(F.collect_list("pos").alias("good"), F.sum("n").alias("n")),
                   "target-texts")
 
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in batch.column(0):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(words.as_py(), np.int64))], ["word"])
-
-    vocabulary = coded.select("words").mapInArrow(words_of, "word bigint").distinct().count()
     totals = [good.agg(F.sum("n")).first()[0] or 0, listed.agg(F.sum("n")).first()[0] or 0]
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                  coded.count() // _BLOCKS_PER_BUCKET)
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), coded.count())
+    marked = coded.join(good.select("block", "good"), "block", "left")
+    elsewhere = _elsewhere(marked, buckets)
+    vocabulary = elsewhere.agg(F.sum("words")).first()[0] or 0
 
     def score(counted: pa.Table, texts: pa.Table) -> pa.Table:
         row = texts.select(["lengths", "words", "places", "good"]).to_pylist()[0]
@@ -203,6 +218,5 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         T.StructField("doc_id", docs.schema["doc_id"].dataType),
         T.StructField("n_words", T.LongType()),
         *[T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score")]])
-    marked = coded.join(good.select("block", "good"), "block", "left")
-    return (_elsewhere(marked, buckets).groupBy("block")
+    return (elsewhere.drop("words").groupBy("block")
             .cogroup(marked.groupBy("block")).applyInArrow(score, schema))
