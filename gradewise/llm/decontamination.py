@@ -9,6 +9,7 @@ operations.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import ahocorasick
@@ -23,12 +24,18 @@ def normal(text: str | None) -> str:
     return f" {' '.join(words)} " if words else ""
 
 
+#: Shorter items occur in texts that have nothing to do with them.
+LEAST_WORDS = 5
+
+
 class Item:
     """One benchmark item: its edit budget, its pieces and its distance function."""
 
     def __init__(self, item_id: int | None, text: str, edit_rate: float):
         self.item_id, self.text = item_id, text
         self.budget = int(len(text) * edit_rate)
+        self.longest = (len(text) + self.budget if len(text.split()) < LEAST_WORDS
+                        else math.inf)  # the longest text that the item can count in
         cuts = [i * len(text) // (self.budget + 1) for i in range(self.budget + 2)]
         self.pieces = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.masks: dict[str, int] = defaultdict(int)
@@ -77,6 +84,8 @@ class Searcher:
         for end, (length, where) in self.automaton.iter(text):
             for i, offset in where:
                 item = self.items[i]
+                if len(text) > item.longest:
+                    continue
                 start = max(end + 1 - length - offset - item.budget, 0)
                 stop = start + len(item.text) + 2 * item.budget
                 own = spans[i]
@@ -114,7 +123,8 @@ def leaked_items(text: Column | str, benchmark: DataFrame, edit_rate: float = 0.
     """The benchmark items in a text column: ``array<struct<item_id, distance>>``.
 
     An item counts when some part of the text is within ``edit_rate`` edits per character of it,
-    after lower-casing and joining words by single spaces. Null or empty texts and items match
+    after lower-casing and joining words by single spaces. An item of fewer than ``LEAST_WORDS``
+    words counts only in a text that holds nothing else. Null or empty texts and items match
     nothing. The benchmark is the query set: it is read block by block, and every block gets an
     automaton of its own, so the memory of a task depends on ``block_chars`` alone.
     """
@@ -138,7 +148,8 @@ def leaked_items(text: Column | str, benchmark: DataFrame, edit_rate: float = 0.
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06) -> DataFrame:
-    """One row per document and benchmark item in it: ``doc_id``, ``item_id``, ``distance``."""
+    """One row per document and benchmark item in it: ``doc_id``, ``item_id``, ``distance``.
+    Repeated rows of either table each give rows of their own."""
     return (docs.select("doc_id", leaked_items("text", benchmark, edit_rate).alias("leaks"))
             .select("doc_id", F.inline("leaks")))
 

@@ -1,24 +1,28 @@
 """Quality rules whose thresholds follow each language and source.
 
 Fixed cut-offs misjudge corpora: a share of symbols that is junk in prose is ordinary in tables.
-Here the documents of each (language, source) say themselves what is ordinary. Mergeable quantile
-sketches summarise every measure per group; sketches of small groups are merged up to their
-language, and to the whole corpus. A document is rejected when a measure lies far outside its
-group's middle half.
+Here the documents of each (language, source) say themselves what is ordinary. Quantile sketches
+summarise every measure per group: counts of its values in steps of one percent, which merge by
+addition and come out alike however the rows are spread. The fewer documents a group has, the more
+its language counts for it, and so on up to the whole corpus. A document is rejected when a measure
+lies far outside its group's middle half.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.texts import blocks_of, hash_block, owners, stored, windows
 
 SYMBOLS = b"#*$%&|<>"
 _WINDOW = 5
-_SKETCH_K = 1024
+_STEP = math.log(1.01)  # a sketch tells values apart that differ by more than one percent
+_LEAST_VALUE = 1e-3     # and by more than one percent of this
 
 #: Measure: (numerator, denominator, least distance from the middle half that counts as far).
 #: The least distance keeps groups in which nearly every document has the same value from
@@ -66,25 +70,62 @@ def measures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in table.T], list(_COUNTS))
 
 
-def _fences(groups: DataFrame, reach: float) -> list:
-    out = []
+def _quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per group of ``keys``: its number of documents and the quartiles of every rate, in columns
+    that start with ``name``."""
+    group = Window.partitionBy(*keys, "rate")
+    placed = (sketches.groupBy(*keys, "rate", "step").agg(F.sum("n").alias("n"))
+              .withColumns({"upto": F.sum("n").over(group.orderBy("step")),
+                            "total": F.sum("n").over(group)}))
+
+    def quartile(i: int, part: int) -> Column:
+        reached = (F.col("rate") == i) & (4 * F.col("upto") >= part * F.col("total"))
+        return F.expm1(F.min(F.when(reached, F.col("step"))) * _STEP) * _LEAST_VALUE
+
+    return (placed.groupBy(*keys).agg(
+        F.max("total").alias(f"{name}_n"),
+        *[quartile(i, part).alias(f"{name}_{rate}_{part}")
+          for i, rate in enumerate(RATES) for part in (1, 3)]).where(f"{name}_n > 0"))
+
+
+def _thresholds(passed: DataFrame, reach: float, half_weight: int) -> DataFrame:
+    """The least and the most ordinary value of every rate, per ``lang`` and ``source``."""
+    steps = F.array(*[F.round(F.log1p(F.col(r) / _LEAST_VALUE) / _STEP).cast("int")
+                      for r in RATES])
+    sketches = stored(passed.select("lang", "source", F.posexplode(steps).alias("rate", "step"))
+                      .groupBy("lang", "source", "rate", "step").agg(F.count("*").alias("n")),
+                      "quality-sketches")
+    by_lang = _quartiles(sketches, ["lang"], "lang").withColumnRenamed("lang", "of_lang")
+    groups = (_quartiles(sketches, ["lang", "source"], "own")
+              .join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
+              .join(F.broadcast(_quartiles(sketches, [], "all")), F.lit(True)))  # one row at most
+
+    def blended(rate: str, part: int) -> Column:
+        value = F.col(f"all_{rate}_{part}")
+        for level in ("lang", "own"):
+            n = F.col(f"{level}_n")
+            value = (n * F.col(f"{level}_{rate}_{part}") + half_weight * value) / (n + half_weight)
+        return value
+
+    fences = []
     for rate, (_, _, least) in RATES.items():
-        low, high = (F.expr(f"kll_sketch_get_quantile_double(_{rate}, {q}D)") for q in (.25, .75))
+        low, high = blended(rate, 1), blended(rate, 3)
         width = F.greatest(reach * (high - low), F.lit(least))
-        out += [(low - width).alias(f"{rate}_least"), (high + width).alias(f"{rate}_most")]
-    return out
+        fences += [(low - width).alias(f"{rate}_least"), (high + width).alias(f"{rate}_most")]
+    return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *fences)
 
 
-def judge_quality(docs: DataFrame, reach: float = 3.0, min_documents: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, reach: float = 3.0, half_weight: int = 200) -> DataFrame:
     """One row per document: its measures, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored.
     ``base_failed`` marks texts under ten words or with more than a fifth of their words in
     repeated windows. Of the others, ``kept`` is true when every rate lies within ``reach``
-    widths of the middle half of its group. A group is a (lang, source) with at least
-    ``min_documents`` documents that pass the base rules, else the language, else the corpus;
-    null is a value like any other. A null or empty text has no words and fails. Repeated rows
-    are judged each on its own.
+    widths of the middle half of its group, the documents of its (lang, source) that pass the base
+    rules. The quartiles of a group with ``half_weight`` documents are halfway between its own and
+    those of its language, which lean on the whole corpus in the same way. Null is a value like any
+    other. A null or empty text has no words and fails. Repeated rows are judged each on its own.
+    The thresholds are null where no document of a group passes the base rules.
     """
     measure = F.arrow_udf(measures, "struct<" + ", ".join(f"{c}: bigint" for c in _COUNTS) + ">")
     measured = stored(
@@ -94,33 +135,12 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_documents: int = 200)
     measured = measured.withColumns(
         {"base_failed": failed} | {rate: F.col(a) / F.greatest(F.col(b), F.lit(1))
                                    for rate, (a, b, _) in RATES.items()})
-    sketches = (measured.where(~F.col("base_failed")).groupBy("lang", "source")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     *[F.expr(f"kll_sketch_agg_double({r}, {_SKETCH_K})").alias(f"_{r}")
-                       for r in RATES]))
-    merged = [F.sum("n").alias("n"),
-              *[F.expr(f"kll_merge_agg_double(_{r})").alias(f"_{r}") for r in RATES]]
-    names = [f"{r}_{side}" for r in RATES for side in ("least", "most")]
-
-    def level(groups: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return groups.select(*[F.col(k).alias(f"{name}_{k}") for k in keys],
-                             (F.col("n") >= min_documents).alias(f"{name}_enough"),
-                             F.struct(*_fences(groups, reach)).alias(name))
-
-    own = level(sketches, ["lang", "source"], "own")
-    by_lang = level(sketches.groupBy("lang").agg(*merged), ["lang"], "by_lang")
-    overall = level(sketches.agg(*merged).where("n > 0"), [], "overall")
-    joined = (measured
-              .join(own, F.col("lang").eqNullSafe(F.col("own_lang"))
-                    & F.col("source").eqNullSafe(F.col("own_source")), "left")
-              .join(by_lang, F.col("lang").eqNullSafe(F.col("by_lang_lang")), "left")
-              .join(F.broadcast(overall), F.lit(True), "left"))  # one row at most
-    fence = F.when(F.col("own_enough"), F.col("own")).when(
-        F.col("by_lang_enough"), F.col("by_lang")).otherwise(F.col("overall"))
+    thresholds = _thresholds(measured.where(~F.col("base_failed")), reach, half_weight)
+    joined = measured.join(thresholds, F.col("lang").eqNullSafe(F.col("of_lang"))
+                           & F.col("source").eqNullSafe(F.col("of_source")), "left")
     ordinary = F.lit(True)
     for rate in RATES:
-        ordinary &= F.col(rate).between(F.col(f"f.{rate}_least"), F.col(f"f.{rate}_most"))
-    return (joined.withColumn("f", fence)
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(ordinary, F.lit(True)))
+        ordinary &= F.col(rate).between(F.col(f"{rate}_least"), F.col(f"{rate}_most"))
+    return (joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(ordinary, F.lit(True)))
             .select("doc_id", *_COUNTS, "base_failed", "kept", *RATES,
-                    *[F.col(f"f.{n}").alias(n) for n in names]))
+                    *[f"{rate}_{side}" for rate in RATES for side in ("least", "most")]))

@@ -33,12 +33,15 @@ _HEX_ONLY = re.compile(r"[0-9A-Fa-f]+")
 #: Least bits per character of a window, by the character class of the run it lies in.
 LEAST_BITS = {"entropy_hex": 3.0, "entropy_base64": 3.9}
 
-#: Runs that look random and are not secret.
+#: Public formats that look random. They are cut out of a run wherever they stand in it.
+FORMATS = (
+    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # UUID
+    r"sha(?:256|384|512)-[A-Za-z0-9+/]+=*",                    # integrity digest of a web resource
+)
+#: What is left of a run is harmless if one of these fits the whole of it.
 ALLOWED = (
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # UUID
-    r"sha(256|384|512)-[A-Za-z0-9+/]+=*",                    # integrity digest of a web resource
-    r"[A-Za-z_/=+-]+",                                       # letters only: long or joined words
-    r"[0-9_/=+-]+",                                          # digits only: numbers, dates, rulers
+    # Words and numbers, joined as in paths, names and dates; a short word may end in digits.
+    r"[_/=+-]*(?:(?:[A-Za-z]+|[0-9]+|[A-Za-z]{1,12}[0-9]{1,4})(?:[_/=+-]+|$))+",
     r"(?i:.*(example|sample|dummy|placeholder).*)",          # documented stand-ins
 )
 
@@ -80,7 +83,7 @@ def uncovered(start: int, end: int, spans: list[tuple[int, int, int]]) -> Iterat
         yield start, end
 
 
-def find_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
+def find_in(text: str, formats: re.Pattern, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """Spans ``(start, kind, end)`` of one text in code points, ``kind`` indexing ``KINDS``."""
     spans = [(m.start(), 0, m.end()) for m in _ASSIGNMENT.finditer(text)
              if m.end(2) - m.start(2) >= 12]
@@ -88,30 +91,34 @@ def find_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(spans)
     for m in _CANDIDATE.finditer(text):
-        run = m[0]
-        if allowed.fullmatch(run):
-            continue
-        kind = "entropy_hex" if _HEX_ONLY.fullmatch(run) else "entropy_base64"
-        for a, b in varied_parts(run, LEAST_BITS[kind]):
-            spans += [(s, KINDS.index(kind), e)
-                      for s, e in uncovered(a + m.start(), b + m.start(), known)]
+        public = [(f.start(), 0, f.end()) for f in formats.finditer(text, *m.span())]
+        for start, end in uncovered(*m.span(), public):
+            run = text[start:end]
+            if len(run) < WINDOW or allowed.fullmatch(run):
+                continue
+            kind = "entropy_hex" if _HEX_ONLY.fullmatch(run) else "entropy_base64"
+            for a, b in varied_parts(run, LEAST_BITS[kind]):
+                spans += [(s, KINDS.index(kind), e)
+                          for s, e in uncovered(a + start, b + start, known)]
     return sorted(spans)
 
 
-def secret_spans(text: Column | str, allowed: tuple[str, ...] = ALLOWED) -> Column:
+def secret_spans(text: Column | str, allowed: tuple[str, ...] = ALLOWED,
+                 formats: tuple[str, ...] = FORMATS) -> Column:
     """The secrets of a text column: ``array<struct<kind, start, end>>``, ordered by start.
 
     Offsets count code points, the end is exclusive. Spans of one pattern kind never overlap;
-    entropy spans hold only what no pattern matched. A null or empty text has none. A
-    candidate run is suppressed when an ``allowed`` pattern fits the whole of it.
+    entropy spans hold only what no pattern matched. A null or empty text has none. Whatever has
+    one of the ``formats`` is cut out of a candidate run, and each part left is suppressed when an
+    ``allowed`` pattern fits the whole of it.
     """
     suppressed = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
+    public = rf"(?<![A-Za-z0-9])(?:{'|'.join(formats) or '(?!)'})(?![A-Za-z0-9])"
 
     def scan(texts: pa.Array) -> pa.Array:
-        known = re.compile(suppressed)
-        out = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_in(t.as_py() or "",
-                                                                               known)]
-               for t in texts]
+        patterns = re.compile(public), re.compile(suppressed)
+        out = [[{"kind": KINDS[k], "start": a, "end": b}
+                for a, k, b in find_in(t.as_py() or "", *patterns)] for t in texts]
         return pa.array(out, pa.list_(pa.struct(
             [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.operators.ordering import number_rows
@@ -40,12 +40,11 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(df: DataFrame, column: str) -> Column:
-    """An order-preserving number: strings count by their first seven bytes."""
-    if df.schema[column].dataType.typeName() == "string":
-        start = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _ranked(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each string of ``column`` replaced by its rank among the distinct strings."""
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    ranks = number_rows(values, [column], "rank")
+    return rows.join(ranks, column, "left").withColumn(column, F.col("rank")).drop("rank")
 
 
 def assign_shards(docs: DataFrame, dimensions: list[str], shards: int,
@@ -55,15 +54,22 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int,
     Rows follow the curve through ``size`` and the given ``dimensions``; the run is cut into
     ``shards`` parts whose row counts differ by one at most, and ``slot`` numbers each part from
     0. ``size`` is 8 plus the UTF-8 bytes of the text. Equal texts take the place of the one with
-    the smallest ``doc_id``, so they lie side by side. A null value sorts before all others, a
+    the smallest ``doc_id``, so they lie side by side. Strings are placed by their rank among all
+    values, so a common start does not matter. A null value sorts before all others, a
     null text counts as empty. Repeated rows each get a slot.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same"),
-        F.struct(F.octet_length(text).cast("double").alias("_size"),
-                 *[_number(docs, c).alias(f"_{i}") for i, c in enumerate(dimensions)]).alias("at"))
+        *[F.col(c).alias(f"_{i}") for i, c in enumerate(dimensions)])
+    for i, c in enumerate(dimensions):
+        if docs.schema[c].dataType.typeName() == "string":
+            rows = _ranked(rows, f"_{i}")
+    rows = rows.select(
+        "doc_id", "size", "text_crc32", "same",
+        F.struct(F.col("size").cast("double").alias("_size"),
+                 *[F.col(f"_{i}").cast("double") for i in range(len(dimensions))]).alias("at"))
     axes = rows.schema["at"].dataType.names
     shares = [i / 2**bits for i in range(1, 2**bits)]
     edges = rows.agg(*[F.percentile_approx(f"at.{a}", shares, 10_000).alias(a)
@@ -73,8 +79,8 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int,
     def place(at: pa.Array) -> pa.Array:
         columns = [at.field(i).to_numpy(zero_copy_only=False)
                    for i in range(len(cuts))]
-        # A null arrives as NaN.
-        steps = [np.where(np.isnan(c), 0, np.searchsorted(e, c, "right"))
+        # A null arrives as NaN. A frequent value spans several ranges and counts as the middle one.
+        steps = [np.where(np.isnan(c), 0, (np.searchsorted(e, c) + np.searchsorted(e, c, "right")) // 2)
                  for c, e in zip(columns, cuts)]
         return pa.array(hilbert_index(np.stack(steps, 1), bits))
 
