@@ -112,7 +112,7 @@ def _thresholds(passed: DataFrame, reach: float, half_weight: int) -> DataFrame:
         low, high = blended(rate, 1), blended(rate, 3)
         width = F.greatest(reach * (high - low), F.lit(least))
         fences += [(low - width).alias(f"{rate}_least"), (high + width).alias(f"{rate}_most")]
-    return groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *fences)
+    return groups.select("of_lang", F.col("source").alias("of_source"), *fences)
 
 
 def judge_quality(docs: DataFrame, reach: float = 3.0, half_weight: int = 200) -> DataFrame:

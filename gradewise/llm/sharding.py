@@ -80,7 +80,8 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int,
         columns = [at.field(i).to_numpy(zero_copy_only=False)
                    for i in range(len(cuts))]
         # A null arrives as NaN. A frequent value spans several ranges and counts as the middle one.
-        steps = [np.where(np.isnan(c), 0, (np.searchsorted(e, c) + np.searchsorted(e, c, "right")) // 2)
+        steps = [np.where(np.isnan(c), 0,
+                          (np.searchsorted(e, c) + np.searchsorted(e, c, "right")) // 2)
                  for c, e in zip(columns, cuts)]
         return pa.array(hilbert_index(np.stack(steps, 1), bits))
 
