@@ -10,9 +10,12 @@ pattern.
 
 Matching a typed text against entry texts is a substring test. Instead of testing every
 (search, entry) pair, both sides are keyed by character n-grams: every entry is indexed under
-each of its 1-, 2- and 3-grams, and each search is routed to its rarest gram of length
-min(3, length). Any entry that contains the search also contains that gram, so the equi-join
-on grams returns every match and the substring test removes the rest.
+each of its 1-, 2-, 3- and 6-grams, and each search is routed to its rarest gram of the greatest
+of these lengths that fits into it. Any entry that contains the search also contains that gram, so
+the equi-join on grams returns every match and the substring test removes the rest.
+
+The n-grams of a small index file take many times its size. Spark plans by the size of the file, so
+their joins ask for a sort-merge join; the n-grams are then never gathered on the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +31,9 @@ from gradewise.session import stored
 
 INDEX_COLUMNS = ["position", "type", "text", "id", "department"]
 MIN_QUERY_UNITS = 2
-GRAM = 3
+# The lengths of the indexed n-grams. Long ones are in few entries, so few need the substring test.
+GRAMS = (1, 2, 3, 6)
+PIECE_GRAMS = GRAMS[1:]
 MOST_EDITS = 2
 LETTERS_PER_EDIT = 4
 
@@ -103,7 +108,7 @@ def utf16_length(c: F.Column) -> F.Column:
     return F.length(c) + F.length(F.regexp_replace(c, "[^\\x{10000}-\\x{10FFFF}]", ""))
 
 
-def _grams(text: F.Column, n: int) -> F.Column:
+def _grams(text: F.Column, n: int | F.Column) -> F.Column:
     """The distinct n-grams (in code points) of ``text``."""
     grams = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1),
                         lambda i: F.substring(text, i, n))
@@ -117,23 +122,22 @@ def search_catalog(index: DataFrame, search_terms: DataFrame) -> DataFrame:
     entries = index.withColumn("_upper", F.upper("text"))
     grams = entries.select(
         "position", F.explode(F.flatten(F.array(
-            *[_grams(F.col("_upper"), n) for n in range(1, GRAM + 1)]))).alias("_gram"))
+            *[_grams(F.col("_upper"), n) for n in GRAMS]))).alias("_gram"))
+    # No search is a single character of one byte.
+    grams = grams.where(F.octet_length("_gram") >= MIN_QUERY_UNITS)
     freq = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
 
     searches = (search_terms.select("search_text").distinct()
                 .withColumn("_q", F.upper(strip_unicode("search_text")))
                 .where(utf16_length(F.col("_q")) >= MIN_QUERY_UNITS))
-    q_grams = searches.select(
-        "search_text", "_q",
-        F.explode(_grams(F.col("_q"), GRAM)).alias("_gram"))
-    short = searches.where(F.length("_q") < GRAM).select(
-        "search_text", "_q", F.col("_q").alias("_gram"))
-    q_grams = q_grams.where(F.length("_q") >= GRAM).unionByName(short)
-    routed = (q_grams.join(freq, "_gram", "left")
+    longest = F.greatest(*[F.when(F.length("_q") >= n, n).otherwise(GRAMS[0]) for n in GRAMS])
+    q_grams = searches.select("search_text", "_q",
+                              F.explode(_grams(F.col("_q"), longest)).alias("_gram"))
+    routed = (q_grams.join(freq.hint("merge"), "_gram", "left")
               .groupBy("search_text", "_q")
               .agg(F.min_by("_gram", F.coalesce("_freq", F.lit(0))).alias("_gram")))
-    candidates = routed.join(grams, "_gram")
-    matched = (candidates.join(entries, "position")
+    candidates = routed.join(grams.hint("merge"), "_gram").select("search_text", "_q", "position")
+    matched = (candidates.join(entries.hint("merge"), "position")
                .where(F.col("_upper").contains(F.col("_q"))))
     return matched.select("search_text", *INDEX_COLUMNS)
 
@@ -158,8 +162,8 @@ def _closest(searches: DataFrame, entries: DataFrame, distance: int) -> DataFram
         for a, b in zip(cuts, cuts[1:])])).alias("_p")).select("_q", "_p.*")
     grams = entries.select("position", "_upper", F.explode(
         F.sequence(F.lit(1), F.length("_upper"))).alias("_at"))
-    grams = grams.withColumn("_gram", F.explode(F.array(*[
-        F.substring(F.col("_upper"), F.col("_at"), F.lit(n)) for n in (GRAM - 1, GRAM)])))
+    grams = grams.withColumn("_gram", F.explode(F.array_distinct(F.array(*[
+        F.substring(F.col("_upper"), F.col("_at"), F.lit(n)) for n in PIECE_GRAMS]))))
     end = F.col("_at") + F.length("piece")
     changes = range(-distance, distance + 1)
     left = F.substring(F.col("_upper"), F.lit(1), F.col("_at") - 1)
@@ -168,7 +172,10 @@ def _closest(searches: DataFrame, entries: DataFrame, distance: int) -> DataFram
                            distance)
              + _fewest_edits(F.col("after"), [F.left(right, F.length("after") + n) for n in changes],
                              distance))
-    return (pieces.withColumn("_gram", F.substring("piece", 1, GRAM)).join(grams, "_gram")
+    longest = F.greatest(*[F.when(F.length("piece") >= n, n).otherwise(PIECE_GRAMS[0])
+                           for n in PIECE_GRAMS])
+    return (pieces.withColumn("_gram", F.substring("piece", F.lit(1), longest))
+            .join(grams, "_gram")
             .where(F.substring(F.col("_upper"), F.col("_at"), F.length("piece")) == F.col("piece"))
             .where(edits <= distance).select("_q", "position").distinct()
             .withColumn("distance", F.lit(distance).cast("bigint")))

@@ -5,6 +5,9 @@ import contextlib
 import io
 
 from gradewise import jobs
+from gradewise.plans import search
+from gradewise.session import stored
+from gradewise.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -31,3 +34,15 @@ def test_derived_tables_read_only_stored_bases(spark, sf001):
         text = plan_text(df)
         assert "grade_measures.parquet" not in text and "survey_rows.parquet" not in text
         assert "EvalPython" not in text
+
+
+def small_index(spark):
+    return stored(spark.createDataFrame(
+        [(1, "Instructor", "Jan Doe", "Jan Doe", None)],
+        "position bigint, type string, text string, id string, department string"), "index")
+
+
+def test_searches_never_gather_the_ngrams(spark, sf001):
+    """An index file is small, but its n-grams are not: they must not be broadcast."""
+    found = search.search_catalog(small_index(spark), Tables(spark, sf001).search_terms)
+    assert "SortMergeJoin" in plan_text(found) and "Broadcast" not in plan_text(found)
