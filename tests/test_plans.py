@@ -45,4 +45,5 @@ def small_index(spark):
 def test_searches_never_gather_the_ngrams(spark, sf001):
     """An index file is small, but its n-grams are not: they must not be broadcast."""
     found = search.search_catalog(small_index(spark), Tables(spark, sf001).search_terms)
-    assert "SortMergeJoin" in plan_text(found) and "Broadcast" not in plan_text(found)
+    for df in (found, search.search_top_k(found)):
+        assert "SortMergeJoin" in plan_text(df) and "Broadcast" not in plan_text(df)
