@@ -175,7 +175,7 @@ def _closest(searches: DataFrame, entries: DataFrame, distance: int) -> DataFram
     longest = F.greatest(*[F.when(F.length("piece") >= n, n).otherwise(PIECE_GRAMS[0])
                            for n in PIECE_GRAMS])
     return (pieces.withColumn("_gram", F.substring("piece", F.lit(1), longest))
-            .join(grams, "_gram")
+            .join(grams.hint("merge"), "_gram")
             .where(F.substring(F.col("_upper"), F.col("_at"), F.length("piece")) == F.col("piece"))
             .where(edits <= distance).select("_q", "position").distinct()
             .withColumn("distance", F.lit(distance).cast("bigint")))

@@ -47,3 +47,10 @@ def test_searches_never_gather_the_ngrams(spark, sf001):
     found = search.search_catalog(small_index(spark), Tables(spark, sf001).search_terms)
     for df in (found, search.search_top_k(found)):
         assert "SortMergeJoin" in plan_text(df) and "Broadcast" not in plan_text(df)
+
+
+def test_suggestions_never_gather_the_ngrams(spark):
+    typed = stored(spark.createDataFrame([("JAN DOW",)], "_q string"), "typed")
+    entries = small_index(spark).selectExpr("position", "upper(text) AS _upper")
+    text = plan_text(search._closest(typed, entries, 1))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
