@@ -7,6 +7,7 @@ import io
 from gradewise import jobs
 from gradewise.plans import search
 from gradewise.session import stored
+from gradewise.sources import landing
 from gradewise.sources.tables import Tables
 
 
@@ -54,3 +55,12 @@ def test_suggestions_never_gather_the_ngrams(spark):
     entries = small_index(spark).selectExpr("position", "upper(text) AS _upper")
     text = plan_text(search._closest(typed, entries, 1))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_exports_are_parsed_once(spark, sf001):
+    """No filter parses the files a second time, only to see if they have records."""
+    dialects = landing.read_delimited(Tables(spark, sf001).landing_files)
+    for streaming in (True, False):
+        text = plan_text(landing.tag_exports(dialects, streaming))
+        filters = [line for line in text.splitlines() if line.startswith("Condition")]
+        assert filters and not any("regexp_extract_all" in f and "isValid" in f for f in filters)
