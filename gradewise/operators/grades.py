@@ -83,6 +83,30 @@ def letter_counts(clean: DataFrame, measures: dict[str, str] | None = None) -> D
     return clean.groupBy(*TRIPLE_KEY).agg(*counts)
 
 
+def first_values(grade_measures: DataFrame) -> DataFrame:
+    """The raw rows with the same year, course and instructor as one row, from which
+    :func:`merged_counts` can still put groups together.
+
+    ``seq`` is the lowest of the group and ``filled`` tells if any of its values is not missing.
+    Each letter grade has the value of its first row, and the ``seq`` of that row.
+    """
+    filled = ~is_missing("measure_values")
+    aggs = [F.min("seq").alias("seq"), F.max("_filled").alias("filled")]
+    for c, name in LETTER_MEASURES.items():
+        at = F.when(F.col("_filled") & (F.col("measure_names") == name), F.col("seq"))
+        aggs += [F.min_by("value", at).alias(c), F.min(at).alias(f"{c}_seq")]
+    return (grade_measures.select("seq", *TRIPLE_KEY, "measure_names", filled.alias("_filled"),
+                                  parse_numeral("measure_values").alias("value"))
+            .groupBy(*TRIPLE_KEY).agg(*aggs))
+
+
+def merged_counts(firsts: DataFrame) -> DataFrame:
+    """The table of :func:`letter_counts` from :func:`first_values`, whose courses and instructors
+    may have been renamed since."""
+    return firsts.where("filled").groupBy(*TRIPLE_KEY).agg(*[
+        F.coalesce(F.min_by(c, f"{c}_seq"), F.lit(0.0)).alias(c) for c in LETTERS])
+
+
 def graded_expr() -> F.Column:
     return sum((F.col(c) for c in LETTERS[1:]), F.col(LETTERS[0]))
 

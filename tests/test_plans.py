@@ -5,11 +5,15 @@ import contextlib
 import io
 
 from gradewise import jobs
+from gradewise.operators import surveys as S
 from gradewise.plans import search
+from gradewise.plans.repair import RepairedCatalog
 from gradewise.session import stored
 from gradewise.sources import landing
 from gradewise.sources.tables import Tables
 
+from oracle import rows_of_spark
+
 
 def plan_text(df) -> str:
     buf = io.StringIO()
@@ -64,3 +68,20 @@ def test_exports_are_parsed_once(spark, sf001):
         text = plan_text(landing.tag_exports(dialects, streaming))
         filters = [line for line in text.splitlines() if line.startswith("Condition")]
         assert filters and not any("regexp_extract_all" in f and "isValid" in f for f in filters)
+
+
+def test_survey_rows_are_combined_without_sorting(spark, sf001):
+    rows = Tables(spark, sf001).survey_rows
+    sums = S.written_sums(rows)
+    assert "Sort" not in plan_text(sums)
+    columns = ["level", "course", "department", "instructor", "n_rows", "survey", "_first_seq", "title"]
+    assert (rows_of_spark(S.levels_of(sums), columns)
+            == rows_of_spark(S.survey_levels(S.scored(rows)), columns))
+
+
+def test_repair_reads_each_export_once(spark, sf001):
+    t = Tables(spark, sf001)
+    cat = RepairedCatalog(t.grade_measures, t.survey_rows)
+    for df in (cat.offering_grades, cat.survey_levels):
+        assert "grade_measures.parquet" not in plan_text(df)
+        assert "survey_rows.parquet" not in plan_text(df)
