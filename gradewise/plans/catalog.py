@@ -99,14 +99,10 @@ class Catalog:
         return G.department_gpa(self.course_grades)
 
     # -- survey side -------------------------------------------------------------------------
-    @cached_property
-    def survey(self) -> DataFrame:
-        return S.scored(self.survey_rows)
-
     @cached_property
     def survey_levels(self) -> DataFrame:
-        """All survey aggregates of the catalog from one grouping-sets pass over the rows."""
-        return S.survey_levels(self.survey)
+        """All survey aggregates of the catalog from one pass over the rows."""
+        return S.levels_of(S.written_sums(self.survey_rows))
 
     def _level(self, level: str) -> DataFrame:
         return self.survey_levels.where(F.col("level") == level)
@@ -234,34 +230,35 @@ class Catalog:
                 .select(*CATALOG_COLUMNS, "department_position", "course_position"))
 
 
-BASE_TABLES = ("offering_grades", "survey_levels")
-RESULT_TABLES = ("keys", "offerings", "courses", "departments", "instructors")
+BASE_TABLES = ("offering_grades", "survey_levels", "keys")
+RESULT_TABLES = ("offerings", "courses", "departments", "instructors")
 
 
 def store_bases(cat: Catalog, path: str) -> StoredCatalog:
-    """Write the two base aggregates (per-offering grades, all survey levels) under ``path``
-    and return a catalog that derives everything else from them.
+    """Write the two base aggregates (per-offering grades, all survey levels) and the hierarchy
+    keys under ``path`` and return a catalog that derives everything else from them.
 
     Each raw export is scanned once; every later table of the build is computed from these
     catalog-sized tables.
     """
     cat.offering_grades.write.mode("errorifexists").parquet(f"{path}/offering_grades")
     cat.survey_levels.write.mode("errorifexists").parquet(f"{path}/survey_levels")
-    return StoredCatalog(cat.grade_measures.sparkSession, path, results=False)
+    based = StoredCatalog(cat.grade_measures.sparkSession, path, results=False)
+    based.keys.write.mode("errorifexists").parquet(f"{path}/keys")
+    based.__dict__["keys"] = based._read("keys")
+    return based
 
 
 def store_catalog(cat: Catalog, path: str) -> StoredCatalog:
     """Write the build under ``path`` as Parquet and return it read back.
 
     The two base aggregates (per-offering grades and all survey levels) are written first, one
-    scan of each raw export; the hierarchy keys and the four result tables are then derived
-    from the stored bases and written too. Later views scan these small stored tables instead
+    scan of each raw export, then the hierarchy keys; the four result tables are derived from
+    the stored bases and written too. Later views scan these small stored tables instead
     of re-running the build.
     """
     spark = cat.grade_measures.sparkSession
-    based = cat if isinstance(cat, StoredCatalog) else store_bases(cat, path)
-    based.keys.write.mode("errorifexists").parquet(f"{path}/keys")
-    based.__dict__["keys"] = based._read("keys")
+    based = store_bases(cat, path)
     frames = {"offerings": based.offerings, "courses": based.courses,
               "departments": based.merged_departments, "instructors": based.instructors}
     for name, df in frames.items():
@@ -282,8 +279,8 @@ def saved_catalog(spark: SparkSession, path: str) -> StoredCatalog | None:
 class StoredCatalog(Catalog):
     """A catalog read from a folder written by :func:`store_catalog`.
 
-    With ``results=False`` only the two base aggregates are read and everything else is
-    derived from them.
+    With ``results=False`` only the base aggregates are read and everything else is derived
+    from them.
     """
 
     def __init__(self, spark, path: str, results: bool = True):

@@ -85,3 +85,8 @@ def test_repair_reads_each_export_once(spark, sf001):
     for df in (cat.offering_grades, cat.survey_levels):
         assert "grade_measures.parquet" not in plan_text(df)
         assert "survey_rows.parquet" not in plan_text(df)
+
+
+def test_a_catalog_computes_its_keys_once(spark, sf001):
+    cat = jobs.catalog_of(spark, sf001)
+    assert "Aggregate" not in plan_text(cat.keys)
