@@ -174,14 +174,15 @@ def grade_rollup(offerings: DataFrame) -> DataFrame:
                     "points", ratio().alias("gpa")))
 
 
-def grade_shares(offerings: DataFrame) -> DataFrame:
+def grade_shares(offerings: DataFrame, *more: str) -> DataFrame:
     """Graded total and the A and B shares in percent; all null when nothing is graded.
 
-    A total beyond 64-bit integers is null, and so is the share of an infinite count.
+    A total beyond 64-bit integers is null, and so is the share of an infinite count. The columns
+    named in ``more`` are kept.
     """
     graded = F.col("graded")
     return offerings.select(
-        *OFFERING_KEY,
+        *OFFERING_KEY, *more,
         F.when(graded > 0, graded.try_cast("bigint")).alias("total_graded"),
         (ratio("a_grades") * 100).alias("a_pct"),
         (ratio("b_grades") * 100).alias("b_pct"))

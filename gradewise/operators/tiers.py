@@ -30,11 +30,16 @@ UPPER = (6, 10)   # 60th percentile as 6/10
 LOWER = (3, 10)   # 30th percentile as 3/10
 
 
+def _reaches(share: tuple[int, int], c: Column, n: Column) -> Column:
+    """Whether a value with c of n peers at or below it is at or above the percentile ``share``."""
+    return F.lit(share[1]) * (c - 1) >= F.lit(share[0]) * (n - 1)
+
+
 def tier_expr(value: Column, c: Column, n: Column, single: Column) -> Column:
     """The tier from the count c of peers at most the value and the peer count n."""
     return (F.when(value.isNull() | single.isNull() | single, F.lit(NA))
-            .when(F.lit(UPPER[1]) * (c - 1) >= F.lit(UPPER[0]) * (n - 1), F.lit("A"))
-            .when(F.lit(LOWER[1]) * (c - 1) >= F.lit(LOWER[0]) * (n - 1), F.lit("B"))
+            .when(_reaches(UPPER, c, n), F.lit("A"))
+            .when(_reaches(LOWER, c, n), F.lit("B"))
             .otherwise(F.lit("C")))
 
 
@@ -90,6 +95,31 @@ def bucketed_tier(df: DataFrame, value: str, groups: list[str], out: str,
             .drop("_c", "_n", "_single"))
 
 
+def cut_offs(peers: DataFrame, groups: list[str]) -> DataFrame:
+    """One row per group with the lowest values of tiers A and B, by the bucketed plan.
+
+    ``peers`` has the group columns, the ``measure`` that is ranked and its ``value``. All measures
+    are counted in one pass. The column ``cuts`` maps each measure to its ``a``, ``b`` and ``single``
+    (whether all peers are equal).
+    """
+    counts = peer_counts(peers, "value", [*groups, "measure"])
+
+    def lowest(share: tuple[int, int]) -> Column:
+        return F.min(F.when(_reaches(share, F.col("_c"), F.col("_n")), F.col("value")))
+
+    cuts = counts.groupBy(*groups, "measure").agg(
+        lowest(UPPER).alias("a"), lowest(LOWER).alias("b"), F.max("_single").alias("single"))
+    return cuts.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct(
+        "measure", F.struct("a", "b", "single")))).alias("cuts"))
+
+
+def cut_tier(value: str, cut: Column) -> Column:
+    """The tier of ``value`` from its struct of :func:`cut_offs`."""
+    v = F.col(value)
+    return (F.when(v.isNull() | cut["single"].isNull() | cut["single"], F.lit(NA))
+            .when(v >= cut["a"], F.lit("A")).when(v >= cut["b"], F.lit("B")).otherwise(F.lit("C")))
+
+
 def approx_tier(df: DataFrame, value: str, out: str, accuracy: int = 10000) -> DataFrame:
     """Tiers against the whole table from approximate 60th and 30th percentiles.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gradewise.functions.display import count_text, gpa_text, percent_text, tier_text
 from gradewise.operators import grades as G
 from gradewise.operators import surveys as S
-from gradewise.operators.tiers import bucketed_tier, windowed_tier
+from gradewise.operators.tiers import bucketed_tier, cut_offs, cut_tier, windowed_tier
 
 OFFERING_KEY = ["department", "course", "instructor"]
 COURSE_KEY = ["department", "course"]
@@ -136,9 +136,7 @@ class Catalog:
 
     @cached_property
     def merged_offerings(self) -> DataFrame:
-        shares = G.grade_shares(self.offering_grades)
-        grades = (self.offering_grades.select(*OFFERING_KEY, "gpa")
-                  .join(shares, OFFERING_KEY))
+        grades = G.grade_shares(self.offering_grades, "gpa")
         return (self.keys.select(*OFFERING_KEY)
                 .join(grades, OFFERING_KEY, "left")
                 .join(self.offering_survey.select("course", "instructor", "survey"),
@@ -166,10 +164,19 @@ class Catalog:
     # -- tiers -------------------------------------------------------------------------------
     @cached_property
     def offerings(self) -> DataFrame:
-        ranked = bucketed_tier(self.merged_offerings, "gpa", COURSE_KEY, "gpa_tier")
-        ranked = bucketed_tier(ranked, "survey", COURSE_KEY, "survey_tier")
-        return ranked.select(*OFFERING_KEY, "gpa", "gpa_tier", "survey", "survey_tier",
-                             "total_graded", "a_pct", "b_pct")
+        """The merged offerings with their tiers. The hierarchy holds every graded and every surveyed
+        offering, so the peers are taken from the two sources, before these are merged."""
+        def peers(rows: DataFrame, measure: str) -> DataFrame:
+            return rows.select(*COURSE_KEY, F.lit(measure).alias("measure"),
+                               F.col(measure).alias("value"))
+
+        surveyed = self._level("course_instructor").where(F.col("department").isNotNull())
+        cuts = cut_offs(peers(self.offering_grades, "gpa").unionByName(peers(surveyed, "survey")),
+                        COURSE_KEY)
+        return self.merged_offerings.join(cuts, COURSE_KEY, "left").select(
+            *OFFERING_KEY, "gpa", cut_tier("gpa", F.col("cuts")["gpa"]).alias("gpa_tier"),
+            "survey", cut_tier("survey", F.col("cuts")["survey"]).alias("survey_tier"),
+            "total_graded", "a_pct", "b_pct")
 
     @cached_property
     def courses(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.display import display_key, gpa_text, percent_text
 from gradewise.functions.text import department_of, flip_name, parse_numeral, parse_share
-from gradewise.operators.tiers import approx_tier, bucketed_tier, windowed_tier
+from gradewise.operators.tiers import approx_tier, bucketed_tier, cut_offs, cut_tier, windowed_tier
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -112,3 +112,15 @@ def test_approx_tier_bounds(spark):
             assert t == "C"
     ties = {got[i] for i, v in enumerate(vals) if v == 50.0}
     assert len(ties) == 1
+
+
+def test_cut_offs_give_the_same_tiers_as_windows(spark):
+    draw = random.Random(7)
+    rows = [(i, f"g{i % 7}", draw.choice([None, 1.0, *[draw.random() for _ in range(6)]]))
+            for i in range(400)] + [(900, "alone", 2.0), (901, "equal", 1.0), (902, "equal", 1.0)]
+    df = spark.createDataFrame(rows, "i int, g string, value double")
+    cuts = cut_offs(df.withColumn("measure", F.lit("m")), ["g"])
+    ranked = df.join(cuts, "g", "left").withColumn("tier", cut_tier("value", F.col("cuts")["m"]))
+    columns = ["i", "tier"]
+    assert (sorted(ranked.select(columns).collect())
+            == sorted(windowed_tier(df, "value", ["g"], "tier").select(columns).collect()))

@@ -90,3 +90,8 @@ def test_repair_reads_each_export_once(spark, sf001):
 def test_a_catalog_computes_its_keys_once(spark, sf001):
     cat = jobs.catalog_of(spark, sf001)
     assert "Aggregate" not in plan_text(cat.keys)
+
+
+def test_offerings_are_ranked_in_one_pass(spark, sf001):
+    """The GPA and survey peers share their counts instead of a chain of two rankings."""
+    assert plan_text(jobs.catalog_of(spark, sf001).offerings).count("percentile_approx") <= 8
