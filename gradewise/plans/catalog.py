@@ -147,12 +147,17 @@ class Catalog:
     def course_keys(self) -> DataFrame:
         return self.keys.select(*COURSE_KEY, "department_position", "course_position").distinct()
 
+    @cached_property
+    def titled_courses(self) -> DataFrame:
+        """The course keys with their positions and titles, joined without a broadcast."""
+        return (self.course_keys.join(self.titles.hint("merge"), "course", "left")
+                .withColumn("title", F.coalesce("title", F.lit(""))))
+
     @cached_property
     def merged_courses(self) -> DataFrame:
         return (self.course_keys.select(*COURSE_KEY)
                 .join(self.course_grades.select(*COURSE_KEY, "gpa"), COURSE_KEY, "left")
-                .join(self.course_survey.select("course", "survey"), "course", "left")
-                .join(self.titles, "course", "left")
+                .join(self._level("course").select("course", "survey", "title"), "course", "left")
                 .select(*COURSE_KEY, F.coalesce("title", F.lit("")).alias("title"), "gpa",
                         "survey"))
 

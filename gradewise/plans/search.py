@@ -15,7 +15,9 @@ of these lengths that fits into it. Any entry that contains the search also cont
 the equi-join on grams returns every match and the substring test removes the rest.
 
 The n-grams of a small index file take many times its size. Spark plans by the size of the file, so
-their joins ask for a sort-merge join; the n-grams are then never gathered on the driver.
+their joins ask for a sort-merge join; the n-grams are then never gathered on the driver. The joins
+that build the index do the same: there are many, and each table gathered for one, however small,
+takes 64 MB of the driver's memory.
 """
 
 from __future__ import annotations
@@ -44,8 +46,7 @@ def _cumulative_before(order_cols, partition=None):
 
 
 def search_index(cat: Catalog) -> DataFrame:
-    courses = (cat.course_keys
-               .join(cat.merged_courses.select(*COURSE_KEY, "title"), COURSE_KEY)
+    courses = (cat.titled_courses
                .withColumn("_entries", F.when(F.col("title") != "", 2).otherwise(1)))
     # Entries before each course inside its department's block.
     courses = courses.withColumn(
@@ -62,7 +63,7 @@ def search_index(cat: Catalog) -> DataFrame:
         F.col("_start").alias("position"), F.lit("Department").alias("type"),
         F.col("department").alias("text"), F.col("department").alias("id"),
         F.lit(None).cast("string").alias("department"))
-    placed = courses.join(blocks.select("department", "_start"), "department")
+    placed = courses.join(blocks.select("department", "_start").hint("merge"), "department")
     code_pos = F.col("_start") + F.col("_before") + 1
     code_entries = placed.select(
         code_pos.alias("position"), F.lit("Course Code").alias("type"),
@@ -88,11 +89,11 @@ def search_index(cat: Catalog) -> DataFrame:
     per_course = (per_course
                   .withColumn("_cbefore", F.coalesce(F.sum("_k").over(
                       _cumulative_before(["course_position"], ["department"])), F.lit(0)))
-                  .join(per_dept.select("department_position", "_dbefore"),
+                  .join(per_dept.select("department_position", "_dbefore").hint("merge"),
                         "department_position"))
     within = Window.partitionBy("department", "course").orderBy("instructor")
-    people = (first.join(per_course.select("department", "course", "_cbefore", "_dbefore"),
-                         ["department", "course"])
+    people = (first.join(per_course.select("department", "course", "_cbefore", "_dbefore")
+                         .hint("merge"), ["department", "course"])
               .crossJoin(F.broadcast(total))
               .select((F.col("_total") + F.col("_dbefore") + F.col("_cbefore")
                        + F.row_number().over(within)).alias("position"),

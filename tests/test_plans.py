@@ -54,6 +54,11 @@ def test_searches_never_gather_the_ngrams(spark, sf001):
         assert "SortMergeJoin" in plan_text(df) and "Broadcast" not in plan_text(df)
 
 
+def test_the_search_index_is_built_without_gathered_tables(spark, sf001):
+    text = plan_text(search.search_index(jobs.catalog_of(spark, sf001)))
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
 def test_suggestions_never_gather_the_ngrams(spark):
     typed = stored(spark.createDataFrame([("JAN DOW",)], "_q string"), "typed")
     entries = small_index(spark).selectExpr("position", "upper(text) AS _upper")
