@@ -136,7 +136,9 @@ def parse_links(site_links: DataFrame) -> DataFrame:
             .when(has("dept"), "dept"))
     key = (F.when(has("prof"), first("prof")).when(has("course"), first("course"))
            .when(has("dept"), first("dept")))
-    return parsed.select("url", kind.alias("kind"), key.alias("key"))
+    # A generated row: filters on kind and key stay behind the distinct URLs, so that each is parsed
+    # once and not every visit.
+    return parsed.select("url", F.inline(F.array(F.struct(kind.alias("kind"), key.alias("key")))))
 
 
 def resolve_links(parsed: DataFrame, keys: DataFrame) -> DataFrame:
@@ -145,20 +147,19 @@ def resolve_links(parsed: DataFrame, keys: DataFrame) -> DataFrame:
     ``keys`` is the hierarchy (department, course, instructor). Matching is exact; a course
     key is compared with the course code with all spaces removed.
     """
-    people = keys.select(F.col("instructor").alias("key")).distinct()
-    courses = keys.select("department", "course").distinct().withColumn(
-        "key", F.replace(F.col("course"), F.lit(" "), F.lit("")))
-    depts = keys.select(F.col("department").alias("key")).distinct()
     null = F.lit(None).cast("string")
-    prof = parsed.where(F.col("kind") == "prof").join(people, "key").select(
-        "url", "kind", null.alias("department"), null.alias("course"),
-        F.col("key").alias("instructor"))
-    course = parsed.where(F.col("kind") == "course").join(courses, "key").select(
-        "url", "kind", "department", "course", null.alias("instructor"))
-    dept = parsed.where(F.col("kind") == "dept").join(depts, "key").select(
-        "url", "kind", F.col("key").alias("department"), null.alias("course"),
-        null.alias("instructor"))
-    return prof.unionByName(course).unionByName(dept)
+    people = keys.select("instructor").distinct().select(
+        F.lit("prof").alias("kind"), F.col("instructor").alias("key"), null.alias("department"),
+        null.alias("course"), "instructor")
+    courses = keys.select("department", "course").distinct().select(
+        F.lit("course").alias("kind"), F.replace(F.col("course"), F.lit(" "), F.lit("")).alias("key"),
+        "department", "course", null.alias("instructor"))
+    depts = keys.select("department").distinct().select(
+        F.lit("dept").alias("kind"), F.col("department").alias("key"), "department",
+        null.alias("course"), null.alias("instructor"))
+    pages = people.unionByName(courses).unionByName(depts)
+    return parsed.join(pages, ["kind", "key"]).select("url", "kind", "department", "course",
+                                                      "instructor")
 
 
 def page_traffic(site_links: DataFrame, keys: DataFrame) -> DataFrame:

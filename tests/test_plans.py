@@ -6,7 +6,7 @@ import io
 
 from gradewise import jobs
 from gradewise.operators import surveys as S
-from gradewise.plans import search
+from gradewise.plans import publish, search
 from gradewise.plans.repair import RepairedCatalog
 from gradewise.session import stored
 from gradewise.sources import landing
@@ -97,6 +97,16 @@ def test_a_catalog_computes_its_keys_once(spark, sf001):
     assert "Aggregate" not in plan_text(cat.keys)
 
 
+def test_seen_urls_are_parsed_once(spark, sf001):
+    """Every URL is parsed after the visits are made distinct, and all page kinds share one join."""
+    t = Tables(spark, sf001)
+    keys = stored(spark.createDataFrame([("ABC", "ABC 1", "Jan Doe")],
+                                        "department string, course string, instructor string"), "keys")
+    text = plan_text(publish.resolve_links(publish.parse_links(t.site_links), keys))
+    assert text.count("site_links.parquet") == 1
+    assert not any("url_decode" in line for line in text.splitlines() if line.startswith("Condition"))
+
+
 def test_offerings_are_ranked_in_one_pass(spark, sf001):
     """The GPA and survey peers share their counts instead of a chain of two rankings."""
     assert plan_text(jobs.catalog_of(spark, sf001).offerings).count("percentile_approx") <= 8
