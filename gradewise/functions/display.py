@@ -13,7 +13,7 @@ MISSING = "N/A"
 def fixed(c: Column | str, digits: int) -> Column:
     """A double with exactly ``digits`` decimals, rounded half to even on its exact binary
     value, without thousands separators; null stays null."""
-    return F.regexp_replace(F.format_number(col(c).cast("double"), digits), ",", "")
+    return F.replace(F.format_number(col(c).cast("double"), digits), F.lit(","), F.lit(""))
 
 
 def gpa_text(c: Column | str) -> Column:
@@ -34,6 +34,6 @@ def tier_text(c: Column | str) -> Column:
 
 def display_key(c: Column | str) -> Column:
     """A displayed number ('3.12', '95.0%') read back as a sort key; 'N/A' and other text is -1."""
-    t = F.regexp_replace(col(c), "%", "")
+    t = F.replace(col(c), F.lit("%"), F.lit(""))
     return F.coalesce(F.when(t.rlike("^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)\\z"),
                              t.try_cast("double")), F.lit(-1.0))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewise.functions.display import display_key, gpa_text, percent_text
-from gradewise.functions.text import department_of, flip_name, parse_numeral, parse_share
+from gradewise.functions.text import department_of, flip_name, parse_numeral, parse_share, strip_unicode
 from gradewise.operators.tiers import approx_tier, bucketed_tier, cut_offs, cut_tier, windowed_tier
 
 
@@ -114,6 +114,13 @@ def test_approx_tier_bounds(spark):
     assert len(ties) == 1
 
 
+def test_every_unicode_white_space_is_trimmed(spark):
+    texts = [chr(c) + "a" + chr(c) + "b" + chr(c) for c in range(1, 0x3100)]
+    got = (spark.createDataFrame([(t,) for t in texts], "t string")
+           .select("t", strip_unicode("t").alias("s")).collect())
+    assert all(row.s == row.t.strip() for row in got)
+
+
 def test_cut_offs_give_the_same_tiers_as_windows(spark):
     draw = random.Random(7)
     rows = [(i, f"g{i % 7}", draw.choice([None, 1.0, *[draw.random() for _ in range(6)]]))

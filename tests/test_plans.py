@@ -110,3 +110,7 @@ def test_seen_urls_are_parsed_once(spark, sf001):
 def test_offerings_are_ranked_in_one_pass(spark, sf001):
     """The GPA and survey peers share their counts instead of a chain of two rankings."""
     assert plan_text(jobs.catalog_of(spark, sf001).offerings).count("percentile_approx") <= 8
+
+
+def test_displayed_numbers_are_read_without_rewriting_them_by_regex(spark, sf001):
+    assert "regexp_replace" not in plan_text(jobs.parse_display(spark, sf001))
