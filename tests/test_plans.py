@@ -112,5 +112,12 @@ def test_offerings_are_ranked_in_one_pass(spark, sf001):
     assert plan_text(jobs.catalog_of(spark, sf001).offerings).count("percentile_approx") <= 8
 
 
+def test_survey_levels_are_summed_without_sorting(spark, sf001):
+    sums = stored(S.written_sums(Tables(spark, sf001).survey_rows), "sums")
+    nodes = [line.split("(")[0].strip(" +-*") for line in plan_text(S.levels_of(sums)).splitlines()]
+    above = [node for node in nodes[:nodes.index("Expand")] if node.endswith("Aggregate")]
+    assert above[-1] == "HashAggregate"
+
+
 def test_displayed_numbers_are_read_without_rewriting_them_by_regex(spark, sf001):
     assert "regexp_replace" not in plan_text(jobs.parse_display(spark, sf001))
