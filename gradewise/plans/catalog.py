@@ -28,6 +28,8 @@ from gradewise.operators.tiers import bucketed_tier, cut_offs, cut_tier, windowe
 
 OFFERING_KEY = ["department", "course", "instructor"]
 COURSE_KEY = ["department", "course"]
+POSITIONS = ["department_position", "course_position"]
+METRICS = ["gpa", "survey", "total_graded", "a_pct", "b_pct"]
 
 CATALOG_COLUMNS = [
     "department", "department_gpa", "course", "course_name", "historic_gpa",
@@ -42,23 +44,21 @@ def _catalog_order(has_grade: str, key: str, first_seq: str):
             F.col(first_seq).asc_nulls_last(), F.col(key).asc()]
 
 
-def hierarchy_keys(offering_grades: DataFrame, surveyed: DataFrame) -> DataFrame:
-    """Distinct (department, course, instructor) keys of both sources with catalog positions.
+def course_positions(offering_grades: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """Every (department, course) of both sources with the catalog positions of both.
 
     ``surveyed`` holds the keys of survey rows with a course and a department, with the
     lowest ``seq`` of each as ``_first_seq``. Department positions come from one window over
     the department table, whose size is bounded by the code pattern (three or four capitals);
     course positions from a window partitioned by department.
     """
-    graded = offering_grades.select(*OFFERING_KEY).withColumn("_graded", F.lit(True))
-    keys = (graded.join(surveyed, OFFERING_KEY, "full_outer")
-            .select(*OFFERING_KEY, F.coalesce("_graded", F.lit(False)).alias("_graded"),
-                    "_first_seq"))
-    courses = (keys.groupBy(*COURSE_KEY)
-               .agg(F.max("_graded").alias("_graded"), F.min("_first_seq").alias("_first_seq")))
-    departments = (courses.groupBy("department")
-                   .agg(F.max("_graded").alias("_graded"),
-                        F.min("_first_seq").alias("_first_seq")))
+    marks = [F.max("_graded").alias("_graded"), F.min("_first_seq").alias("_first_seq")]
+    graded = offering_grades.select(*COURSE_KEY, F.lit(True).alias("_graded"),
+                                    F.lit(None).cast("bigint").alias("_first_seq"))
+    courses = (graded.unionByName(surveyed.select(*COURSE_KEY, F.lit(False).alias("_graded"),
+                                                  "_first_seq"))
+               .groupBy(*COURSE_KEY).agg(*marks))
+    departments = courses.groupBy("department").agg(*marks)
     department_pos = departments.select(
         "department",
         F.row_number().over(Window.orderBy(*_catalog_order("_graded", "department",
@@ -69,10 +69,7 @@ def hierarchy_keys(offering_grades: DataFrame, surveyed: DataFrame) -> DataFrame
         F.row_number().over(Window.partitionBy("department")
                             .orderBy(*_catalog_order("_graded", "course", "_first_seq"))).cast("bigint")
         .alias("course_position"))
-    return (keys.select(*OFFERING_KEY)
-            .join(course_pos, COURSE_KEY)
-            .join(department_pos, "department")
-            .select(*OFFERING_KEY, "department_position", "course_position"))
+    return course_pos.join(department_pos, "department")
 
 
 class Catalog:
@@ -130,22 +127,28 @@ class Catalog:
                 .select(*OFFERING_KEY, "_first_seq"))
 
     # -- hierarchy and merges ----------------------------------------------------------------
+    @cached_property
+    def placed_offerings(self) -> DataFrame:
+        """The distinct keys of both sources with their catalog positions and metrics, from one
+        join of the two."""
+        surveys = (self._level("course_instructor").where(F.col("department").isNotNull())
+                   .select(*OFFERING_KEY, "survey"))
+        return (G.grade_shares(self.offering_grades, "gpa")
+                .join(surveys, OFFERING_KEY, "full_outer")
+                .join(course_positions(self.offering_grades, self.surveyed_keys), COURSE_KEY)
+                .select(*OFFERING_KEY, *POSITIONS, *METRICS))
+
     @cached_property
     def keys(self) -> DataFrame:
-        return hierarchy_keys(self.offering_grades, self.surveyed_keys)
+        return self.placed_offerings.select(*OFFERING_KEY, *POSITIONS)
 
     @cached_property
     def merged_offerings(self) -> DataFrame:
-        grades = G.grade_shares(self.offering_grades, "gpa")
-        return (self.keys.select(*OFFERING_KEY)
-                .join(grades, OFFERING_KEY, "left")
-                .join(self.offering_survey.select("course", "instructor", "survey"),
-                      ["course", "instructor"], "left")
-                .select(*OFFERING_KEY, "gpa", "survey", "total_graded", "a_pct", "b_pct"))
+        return self.placed_offerings.select(*OFFERING_KEY, *METRICS)
 
     @cached_property
     def course_keys(self) -> DataFrame:
-        return self.keys.select(*COURSE_KEY, "department_position", "course_position").distinct()
+        return self.keys.select(*COURSE_KEY, *POSITIONS).distinct()
 
     @cached_property
     def titled_courses(self) -> DataFrame:
@@ -169,15 +172,12 @@ class Catalog:
     # -- tiers -------------------------------------------------------------------------------
     @cached_property
     def offerings(self) -> DataFrame:
-        """The merged offerings with their tiers. The hierarchy holds every graded and every surveyed
-        offering, so the peers are taken from the two sources, before these are merged."""
-        def peers(rows: DataFrame, measure: str) -> DataFrame:
-            return rows.select(*COURSE_KEY, F.lit(measure).alias("measure"),
-                               F.col(measure).alias("value"))
-
-        surveyed = self._level("course_instructor").where(F.col("department").isNotNull())
-        cuts = cut_offs(peers(self.offering_grades, "gpa").unionByName(peers(surveyed, "survey")),
-                        COURSE_KEY)
+        """The merged offerings with their tiers within the course."""
+        def peers(measure: str) -> DataFrame:
+            return self.merged_offerings.select(*COURSE_KEY, F.lit(measure).alias("measure"),
+                                                F.col(measure).alias("value"))
+
+        cuts = cut_offs(peers("gpa").unionByName(peers("survey")), COURSE_KEY)
         return self.merged_offerings.join(cuts, COURSE_KEY, "left").select(
             *OFFERING_KEY, "gpa", cut_tier("gpa", F.col("cuts")["gpa"]).alias("gpa_tier"),
             "survey", cut_tier("survey", F.col("cuts")["survey"]).alias("survey_tier"),
@@ -248,7 +248,8 @@ RESULT_TABLES = ("offerings", "courses", "departments", "instructors")
 
 def store_bases(cat: Catalog, path: str) -> StoredCatalog:
     """Write the two base aggregates (per-offering grades, all survey levels) and the hierarchy
-    keys under ``path`` and return a catalog that derives everything else from them.
+    keys with their metrics under ``path`` and return a catalog that derives everything else from
+    them.
 
     Each raw export is scanned once; every later table of the build is computed from these
     catalog-sized tables.
@@ -256,8 +257,8 @@ def store_bases(cat: Catalog, path: str) -> StoredCatalog:
     cat.offering_grades.write.mode("errorifexists").parquet(f"{path}/offering_grades")
     cat.survey_levels.write.mode("errorifexists").parquet(f"{path}/survey_levels")
     based = StoredCatalog(cat.grade_measures.sparkSession, path, results=False)
-    based.keys.write.mode("errorifexists").parquet(f"{path}/keys")
-    based.__dict__["keys"] = based._read("keys")
+    based.placed_offerings.write.mode("errorifexists").parquet(f"{path}/keys")
+    based.__dict__["placed_offerings"] = based._read("keys")
     return based
 
 
@@ -303,6 +304,8 @@ class StoredCatalog(Catalog):
                                ("courses", "courses"), ("departments", "merged_departments"),
                                ("instructors", "instructors")]:
                 self.__dict__[attr] = self._read(name)
+            self.__dict__["keys"] = self.keys.select(*OFFERING_KEY, *POSITIONS)
+            self.__dict__["merged_offerings"] = self.offerings.select(*OFFERING_KEY, *METRICS)
             self.__dict__["merged_courses"] = self.courses.select(*COURSE_KEY, "title", "gpa",
                                                                   "survey")
 

@@ -121,3 +121,8 @@ def test_survey_levels_are_summed_without_sorting(spark, sf001):
 
 def test_displayed_numbers_are_read_without_rewriting_them_by_regex(spark, sf001):
     assert "regexp_replace" not in plan_text(jobs.parse_display(spark, sf001))
+
+
+
+def test_keys_and_metrics_come_from_one_stored_join(spark, sf001):
+    assert "Join" not in plan_text(jobs.catalog_of(spark, sf001).merged_offerings)
