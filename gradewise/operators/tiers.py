@@ -95,20 +95,31 @@ def bucketed_tier(df: DataFrame, value: str, groups: list[str], out: str,
             .drop("_c", "_n", "_single"))
 
 
-def cut_offs(peers: DataFrame, groups: list[str]) -> DataFrame:
-    """One row per group with the lowest values of tiers A and B, by the bucketed plan.
+def cut_offs(peers: DataFrame, groups: list[str], most: int = 10_000) -> DataFrame:
+    """One row per group with the lowest values of tiers A and B.
 
     ``peers`` has the group columns, the ``measure`` that is ranked and its ``value``. All measures
     are counted in one pass. The column ``cuts`` maps each measure to its ``a``, ``b`` and ``single``
-    (whether all peers are equal).
+    (whether all peers are equal). Groups of up to ``most`` peers are sorted, each in one task; the
+    larger ones, of which there are few, are counted by the bucketed plan.
     """
-    counts = peer_counts(peers, "value", [*groups, "measure"])
+    keys = [*groups, "measure"]
+    peers = peers.where(F.col("value").isNotNull())
+    large = F.broadcast(peers.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > most).select(*keys))
+    group = Window.partitionBy(*keys)
+    small = peers.join(large, keys, "left_anti").select(
+        *keys, "value", F.row_number().over(group.orderBy("value")).alias("_c"),
+        F.count(F.lit(1)).over(group).alias("_n"))
+    counts = small.unionByName(peer_counts(peers.join(large, keys, "left_semi"), "value", keys)
+                               .drop("_single"))
 
     def lowest(share: tuple[int, int]) -> Column:
         return F.min(F.when(_reaches(share, F.col("_c"), F.col("_n")), F.col("value")))
 
-    cuts = counts.groupBy(*groups, "measure").agg(
-        lowest(UPPER).alias("a"), lowest(LOWER).alias("b"), F.max("_single").alias("single"))
+    cuts = counts.groupBy(*keys).agg(
+        lowest(UPPER).alias("a"), lowest(LOWER).alias("b"),
+        (F.min("value") == F.max("value")).alias("single"))
     return cuts.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct(
         "measure", F.struct("a", "b", "single")))).alias("cuts"))
 

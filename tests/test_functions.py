@@ -131,3 +131,16 @@ def test_cut_offs_give_the_same_tiers_as_windows(spark):
     columns = ["i", "tier"]
     assert (sorted(ranked.select(columns).collect())
             == sorted(windowed_tier(df, "value", ["g"], "tier").select(columns).collect()))
+
+
+def test_cut_offs_of_small_and_large_groups_are_alike(spark):
+    """Groups above the size that is sorted in one task are counted in buckets."""
+    draw = random.Random(8)
+    rows = [(i, "large" if i % 4 else "small", draw.choice([None, 1.0, draw.random()]))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "i int, g string, value double")
+    want = sorted(windowed_tier(df, "value", ["g"], "tier").select("i", "tier").collect())
+    for most in (0, 60, 1000):
+        cuts = cut_offs(df.withColumn("measure", F.lit("m")), ["g"], most)
+        ranked = df.join(cuts, "g", "left").withColumn("tier", cut_tier("value", F.col("cuts")["m"]))
+        assert sorted(ranked.select("i", "tier").collect()) == want
