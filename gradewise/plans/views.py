@@ -35,38 +35,39 @@ def parse_display(cat: Catalog) -> DataFrame:
                                        display_key("spot_score").alias("survey_key"))
 
 
-def _leaderboard(cat: Catalog) -> DataFrame:
-    """Every offering with its ``position`` in the course and the ``divider`` mark.
+def leaderboard(cat: Catalog) -> DataFrame:
+    """Every offering as displayed, with its ``position`` in the course and the ``divider`` mark.
 
     All offerings are numbered together in (course, display) order and each course then counts
     from its own first number, so a course with very many instructors is no single task. Rows with
     a GPA come first, so the first one without follows their count.
     """
-    board = number_rows(
-        cat.offering_display.select(*OFFERING_KEY, "overall_gpa", "spot_score"),
-        [*COURSE_KEY, display_key("overall_gpa").desc(), display_key("spot_score").desc(),
-         "instructor"], "_n")
+    keyed = cat.offering_display.drop("gpa", "survey").withColumns(
+        {"_gpa": display_key("overall_gpa"), "_survey": display_key("spot_score")})
+    board = number_rows(keyed, [*COURSE_KEY, F.col("_gpa").desc(), F.col("_survey").desc(),
+                                "instructor"], "_n").drop("_gpa", "_survey")
     graded = F.col("overall_gpa") != F.lit(MISSING)
     courses = board.groupBy(*COURSE_KEY).agg(F.min("_n").alias("_start"),
                                              F.count_if(graded).alias("_graded"))
     position = F.col("_n") - F.col("_start") + 1
-    return board.join(courses, COURSE_KEY).select(
-        *COURSE_KEY, position.alias("position"), "instructor", "overall_gpa", "spot_score",
-        ((F.col("_graded") > 0) & (position == F.col("_graded") + 1)).alias("divider"))
+    return (board.join(courses, COURSE_KEY)
+            .withColumns({"position": position, "divider": (F.col("_graded") > 0)
+                          & (position == F.col("_graded") + 1)})
+            .drop("_n", "_start", "_graded"))
 
 
 def course_leaderboard(cat: Catalog) -> DataFrame:
-    return _leaderboard(cat).drop("divider")
+    return leaderboard(cat).select(*COURSE_KEY, "position", "instructor", "overall_gpa",
+                                   "spot_score")
 
 
 def ungraded_divider(cat: Catalog) -> DataFrame:
     """The first leaderboard row without a GPA, in courses where some row has one."""
-    return _leaderboard(cat).where("divider").select(*COURSE_KEY, "position", "instructor")
+    return leaderboard(cat).where("divider").select(*COURSE_KEY, "position", "instructor")
 
 
 def course_view(cat: Catalog) -> DataFrame:
-    board = _leaderboard(cat).select(*OFFERING_KEY, "position", "divider")
-    return (cat.rows().join(board, OFFERING_KEY)
+    return (leaderboard(cat).join(cat.course_display, COURSE_KEY)
             .select("department", "course", "course_name", "historic_gpa", "course_stats_rank",
                     "course_spot_score", "course_spot_rank", "position", "instructor",
                     "overall_gpa", "stats_rank", "spot_score", "spot_rank", "total_graded",

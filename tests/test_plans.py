@@ -126,3 +126,9 @@ def test_displayed_numbers_are_read_without_rewriting_them_by_regex(spark, sf001
 
 def test_keys_and_metrics_come_from_one_stored_join(spark, sf001):
     assert "Join" not in plan_text(jobs.catalog_of(spark, sf001).merged_offerings)
+
+
+
+def test_course_view_reads_the_offerings_once(spark, sf001):
+    """The numbered leaderboard carries the displayed values."""
+    assert "/offerings]" not in plan_text(jobs.course_view(spark, sf001))
