@@ -56,11 +56,9 @@ def nest_catalog(cat: Catalog) -> DataFrame:
     Each level is one aggregation: instructors into their course, courses into their
     department. A record holds one department, the unit the catalog is served by.
     """
-    from gradewise.plans.views import course_leaderboard
-    board = course_leaderboard(cat).select("department", "course", "instructor", "position")
-    offers = cat.rows().join(board, ["department", "course", "instructor"])
+    from gradewise.plans.views import leaderboard
     prof = F.struct(*[F.col(f) for f in OFFERING_FIELDS])
-    per_course = (offers.groupBy(*COURSE_KEY)
+    per_course = (leaderboard(cat).groupBy(*COURSE_KEY)
                   .agg(_ordered_map("instructor", prof, F.col("position")).alias("professors")))
     course = F.struct(F.col("course_name"), F.col("historic_gpa").alias("historic_gpa"),
                       F.col("course_stats_rank").alias("stats_rank"),

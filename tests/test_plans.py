@@ -132,3 +132,8 @@ def test_keys_and_metrics_come_from_one_stored_join(spark, sf001):
 def test_course_view_reads_the_offerings_once(spark, sf001):
     """The numbered leaderboard carries the displayed values."""
     assert "/offerings]" not in plan_text(jobs.course_view(spark, sf001))
+
+
+
+def test_nested_catalog_reads_the_offerings_once(spark, sf001):
+    assert "/offerings]" not in plan_text(jobs.nest_catalog(spark, sf001))
