@@ -236,10 +236,10 @@ class Catalog:
                 .select(*CATALOG_COLUMNS))
 
     def positioned_rows(self) -> DataFrame:
-        """Catalog rows with the two catalog-order keys."""
+        """Catalog rows with the two catalog-order keys, which all rows of a course share."""
         return (self.rows()
-                .join(self.keys, OFFERING_KEY)
-                .select(*CATALOG_COLUMNS, "department_position", "course_position"))
+                .join(self.course_keys, COURSE_KEY)
+                .select(*CATALOG_COLUMNS, *POSITIONS))
 
 
 BASE_TABLES = ("offering_grades", "survey_levels", "keys")

@@ -137,3 +137,8 @@ def test_course_view_reads_the_offerings_once(spark, sf001):
 
 def test_nested_catalog_reads_the_offerings_once(spark, sf001):
     assert "/offerings]" not in plan_text(jobs.nest_catalog(spark, sf001))
+
+
+
+def test_instructor_view_takes_positions_from_the_courses(spark, sf001):
+    assert "keys [3]" not in plan_text(jobs.instructor_view(spark, sf001))
