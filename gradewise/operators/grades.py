@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.functions.text import department_of, is_missing, parse_numeral
+from gradewise.functions.text import department_of, is_missing, is_numeral, parse_numeral, strip_ascii
 
 # Measure names of the five letter grades, and the columns they fill.
 LETTER_MEASURES = {
@@ -37,8 +37,9 @@ def clean_measures(grade_measures: DataFrame) -> DataFrame:
     """
     return (grade_measures
             .where(~is_missing("measure_values"))
+            .withColumn("_text", strip_ascii("measure_values"))
             .select("seq", "academic_year", "course_listing", "professor", "measure_names",
-                    parse_numeral("measure_values").alias("value")))
+                    F.when(is_numeral("_text"), F.col("_text").try_cast("double")).alias("value")))
 
 
 def dedup_grades(clean: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewise.functions.display import display_key, gpa_text, percent_text
-from gradewise.functions.text import department_of, flip_name, parse_numeral, parse_share, strip_unicode
+from gradewise.functions.text import (
+    department_of, flip_name, is_numeral, parse_numeral, parse_share, strip_unicode)
 from gradewise.operators.tiers import approx_tier, bucketed_tier, cut_offs, cut_tier, windowed_tier
 
 
@@ -144,3 +145,13 @@ def test_cut_offs_of_small_and_large_groups_are_alike(spark):
         cuts = cut_offs(df.withColumn("measure", F.lit("m")), ["g"], most)
         ranked = df.join(cuts, "g", "left").withColumn("tier", cut_tier("value", F.col("cuts")["m"]))
         assert sorted(ranked.select("i", "tier").collect()) == want
+
+
+def test_numerals_are_told_without_a_regular_expression(spark):
+    texts = {"12": 12.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1e2": 100.0, "inf": None, "nan": None,
+             "12d": None, "1f": None, "0x1p3": None, "\u06631": None, "12\x00": None, "\x0112": None,
+             "1,234": None, ".": None, "-": None, "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for to in ("double", "decimal(20,4)"):
+        got = df.select("t", F.when(is_numeral("t"), F.col("t").try_cast(to)).cast("double")).collect()
+        assert dict(map(tuple, got)) == texts

@@ -123,22 +123,22 @@ def test_displayed_numbers_are_read_without_rewriting_them_by_regex(spark, sf001
     assert "regexp_replace" not in plan_text(jobs.parse_display(spark, sf001))
 
 
-
 def test_keys_and_metrics_come_from_one_stored_join(spark, sf001):
     assert "Join" not in plan_text(jobs.catalog_of(spark, sf001).merged_offerings)
 
 
-
 def test_course_view_reads_the_offerings_once(spark, sf001):
     """The numbered leaderboard carries the displayed values."""
     assert "/offerings]" not in plan_text(jobs.course_view(spark, sf001))
 
 
-
 def test_nested_catalog_reads_the_offerings_once(spark, sf001):
     assert "/offerings]" not in plan_text(jobs.nest_catalog(spark, sf001))
 
 
-
 def test_instructor_view_takes_positions_from_the_courses(spark, sf001):
     assert "keys [3]" not in plan_text(jobs.instructor_view(spark, sf001))
+
+
+def test_survey_shares_are_read_without_regular_expressions(spark, sf001):
+    assert "RLIKE" not in plan_text(S.with_scores(Tables(spark, sf001).survey_rows)).upper()
